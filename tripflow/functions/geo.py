@@ -17,8 +17,9 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     """
     p1 = F.radians(lat1.cast("double"))
     p2 = F.radians(lat2.cast("double"))
-    dphi = F.radians(lat2.cast("double") - lat1.cast("double"))
-    dlmb = F.radians(lon2.cast("double") - lon1.cast("double"))
+    # Differences are taken exactly on the decimals, then converted.
+    dphi = F.radians((lat2 - lat1).cast("double"))
+    dlmb = F.radians((lon2 - lon1).cast("double"))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     d = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
     any_null = lat1.isNull() | lon1.isNull() | lat2.isNull() | lon2.isNull()

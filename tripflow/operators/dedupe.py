@@ -15,9 +15,19 @@ from tripflow.functions.times import duration_within
 from tripflow.operators.conform import MAX_MINUTES, MIN_MINUTES
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row per ``keys`` by ``order`` (ties: any one)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+def tie_break(df: DataFrame, exclude: list[str]) -> list[Column]:
+    """Every other column ascending, nulls last: a total order for rows tied on the key.
+
+    Picking among differing copies deterministically keeps results stable
+    across reruns and across stage retries after an executor is lost.
+    """
+    orderable = [c for c, t in df.dtypes if c not in exclude and not t.startswith(("map", "array", "struct"))]
+    return [F.col(c).asc_nulls_last() for c in orderable]
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column], exclude: list[str] | None = None) -> DataFrame:
+    """The first row per ``keys`` by ``order``; remaining ties broken by :func:`tie_break`."""
+    w = Window.partitionBy(*keys).orderBy(*order, *tie_break(df, list(keys) + list(exclude or [])))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -28,7 +38,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def dedupe_trips(history: DataFrame) -> DataFrame:
     """One row per trip_id of a landed trips table: the latest ``ingested_at`` wins."""
-    return first_per_key(history, ["trip_id"], [F.col("ingested_at").desc()])
+    return first_per_key(history, ["trip_id"], [F.col("ingested_at").desc()], ["ingested_at"])
 
 
 def clean_trips(history: DataFrame, min_minutes: int = MIN_MINUTES, max_minutes: int = MAX_MINUTES) -> DataFrame:

@@ -32,7 +32,7 @@ def canonical_tier(c: Column) -> Column:
 
 def latest_versions(profiles: DataFrame) -> DataFrame:
     """One row per user_id: the version with the greatest received_at."""
-    return first_per_key(profiles, ["user_id"], [F.col("received_at").desc()])
+    return first_per_key(profiles, ["user_id"], [F.col("received_at").desc()], ["received_at"])
 
 
 def current_users(profiles: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def upsert_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     if current is None:
         return fresh
     both = current.select(fresh.columns).unionByName(fresh)
-    return first_per_key(both, ["user_id"], [F.col("received_at").desc()])
+    return first_per_key(both, ["user_id"], [F.col("received_at").desc()], ["received_at"])
 
 
 def version_history(profiles: DataFrame) -> DataFrame:

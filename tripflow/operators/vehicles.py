@@ -12,7 +12,7 @@ from tripflow.schemas import VEHICLE_COLUMNS
 
 def latest_registrations(vehicles: DataFrame) -> DataFrame:
     """One row per vehicle_id: the registration with the greatest received_at."""
-    return first_per_key(vehicles, ["vehicle_id"], [F.col("received_at").desc()])
+    return first_per_key(vehicles, ["vehicle_id"], [F.col("received_at").desc()], ["received_at"])
 
 
 def make_spellings(vehicles: DataFrame) -> DataFrame:
