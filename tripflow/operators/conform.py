@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import duration_within, parse_iso
-from tripflow.operators.messages import decode_columns
+from tripflow.operators.messages import decoded
 from tripflow.schemas import TRIP_FIELDS
 
 MIN_MINUTES = 10
@@ -29,10 +29,11 @@ def _good_location(loc: Column) -> Column:
 
 
 def conform_columns(decoded: dict[str, Column], min_minutes: int = MIN_MINUTES,
-                    max_minutes: int = MAX_MINUTES) -> dict[str, Column]:
+                    max_minutes: int = MAX_MINUTES, start: Column | None = None,
+                    end: Column | None = None) -> dict[str, Column]:
     """Typed trip columns and ``reject_reason`` from decoded field expressions."""
-    start = parse_iso(decoded["start_time"])
-    end = parse_iso(decoded["end_time"])
+    start = parse_iso(decoded["start_time"]) if start is None else start
+    end = parse_iso(decoded["end_time"]) if end is None else end
     sloc, eloc = decoded["start_location"], decoded["end_location"]
     missing = F.lit(False)
     for f in TRIP_FIELDS:
@@ -61,14 +62,24 @@ def conform_columns(decoded: dict[str, Column], min_minutes: int = MIN_MINUTES,
 
 
 def conform_messages(messages: DataFrame, keep=("partition", "offset"), min_minutes: int = MIN_MINUTES,
-                     max_minutes: int = MAX_MINUTES) -> DataFrame:
-    """Decode and conform raw topic records in one projection (no shuffle).
+                     max_minutes: int = MAX_MINUTES, with_format: bool = False) -> DataFrame:
+    """Decode and conform raw topic records (projections only, no shuffle).
 
     Output: ``keep`` columns, the typed trip columns and ``reject_reason``
-    (null for a valid trip).  Batch or streaming.
+    (null for a valid trip), plus ``body_format`` when ``with_format``.
+    Batch or streaming.  Typed values are
+    computed in their own projection before the reason, so the times are
+    parsed once per record.
     """
-    cols = conform_columns(decode_columns(F.col("value")), min_minutes, max_minutes)
-    return messages.select(*[F.col(c) for c in keep], *[c.alias(n) for n, c in cols.items()])
+    keep = list(keep)
+    need = keep + (["value"] if "value" not in keep else [])
+    d = decoded(messages.select(*dict.fromkeys(need)), keep=need)
+    staged = d.select(*need, "body_format", *TRIP_FIELDS, "customer_id", "driver_id", "vehicle_id",
+                      parse_iso(F.col("start_time")).alias("_start"), parse_iso(F.col("end_time")).alias("_end"))
+    cols = conform_columns({**{c: F.col(c) for c in staged.columns}}, min_minutes, max_minutes,
+                           start=F.col("_start"), end=F.col("_end"))
+    fmt = ["body_format"] if with_format else []
+    return staged.select(*keep, *fmt, *[c.alias(n) for n, c in cols.items()])
 
 
 def conform_trips(decoded: DataFrame, min_minutes: int = MIN_MINUTES, max_minutes: int = MAX_MINUTES,

@@ -57,7 +57,10 @@ def _numbers(location_text: Column) -> Column:
 
 
 def decode_columns(value: Column) -> dict[str, Column]:
-    """Expressions decoding a raw body into format and trip fields."""
+    """Expressions decoding a raw body into format and trip fields (single projection).
+
+    Prefer :func:`decoded` on DataFrames: it parses each body once.
+    """
     text = body_text(value)
     is_legacy = F.startswith(F.ltrim(text), F.lit('"'))
     payload = F.when(is_legacy, legacy_to_json(F.get_json_object(text, "$"))).otherwise(text)
@@ -72,6 +75,48 @@ def decode_columns(value: Column) -> dict[str, Column]:
     return out
 
 
+DECODED_FIELDS = ["body_format"] + TRIP_FIELDS + PARTY_FIELDS
+
+
+def decoded(messages: DataFrame, keep=None) -> DataFrame:
+    """Add ``body_format`` and the decoded trip fields to ``messages``.
+
+    Three stages: the body is parsed once into a struct, the two locations
+    once into arrays, then fields are read from those columns, so each record
+    is parsed exactly once even when later filters test the fields.
+    """
+    keep = list(keep) if keep is not None else messages.columns
+    text = body_text(F.col("value"))
+    is_legacy = F.startswith(F.ltrim(text), F.lit('"'))
+    payload = F.when(is_legacy, legacy_to_json(F.get_json_object(text, "$"))).otherwise(text)
+    # The parse is the output of a one-row generator: Catalyst pushes filters
+    # through projections by inlining them, which would repeat the parse
+    # inside every predicate, but it never pushes a predicate on generated
+    # columns below the generator.
+    stage1 = messages.select(*keep, F.inline(F.array(F.struct(
+        F.from_json(payload, BODY_SCHEMA, _JSON_OPTIONS).alias("_body"),
+        is_legacy.alias("_legacy"),
+        (F.length(text) > 0).alias("_nonempty"),
+    ))))
+    b = F.col("_body")
+    decodes = b.isNotNull() & b["_corrupt_record"].isNull() & F.coalesce(F.col("_nonempty"), F.lit(False))
+
+    def nums(loc: Column) -> Column:
+        return F.transform(F.from_json(loc, "array<string>"), lambda x: x.try_cast(COORD))
+
+    # Locations are parsed behind a second generator for the same reason.
+    stage2 = stage1.select(
+        *keep,
+        F.when(decodes, F.when(F.col("_legacy"), F.lit("repr")).otherwise(F.lit("json"))).alias("body_format"),
+        *[F.when(decodes, b[f]).alias(f) for f in TRIP_FIELDS + PARTY_FIELDS if not f.endswith("location")],
+        F.inline(F.array(F.struct(
+            F.when(decodes, nums(b["start_location"])).alias("start_location"),
+            F.when(decodes, nums(b["end_location"])).alias("end_location"),
+        ))),
+    )
+    return stage2.select(*keep, "body_format", *TRIP_FIELDS, *PARTY_FIELDS)
+
+
 def decode_messages(messages: DataFrame, keep=("partition", "offset", "value")) -> DataFrame:
     """Decode topic records into trip fields, keeping the raw body.
 
@@ -79,8 +124,7 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset", "value"))
     the body does not decode), text fields as given, locations as
     ``array<decimal(10,7)>``.  Works on batch and streaming frames.
     """
-    cols = decode_columns(F.col("value"))
-    return messages.select(*[F.col(c) for c in keep], *[c.alias(n) for n, c in cols.items()])
+    return decoded(messages, keep)
 
 
 def trip_body_json(df: DataFrame) -> Column:
@@ -158,8 +202,9 @@ def normalize_bodies(messages: DataFrame) -> DataFrame:
 
     JSON bodies and bodies that do not decode keep their exact bytes.
     """
-    cols = decode_columns(F.col("value"))
+    cols = messages.columns
+    d = decoded(messages, keep=cols)
     text = body_text(F.col("value"))
     strict = _legacy_to_strict_json(F.get_json_object(text, "$"))
-    new_value = F.when(cols["body_format"] == "repr", F.encode(strict, "UTF-8")).otherwise(F.col("value"))
-    return messages.withColumn("value", new_value)
+    new_value = F.when(F.col("body_format") == "repr", F.encode(strict, "UTF-8")).otherwise(F.col("value"))
+    return d.select(*[new_value.alias(c) if c == "value" else F.col(c) for c in cols])
