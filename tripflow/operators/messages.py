@@ -166,7 +166,12 @@ def trip_body_legacy(df: DataFrame) -> Column:
                       F.concat(F.lit("("), dec(lat), F.lit(", "), dec(lon), F.lit(")"))).otherwise(F.lit("None"))
 
     def s(c):
-        return F.when(c.isNotNull(), F.concat(F.lit("'"), c, F.lit("'"))).otherwise(F.lit("None"))
+        # Python's repr: double quotes when the text holds ' but no ", else single
+        # quotes with ' and backslash escaped.
+        esc = F.regexp_replace(c, r"\\", r"\\\\")
+        quoted = F.when(F.contains(c, F.lit("'")) & ~F.contains(c, F.lit('"')), F.concat(F.lit('"'), esc, F.lit('"'))) \
+            .otherwise(F.concat(F.lit("'"), F.regexp_replace(esc, "'", r"\\'"), F.lit("'")))
+        return F.when(c.isNotNull(), quoted).otherwise(F.lit("None"))
 
     parts = [
         F.concat(F.lit("'trip_id': "), s(F.col("trip_id"))),
