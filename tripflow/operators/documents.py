@@ -27,8 +27,11 @@ def ride_documents(trips: DataFrame, vehicles: DataFrame, profiles: DataFrame,
     A null or unmatched key gives a null struct; no trip is dropped.  Works
     with a streaming ``trips`` frame (stream-static joins).
     """
-    v = packed(latest_registrations(vehicles), "vehicle_id", "_vehicle_key", vehicle_fields, "vehicle")
-    users = latest_versions(profiles)
+    vcols = list(dict.fromkeys(["vehicle_id", "received_at", *vehicle_fields]))
+    v = packed(latest_registrations(vehicles.select(*vcols)), "vehicle_id", "_vehicle_key", vehicle_fields, "vehicle")
+    # One deduplicated user table serves both roles; only the needed columns are read.
+    ucols = list(dict.fromkeys(["user_id", "received_at", *driver_fields, *customer_fields]))
+    users = latest_versions(profiles.select(*ucols))
     d = packed(users, "user_id", "_driver_key", driver_fields, "driver")
     c = packed(users, "user_id", "_customer_key", customer_fields, "customer")
     out = (trips

@@ -124,13 +124,15 @@ def asof_versions(facts: DataFrame, versions: DataFrame, key: Column, version_ke
                   version_time: str, fact_id: str) -> DataFrame:
     """For each fact, the version with the greatest ``version_time`` not after ``fact_time``.
 
-    Equi-join on the key (a user has few versions, so the fan-out is small),
-    keep candidates not after the fact, then pick the latest per fact.  The
-    window is partitioned by (key, fact id), which the join's partitioning
-    already satisfies, so no extra shuffle is planned.
+    Equi-join on the key (a user has few versions, so the fan-out is small)
+    keeping candidates not after the fact, then the latest per fact.  The
+    pick is partitioned by the fact id alone: a hot key may have been split
+    across tasks by adaptive skew handling, and the facts stay spread.
     """
     j = facts.join(versions, (key == versions[version_key]) & (versions[version_time] <= fact_time), "left")
-    w = Window.partitionBy(key, F.col(fact_id)).orderBy(versions[version_time].desc_nulls_last())
+    w = Window.partitionBy(F.col(fact_id)).orderBy(versions[version_time].desc_nulls_last(),
+                                                   *[versions[c].asc_nulls_last() for c in versions.columns
+                                                     if c not in (version_key, version_time)])
     return j.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

@@ -105,17 +105,27 @@ def trips_by_driver_experience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_driver_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """Clean trips driven in a vehicle other than the one on the driver's latest profile."""
+    """Clean trips driven in a vehicle other than the one on the driver's latest profile.
+
+    Distinct (driver, vehicle) pairs are compared with the profiles first, so
+    the busiest driver meets the profile join as a handful of rows; only the
+    mismatching pairs are then matched back to trips.
+    """
     t = clean_history(spark, root).filter(F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
     prof = _latest_profiles(spark, root).filter(F.col("vehicle_id").isNotNull()).select(
         F.col("user_id").alias("driver_id"), F.col("vehicle_id").alias("profile_vehicle_id"))
-    j = t.join(prof, "driver_id")
-    return j.filter(F.col("vehicle_id") != F.col("profile_vehicle_id")).select(
+    pairs = t.select("driver_id", "vehicle_id").distinct().join(prof, "driver_id") \
+        .filter(F.col("vehicle_id") != F.col("profile_vehicle_id"))
+    return t.join(pairs, ["driver_id", "vehicle_id"]).select(
         "trip_id", "driver_id", F.col("vehicle_id").alias("trip_vehicle_id"), "profile_vehicle_id")
 
 
 def orphan_trip_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Trip keys (customer, driver, vehicle) that no profile or registration knows."""
+    """Trip keys (customer, driver, vehicle) that no profile or registration knows.
+
+    Distinct keys are checked against the known ids first (a hot driver is
+    one row there); trips are then matched to the few unknown keys.
+    """
     ensure_utc(spark)
     t = clean_history(spark, root)
     keys = t.select("trip_id", F.inline(F.array(
@@ -128,8 +138,9 @@ def orphan_trip_keys(spark: SparkSession, root: str) -> DataFrame:
     known = users.select(F.lit("user").alias("space"), "key_value").unionByName(
         vehicles.select(F.lit("vehicle").alias("space"), "key_value"))
     space = F.when(F.col("key_kind") == "vehicle", F.lit("vehicle")).otherwise(F.lit("user"))
-    return keys.withColumn("space", space).join(known, ["space", "key_value"], "left_anti") \
-        .select("trip_id", "key_kind", "key_value")
+    keyed = keys.withColumn("space", space)
+    unknown = keyed.select("space", "key_value").distinct().join(known, ["space", "key_value"], "left_anti")
+    return keyed.join(unknown, ["space", "key_value"], "left_semi").select("trip_id", "key_kind", "key_value")
 
 
 def vehicle_category_metrics(spark: SparkSession, root: str, window: str = "1 hour") -> DataFrame:
