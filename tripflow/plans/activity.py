@@ -74,5 +74,5 @@ def trips_with_driver_profile_asof(spark: SparkSession, root: str) -> DataFrame:
 def pickup_zone_clusters(spark: SparkSession, root: str, k: int = 20, max_rounds: int = 50) -> DataFrame:
     """Pickup points of clean trips grouped into at most k zones by k-means."""
     t = clean_history(spark, root).filter(F.col("start_lat").isNotNull() & F.col("start_lon").isNotNull())
-    pts = t.select("trip_id", F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"))
+    pts = t.select(F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon"))
     return kmeans_zones(pts, k, max_rounds)
