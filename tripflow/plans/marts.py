@@ -21,12 +21,24 @@ from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 
 
-def touched_dates(history: DataFrame, since: str | None) -> DataFrame:
-    """Distinct trip dates touched by rows landed at or after ``since`` (all dates if None)."""
-    h = history if since is None else history.filter(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
+def _dates(rows: DataFrame) -> DataFrame:
     first, last = F.to_date("start_time"), F.coalesce(F.to_date("end_time"), F.to_date("start_time"))
     days = F.when(last >= first, F.sequence(first, last)).otherwise(F.array(first))
-    return h.select(F.explode(days).alias("mart_date")).distinct()
+    return rows.select(F.explode(days).alias("mart_date"))
+
+
+def touched_dates(history: DataFrame, since: str | None) -> DataFrame:
+    """Distinct trip dates whose marts can change after rows landed at or after ``since``.
+
+    A new row touches the dates of its trip and, because it may supersede an
+    earlier landing of the same trip, the dates of every row of that trip.
+    ``since=None`` touches every date.
+    """
+    if since is None:
+        return _dates(history).distinct()
+    new = history.filter(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
+    same_trip = history.join(new.select("trip_id").distinct(), "trip_id", "left_semi")
+    return _dates(new).unionByName(_dates(same_trip)).distinct()
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -39,14 +51,15 @@ def _overwrite(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None) -> list:
+def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None,
+                history: DataFrame | None = None) -> list:
     """Recompute the date-partitioned marts for the dates touched since ``since``.
 
-    Returns the touched dates.  The tier mart has no date and is rebuilt whole
-    (one row per tier).
+    ``history`` defaults to the stored landed trips.  Returns the touched
+    dates.  The tier mart has no date and is rebuilt whole (one row per tier).
     """
     ensure_utc(spark)
-    history = tables.trip_history(spark, root)
+    history = tables.trip_history(spark, root) if history is None else history
     # One row per calendar day at most, so the list is small whatever the data size.
     dates = sorted(r["mart_date"] for r in touched_dates(history, since).collect())
     trips = clean_trips(history)
