@@ -37,3 +37,33 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VEHICLES)
+
+
+def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
+                checkpoint: str | None = None, mode: str = "append", dynamic_overwrite: bool = False):
+    """Store a batch or streaming DataFrame as a Parquet table.
+
+    Batch: ``mode`` append or overwrite; with ``dynamic_overwrite`` an
+    overwrite replaces only the partitions present in ``df``.  Streaming:
+    the file sink with ``checkpoint`` (required), exactly once; returns the
+    started query, which the caller awaits or stops.
+    """
+    if df.isStreaming:
+        if not checkpoint:
+            raise ValueError("a streaming write needs a checkpoint folder")
+        w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        return w.start(target)
+    spark = df.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    if dynamic_overwrite:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        w = df.write.mode(mode)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(target)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    return None

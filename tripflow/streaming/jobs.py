@@ -218,14 +218,42 @@ def ride_documents_stream(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(path).drop("start_date", "ingest_batch")
 
 
-def stream_late_drop_count(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the live volume job and report, per micro-batch, rows read and rows the
-    watermark dropped as too late (from the query's progress reports)."""
-    path, ck = _paths(spark, "late_drops", None, None)
-    q = _run(live_trip_volume(message_stream(spark, root, max_files_per_trigger)), path, ck)
-    rows = []
+def replay_by_day(spark: SparkSession, messages: DataFrame, base: str, job=None,
+                  files_per_day: int = 1) -> DataFrame:
+    """Replay a topic dump one publish day per micro-batch through a live job.
+
+    Days are appended in order, each as ``files_per_day`` files, so the file
+    source (oldest files first, ``maxFilesPerTrigger = files_per_day``)
+    hands the job one day per micro-batch and the watermark advances from
+    day to day as in a live run.  Returns, per day, the records read and
+    those the watermark dropped.  The day list has one entry per calendar
+    day, so it is small.
+    """
+    job = job or live_trip_volume
+    src, out, ck = (os.path.join(base, d) for d in ("replay", "table", "checkpoint"))
+    days = [r[0] for r in messages.select(F.to_date("timestamp").alias("d")).distinct().orderBy("d").collect()]
+    for d in days:
+        messages.filter(F.to_date("timestamp") == F.lit(d)).repartition(files_per_day).write.mode("append") \
+            .parquet(os.path.join(src, f"publish_day={d}"))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_day) \
+        .parquet(os.path.join(src, "*"))
+    q = _run(job(stream), out, ck)
+    report = []
     for prog in q.recentProgress:
         p = json.loads(prog.json) if hasattr(prog, "json") else prog
+        rows = int(p.get("numInputRows", 0))
+        if rows == 0:
+            continue
         dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped))
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_by_watermark long")
+        report.append((days[len(report)], int(p["batchId"]), rows, dropped))
+    return spark.createDataFrame(report, "publish_day date, batch_id long, input_rows long, dropped_by_watermark long")
+
+
+def stream_late_drop_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Messages the live volume job drops as too late for its watermark, per publish day.
+
+    The topic dump is replayed in publish order, one day per trigger, so the
+    watermark advances as it would in the live job.
+    """
+    ensure_utc(spark)
+    return replay_by_day(spark, tables.ride_messages(spark, root), out or job_dir(spark, "late_drops"))
