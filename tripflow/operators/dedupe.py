@@ -61,3 +61,13 @@ def dedupe_stream(trips: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """
     with_ts = trips.withColumn("start_ts", F.col("start_time").cast("timestamp"))
     return with_ts.withWatermark("start_ts", lateness).dropDuplicatesWithinWatermark(["trip_id"])
+
+
+def one_per_trip(trips: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Keep one delivery per trip_id from topic records, batch or stream.
+
+    Batch: the earliest (timestamp, partition, offset) per trip.  Stream:
+    copies within the watermark on start time are dropped (Spark's Kafka
+    sink delivers at least once, so copies arrive close together).
+    """
+    return dedupe_stream(trips, lateness) if trips.isStreaming else earliest_delivery(trips)

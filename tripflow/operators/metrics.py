@@ -123,3 +123,53 @@ def daily_series(per_day: DataFrame, day_col: str = "day", value_col: str = "tri
     cal = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(day_col))
     return cal.join(per_day, day_col, "left").select(
         day_col, F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col))
+
+
+def vehicle_metrics(trips: DataFrame, categories: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Per window and vehicle category: trips, whole minutes, distinct vehicles.
+
+    ``categories`` has one row per vehicle_id with its ``vehicle_category``.
+    Trips are first combined per (window, vehicle), so the busiest vehicle
+    reaches the join as one row per window, and each joined row is one
+    distinct vehicle.  Unknown or null vehicles form the null category.
+    """
+    per = with_trip_measures(trips).groupBy(F.window("start_time", window).alias("w"), "vehicle_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("minutes").alias("minutes"))
+    j = per.join(categories.select("vehicle_id", "vehicle_category"), "vehicle_id", "left")
+    g = j.groupBy("w", "vehicle_category").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("minutes").cast("bigint").alias("total_minutes"),
+        F.count("vehicle_id").alias("distinct_vehicles"),
+    )
+    return g.select(*_window_bounds(F.col("w")), "vehicle_category", "trips", "total_minutes", "distinct_vehicles")
+
+
+def driver_metrics(trips: DataFrame) -> DataFrame:
+    """Per driver and day: trips, whole minutes and distinct customers (null drivers ignored)."""
+    return with_trip_measures(trips.filter(F.col("driver_id").isNotNull())).groupBy(
+        "driver_id", F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("minutes").cast("bigint").alias("total_minutes"),
+        F.count_distinct("customer_id").alias("distinct_customers"),
+    )
+
+
+def trips_per_key(trips: DataFrame, key: str, alias: str | None = None) -> DataFrame:
+    """Trip counts per non-null ``key`` (combined map-side before any join)."""
+    return trips.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias or key)) \
+        .agg(F.count(F.lit(1)).alias("trips"))
+
+
+def customer_metrics(customers: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per loyalty tier: customers, active ones, mean rating, mean profile fare, observed trips.
+
+    ``customers`` has user_id, tier, is_active, user_rating, average_fare_amount.
+    """
+    j = customers.join(trips_per_key(trips, "customer_id", "user_id"), "user_id", "left")
+    return j.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("is_active")).alias("active_customers"),
+        F.avg("user_rating").alias("mean_rating"),
+        F.avg("average_fare_amount").alias("mean_profile_fare"),
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("observed_trips"),
+    )

@@ -75,27 +75,11 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
     _overwrite(keep(M.trip_metrics(by_start, "5 minutes"), "window_start"), os.path.join(out, "trip_volume_5m"))
     _overwrite(keep(M.active_trips(reaching, "5 minutes"), "tick"), os.path.join(out, "active_trips"))
     cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
-    per_vehicle = M.with_trip_measures(by_start).groupBy(F.window("start_time", "1 hour").alias("w"), "vehicle_id") \
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("minutes").alias("minutes"))
-    categories = per_vehicle.join(cat, "vehicle_id", "left").groupBy("w", "vehicle_category").agg(
-        F.sum("trips").cast("bigint").alias("trips"), F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.count("vehicle_id").alias("distinct_vehicles")).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"), "vehicle_category", "trips",
-        "total_minutes", "distinct_vehicles")
+    categories = M.vehicle_metrics(by_start, cat, "1 hour").drop("window_end")
     _overwrite(keep(categories, "window_start"), os.path.join(out, "vehicle_categories"))
     _overwrite(keep(M.pickup_hotspots(by_start, "1 hour", 0.01, 10), "window_start"), os.path.join(out, "hotspots"))
-    drivers = M.with_trip_measures(by_start.filter(F.col("driver_id").isNotNull())).groupBy(
-        "driver_id", F.to_date("start_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.count_distinct("customer_id").alias("distinct_customers"))
-    _overwrite(keep(drivers, "day"), os.path.join(out, "driver_daily"))
-    customers = P.customers(tables.user_profiles(spark, root))
-    per_customer = trips.filter(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("user_id")) \
-        .agg(F.count(F.lit(1)).alias("trips"))
-    tiers = customers.join(per_customer, "user_id", "left").groupBy("tier").agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("is_active")).alias("active_customers"),
-        F.avg("user_rating").alias("mean_rating"), F.avg("average_fare_amount").alias("mean_profile_fare"),
-        F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("observed_trips"))
+    _overwrite(keep(M.driver_metrics(by_start), "day"), os.path.join(out, "driver_daily"))
+    tiers = M.customer_metrics(P.customers(tables.user_profiles(spark, root)), trips)
     tiers.write.mode("overwrite").parquet(os.path.join(out, "customer_tiers"))
     return dates
 

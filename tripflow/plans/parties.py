@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import profiles as P
-from tripflow.operators.metrics import rank_within, with_trip_measures
+from tripflow.operators.metrics import (customer_metrics, driver_metrics, rank_within, trips_per_key,
+                                        vehicle_metrics)
 from tripflow.operators.vehicles import latest_registrations
 from tripflow.plans.common import clean_history
 from tripflow.session import ensure_utc
@@ -26,8 +27,7 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trips_per(spark: SparkSession, root: str, key: str, alias: str | None = None) -> DataFrame:
-    t = clean_history(spark, root).filter(F.col(key).isNotNull())
-    return t.groupBy(F.col(key).alias(alias or key)).agg(F.count(F.lit(1)).alias("trips"))
+    return trips_per_key(clean_history(spark, root), key, alias)
 
 
 def customer_profile_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -64,16 +64,7 @@ def customer_signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: customers, active ones, mean rating, mean profile fare, observed trips."""
-    c = _customers(spark, root)
-    per = _trips_per(spark, root, "customer_id", "user_id")
-    j = c.join(per, "user_id", "left")
-    return j.groupBy("tier").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("is_active")).alias("active_customers"),
-        F.avg("user_rating").alias("mean_rating"),
-        F.avg("average_fare_amount").alias("mean_profile_fare"),
-        F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("observed_trips"),
-    )
+    return customer_metrics(_customers(spark, root), clean_history(spark, root))
 
 
 def _latest_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +74,7 @@ def _latest_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and day: trips, minutes, distinct customers, rating and experience."""
-    t = with_trip_measures(clean_history(spark, root).filter(F.col("driver_id").isNotNull()))
-    per = t.groupBy("driver_id", F.to_date("start_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
-    )
+    per = driver_metrics(clean_history(spark, root))
     prof = _latest_profiles(spark, root).select(F.col("user_id").alias("driver_id"), "user_rating",
                                                 "years_of_experience")
     return per.join(prof, "driver_id", "left")
@@ -144,26 +130,10 @@ def orphan_trip_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_category_metrics(spark: SparkSession, root: str, window: str = "1 hour") -> DataFrame:
-    """Per window and vehicle category: trips, minutes and distinct vehicles.
-
-    Trips are first combined per (window, vehicle), so the busiest vehicle
-    reaches the join as one row per window; each joined row is then one
-    distinct vehicle of its category.
-    """
+    """Per window and vehicle category: trips, minutes and distinct vehicles."""
     ensure_utc(spark)
-    t = with_trip_measures(clean_history(spark, root))
-    per = t.groupBy(F.window("start_time", window).alias("w"), "vehicle_id").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("minutes").alias("minutes"))
     cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
-    j = per.join(cat, "vehicle_id", "left")
-    g = j.groupBy("w", "vehicle_category").agg(
-        F.sum("trips").cast("bigint").alias("trips"),
-        F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.count("vehicle_id").alias("distinct_vehicles"),
-    )
-    return g.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                    "vehicle_category", "trips", "total_minutes", "distinct_vehicles")
+    return vehicle_metrics(clean_history(spark, root), cat, window)
 
 
 def trips_by_model_year(spark: SparkSession, root: str) -> DataFrame:
