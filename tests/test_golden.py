@@ -13,6 +13,7 @@ from tripflow.schemas import TRIP_HISTORY_SCHEMA
 T = dt.datetime
 
 
+# The golden trips are made up for the test.
 def golden(spark):
     def trip(i, s, e, a, b, c, d):
         return (i, s, e, Decimal(a), Decimal(b), Decimal(c), Decimal(d), "started", None, None, None,

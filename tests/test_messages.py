@@ -11,6 +11,7 @@ from tripflow.operators.conform import conform_messages
 from tripflow.operators.messages import decode_messages, encode_messages, normalize_bodies
 from tripflow.schemas import MESSAGE_SCHEMA, TRIP_HISTORY_SCHEMA
 
+# Message bodies and trips below are made up for the test; some are deliberately corrupted.
 JSON_BODY = (b'{"trip_id":"a","start_time":"2025-01-15T08:00:00.250000","end_time":"2025-01-15T08:25:00.250000",'
              b'"start_location":[40.7127535,-74.005973],"end_location":[5E-7,180.0],"status":"started"}')
 LEGACY_BODY = (b'"{\'trip_id\': \'a\', \'start_time\': \'2025-01-15T08:00:00.250000\', \'end_time\': '

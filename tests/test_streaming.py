@@ -12,6 +12,7 @@ from tripflow.streaming import jobs
 T = dt.datetime
 
 
+# Trips and message bodies in these tests are made up for the test.
 def body(trip_id, start):
     end = start + dt.timedelta(minutes=20)
     return json.dumps({"trip_id": trip_id, "start_time": start.isoformat(), "end_time": end.isoformat(),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,9 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
     history = tables.trip_history(spark, root) if history is None else history
     # One row per calendar day at most, so the list is small whatever the data size.
     dates = sorted(r["mart_date"] for r in touched_dates(history, since).collect())
-    trips = clean_trips(history)
+    # Reused by every mart below.  The dedupe is deterministic, so a lost
+    # cached block is recomputed to the same rows.
+    trips = clean_trips(history).persist(StorageLevel.MEMORY_AND_DISK)
     start_d, end_d = F.to_date("start_time"), F.to_date("end_time")
     # Trips starting on a touched date, and trips under way on one (trips last
     # at most an hour, so they span at most their start and end dates).
@@ -81,6 +84,7 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
     _overwrite(keep(M.driver_metrics(by_start), "day"), os.path.join(out, "driver_daily"))
     tiers = M.customer_metrics(P.customers(tables.user_profiles(spark, root)), trips)
     tiers.write.mode("overwrite").parquet(os.path.join(out, "customer_tiers"))
+    trips.unpersist()
     return dates
 
 
