@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tripflow.operators import intervals as I
 from tripflow.operators.dedupe import clean_trips
 from tripflow.operators.metrics import active_trips, trip_metrics, with_trip_measures

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import re
 from collections import Counter, defaultdict
 
 import pytest

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import US_PER_DAY, US_PER_HOUR, epoch_us, interval_us, ntz_from_us
+from tripflow.functions.times import US_PER_DAY, epoch_us, interval_us, ntz_from_us
 
 DEFAULT_BUCKET = "6 hours"
 
@@ -135,5 +135,3 @@ def asof_versions(facts: DataFrame, versions: DataFrame, key: Column, version_ke
                                                      if c not in (version_key, version_time)])
     return j.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
-
-__all__ = ["driver_shifts", "overlap_stats", "busy_time", "asof_versions", "US_PER_HOUR"]

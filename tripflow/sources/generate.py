@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.keyed import choice, pattern, randint, uniform, uuid4
 from tripflow.functions.times import US_PER_MINUTE, epoch_us, ntz_from_us
 from tripflow.functions.vin import VIN_ALPHABET, vin_check_digit
+from tripflow.schemas import LOYALTY_TIERS
 
 # Vocabularies of our own for the generated descriptive columns.
 VEHICLE_MAKES = ["Toyota", "Honda", "Ford", "Chevrolet", "Nissan", "Hyundai", "Kia", "Volkswagen", "Subaru",
@@ -37,7 +38,6 @@ LAST_NAMES = ["Smith", "Johnson", "Williams", "Brown", "Jones", "Garcia", "Mille
 USER_NAME_WORDS = ["blue", "swift", "quiet", "lucky", "north", "river", "stone", "maple", "echo", "pixel",
                    "amber", "delta", "orbit", "cedar", "lumen"]
 EMAIL_DOMAINS = ["example.com", "example.org", "example.net", "mail.example", "post.example"]
-LOYALTY_TIERS = ["Bronze", "Silver", "Gold", "Platinum"]
 MODEL_YEARS = (2008, 2026)
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "user_name", "phone_number", "user_rating", "created_at",
