@@ -43,13 +43,7 @@ def touched_dates(history: DataFrame, since: str | None) -> DataFrame:
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("mart_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    tables.write_table(df, path, ["mart_date"], mode="overwrite", dynamic_overwrite=True)
 
 
 def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None,

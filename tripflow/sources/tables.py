@@ -55,15 +55,10 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
         if partition_by:
             w = w.partitionBy(*partition_by)
         return w.start(target)
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    w = df.write.mode(mode)
     if dynamic_overwrite:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        w = df.write.mode(mode)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        w = w.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
     return None

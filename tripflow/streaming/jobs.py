@@ -75,14 +75,8 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
 
 def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_by: str) -> None:
     """Idempotent append of one micro-batch: its own (partition, batch) folders are overwritten."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("ingest_batch", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy(partition_by, "ingest_batch").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    tables.write_table(df.withColumn("ingest_batch", F.lit(batch_id)), path, [partition_by, "ingest_batch"],
+                       mode="overwrite", dynamic_overwrite=True)
 
 
 def ingest(messages: DataFrame, trips_path: str, rejected_path: str, checkpoint: str) -> StreamingQuery:
