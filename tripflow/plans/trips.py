@@ -233,3 +233,18 @@ def dates_to_refresh(spark: SparkSession, root: str, since: str = "2026-02-20T00
     first, last = F.to_date("start_time"), F.coalesce(F.to_date("end_time"), F.to_date("start_time"))
     days = F.when(last >= first, F.sequence(first, last)).otherwise(F.array(first))
     return h.select(F.explode(days).alias("trip_date")).groupBy("trip_date").agg(F.count(F.lit(1)).alias("new_rows"))
+
+
+def pickup_demand_by_hour_of_week(spark: SparkSession, root: str, cell_deg: float = 0.1) -> DataFrame:
+    """Clean-trip pickups per grid cell and hour of the week (0 = Monday 00:00 UTC).
+
+    The weekly demand profile a dispatcher plans driver supply with.  Trips
+    with a null pickup coordinate are ignored.
+    """
+    from tripflow.functions.geo import grid_cell
+
+    t = clean_history(spark, root).filter(F.col("start_lat").isNotNull() & F.col("start_lon").isNotNull())
+    how = ((F.dayofweek("start_time") + 5) % 7) * 24 + F.hour("start_time")
+    return t.groupBy(grid_cell(F.col("start_lat"), cell_deg).alias("cell_lat"),
+                     grid_cell(F.col("start_lon"), cell_deg).alias("cell_lon"),
+                     how.cast("int").alias("hour_of_week")).agg(F.count(F.lit(1)).alias("trips"))
