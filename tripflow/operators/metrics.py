@@ -22,6 +22,11 @@ def with_trip_measures(trips: DataFrame) -> DataFrame:
     })
 
 
+def with_minutes(trips: DataFrame) -> DataFrame:
+    """Add ``minutes``: end minus start in whole minutes, rounded down."""
+    return trips.withColumn("minutes", whole_minutes(F.col("start_time"), F.col("end_time")))
+
+
 def _window_bounds(w: Column) -> list[Column]:
     return [w["start"].cast("timestamp_ntz").alias("window_start"), w["end"].cast("timestamp_ntz").alias("window_end")]
 
@@ -95,7 +100,7 @@ def od_flows(trips: DataFrame, cell_deg: float = 0.1, k: int = 20) -> DataFrame:
 
 def driver_leaderboard(trips: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the k drivers with most trips, then most minutes, then lowest id."""
-    per = with_trip_measures(trips.filter(F.col("driver_id").isNotNull())).groupBy(
+    per = with_minutes(trips.filter(F.col("driver_id").isNotNull())).groupBy(
         F.to_date("start_time").alias("day"), "driver_id"
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("minutes").cast("bigint").alias("total_minutes"))
     ranked = rank_within(per, ["day"], [F.col("trips").desc(), F.col("total_minutes").desc(), "driver_id"], k)
@@ -133,7 +138,7 @@ def vehicle_metrics(trips: DataFrame, categories: DataFrame, window: str = "1 ho
     reaches the join as one row per window, and each joined row is one
     distinct vehicle.  Unknown or null vehicles form the null category.
     """
-    per = with_trip_measures(trips).groupBy(F.window("start_time", window).alias("w"), "vehicle_id").agg(
+    per = with_minutes(trips).groupBy(F.window("start_time", window).alias("w"), "vehicle_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("minutes").alias("minutes"))
     j = per.join(categories.select("vehicle_id", "vehicle_category"), "vehicle_id", "left")
     g = j.groupBy("w", "vehicle_category").agg(
@@ -146,7 +151,7 @@ def vehicle_metrics(trips: DataFrame, categories: DataFrame, window: str = "1 ho
 
 def driver_metrics(trips: DataFrame) -> DataFrame:
     """Per driver and day: trips, whole minutes and distinct customers (null drivers ignored)."""
-    return with_trip_measures(trips.filter(F.col("driver_id").isNotNull())).groupBy(
+    return with_minutes(trips.filter(F.col("driver_id").isNotNull())).groupBy(
         "driver_id", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("minutes").cast("bigint").alias("total_minutes"),

@@ -11,10 +11,22 @@ from tripflow.session import ensure_utc
 from tripflow.sources import tables
 
 
-def clean_history(spark: SparkSession, root: str) -> DataFrame:
-    """Landed trips, one per trip_id (latest landing), with end known and 10-60 minutes."""
+COORDS = ["start_lat", "start_lon", "end_lat", "end_lon"]
+
+
+def clean_history(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Landed trips, one per trip_id (latest landing), with end known and 10-60 minutes.
+
+    ``columns`` names the columns the job needs besides trip_id and the
+    times; only those are read from storage, and ties between differing
+    copies are broken on them (in table order).  None keeps every column.
+    """
     ensure_utc(spark)
-    return clean_trips(tables.trip_history(spark, root))
+    h = tables.trip_history(spark, root)
+    if columns is not None:
+        need = {"trip_id", "start_time", "end_time", "ingested_at", *columns}
+        h = h.select(*[c for c in h.columns if c in need])
+    return clean_trips(h)
 
 
 def conformed_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trips_per(spark: SparkSession, root: str, key: str, alias: str | None = None) -> DataFrame:
-    return trips_per_key(clean_history(spark, root), key, alias)
+    return trips_per_key(clean_history(spark, root, [key]), key, alias)
 
 
 def customer_profile_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def customer_signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: customers, active ones, mean rating, mean profile fare, observed trips."""
-    return customer_metrics(_customers(spark, root), clean_history(spark, root))
+    return customer_metrics(_customers(spark, root), clean_history(spark, root, ["customer_id"]))
 
 
 def _latest_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _latest_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and day: trips, minutes, distinct customers, rating and experience."""
-    per = driver_metrics(clean_history(spark, root))
+    per = driver_metrics(clean_history(spark, root, ["customer_id", "driver_id"]))
     prof = _latest_profiles(spark, root).select(F.col("user_id").alias("driver_id"), "user_rating",
                                                 "years_of_experience")
     return per.join(prof, "driver_id", "left")
@@ -97,7 +97,8 @@ def vehicle_driver_mismatch(spark: SparkSession, root: str) -> DataFrame:
     the busiest driver meets the profile join as a handful of rows; only the
     mismatching pairs are then matched back to trips.
     """
-    t = clean_history(spark, root).filter(F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
+    t = clean_history(spark, root, ["driver_id", "vehicle_id"]).filter(
+        F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
     prof = _latest_profiles(spark, root).filter(F.col("vehicle_id").isNotNull()).select(
         F.col("user_id").alias("driver_id"), F.col("vehicle_id").alias("profile_vehicle_id"))
     pairs = t.select("driver_id", "vehicle_id").distinct().join(prof, "driver_id") \
@@ -113,7 +114,7 @@ def orphan_trip_keys(spark: SparkSession, root: str) -> DataFrame:
     one row there); trips are then matched to the few unknown keys.
     """
     ensure_utc(spark)
-    t = clean_history(spark, root)
+    t = clean_history(spark, root, ["customer_id", "driver_id", "vehicle_id"])
     keys = t.select("trip_id", F.inline(F.array(
         F.struct(F.lit("customer").alias("key_kind"), F.col("customer_id").alias("key_value")),
         F.struct(F.lit("driver").alias("key_kind"), F.col("driver_id").alias("key_value")),
@@ -133,13 +134,13 @@ def vehicle_category_metrics(spark: SparkSession, root: str, window: str = "1 ho
     """Per window and vehicle category: trips, minutes and distinct vehicles."""
     ensure_utc(spark)
     cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
-    return vehicle_metrics(clean_history(spark, root), cat, window)
+    return vehicle_metrics(clean_history(spark, root, ["vehicle_id"]), cat, window)
 
 
 def trips_by_model_year(spark: SparkSession, root: str) -> DataFrame:
     """Trips and distinct vehicles used, by vehicle model year."""
     ensure_utc(spark)
-    t = clean_history(spark, root)
+    t = clean_history(spark, root, ["vehicle_id"])
     per = t.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("trips"))
     yr = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_model_year")
     j = per.join(yr, "vehicle_id", "left")

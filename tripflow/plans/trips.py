@@ -9,7 +9,7 @@ from tripflow.functions.geo import in_bbox
 from tripflow.functions.times import US_PER_HOUR, duration_within, epoch_us
 from tripflow.operators import metrics as M
 from tripflow.operators.dedupe import dedupe_trips as dedupe_history
-from tripflow.plans.common import clean_history
+from tripflow.plans.common import COORDS, clean_history
 from tripflow.session import ensure_utc
 from tripflow.sources import tables
 
@@ -22,19 +22,19 @@ def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_distances(spark: SparkSession, root: str) -> DataFrame:
     """Per clean trip: whole scheduled minutes and haversine metres."""
-    return M.with_trip_measures(clean_history(spark, root)).select("trip_id", "minutes", "distance_m")
+    return M.with_trip_measures(clean_history(spark, root, COORDS)).select("trip_id", "minutes", "distance_m")
 
 
 def trip_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per day, clean trips by scheduled length in whole minutes."""
-    m = M.with_trip_measures(clean_history(spark, root))
+    m = M.with_minutes(clean_history(spark, root, []))
     return m.groupBy(F.to_date("start_time").alias("day"), F.col("minutes").cast("int").alias("minutes")) \
         .agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
     """Per day, clean trips by distance band (km, lower bound inclusive; unknown for null)."""
-    m = M.with_trip_measures(clean_history(spark, root))
+    m = M.with_trip_measures(clean_history(spark, root, COORDS))
     return m.groupBy(F.to_date("start_time").alias("day"), M.distance_band(F.col("distance_m")).alias("band")) \
         .agg(F.count(F.lit(1)).alias("trips"))
 
@@ -42,7 +42,7 @@ def trips_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
 def trips_in_bbox(spark: SparkSession, root: str, lat_min: float = -10, lat_max: float = 10,
                   lon_min: float = 170, lon_max: float = -170) -> DataFrame:
     """Clean trips with pickup and drop-off inside a box that may wrap the antimeridian."""
-    t = clean_history(spark, root)
+    t = clean_history(spark, root, COORDS)
     inside = (in_bbox(F.col("start_lat"), F.col("start_lon"), lat_min, lat_max, lon_min, lon_max)
               & in_bbox(F.col("end_lat"), F.col("end_lon"), lat_min, lat_max, lon_min, lon_max))
     return t.filter(inside).select("trip_id", "start_lat", "start_lon", "end_lat", "end_lon")
@@ -50,7 +50,7 @@ def trips_in_bbox(spark: SparkSession, root: str, lat_min: float = -10, lat_max:
 
 def implausible_trips(spark: SparkSession, root: str, max_kmh: float = 200) -> DataFrame:
     """Clean trips faster than ``max_kmh`` on average, or that never move."""
-    m = M.with_trip_measures(clean_history(spark, root)).filter(F.col("distance_m").isNotNull())
+    m = M.with_trip_measures(clean_history(spark, root, COORDS)).filter(F.col("distance_m").isNotNull())
     speed = F.col("distance_m") / F.lit(1000.0) / (F.col("minutes") / F.lit(60.0))
     m = m.withColumn("speed_kmh", speed)
     reason = F.when(F.col("speed_kmh") > max_kmh, F.lit("too_fast")).when(F.col("distance_m") == 0, F.lit("no_movement"))
@@ -61,22 +61,22 @@ def implausible_trips(spark: SparkSession, root: str, max_kmh: float = 200) -> D
 def pickup_hotspots(spark: SparkSession, root: str, window: str = "1 hour", cell_deg: float = 0.01,
                     k: int = 10) -> DataFrame:
     """The k busiest pickup grid cells in each window."""
-    return M.pickup_hotspots(clean_history(spark, root), window, cell_deg, k)
+    return M.pickup_hotspots(clean_history(spark, root, COORDS), window, cell_deg, k)
 
 
 def pickup_dropoff_flows(spark: SparkSession, root: str, cell_deg: float = 0.1, k: int = 20) -> DataFrame:
     """Per day, the k busiest origin-destination pairs of grid cells."""
-    return M.od_flows(clean_history(spark, root), cell_deg, k)
+    return M.od_flows(clean_history(spark, root, COORDS), cell_deg, k)
 
 
 def driver_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per day, the k drivers with the most clean trips."""
-    return M.driver_leaderboard(clean_history(spark, root), k)
+    return M.driver_leaderboard(clean_history(spark, root, ["driver_id"]), k)
 
 
 def trips_rollup_day_hour(spark: SparkSession, root: str) -> DataFrame:
     """Trips and minutes per (day, hour), day subtotals and a grand total."""
-    m = M.with_trip_measures(clean_history(spark, root))
+    m = M.with_minutes(clean_history(spark, root, []))
     r = m.rollup(F.to_date("start_time").alias("day"), F.hour("start_time").cast("int").alias("hour")).agg(
         F.grouping_id().cast("int").alias("level"),
         F.count(F.lit(1)).alias("trips"),
@@ -89,7 +89,7 @@ def trips_rollup_day_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_series_gap_filled(spark: SparkSession, root: str) -> DataFrame:
     """Trip starts per hour over a continuous hourly calendar (zero-filled)."""
-    t = clean_history(spark, root)
+    t = clean_history(spark, root, [])
     per_hour = t.groupBy(F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("hour_start")) \
         .agg(F.count(F.lit(1)).alias("trips"))
     bounds = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
@@ -99,7 +99,7 @@ def hourly_series_gap_filled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _daily_trips(spark: SparkSession, root: str) -> DataFrame:
-    per_day = clean_history(spark, root).groupBy(F.to_date("start_time").alias("day")) \
+    per_day = clean_history(spark, root, []).groupBy(F.to_date("start_time").alias("day")) \
         .agg(F.count(F.lit(1)).alias("trips"))
     return M.daily_series(per_day)
 
@@ -130,7 +130,7 @@ def day_over_day_trip_change(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle and day: trips, minutes and distinct drivers."""
-    m = M.with_trip_measures(clean_history(spark, root).filter(F.col("vehicle_id").isNotNull()))
+    m = M.with_minutes(clean_history(spark, root, ["driver_id", "vehicle_id"]).filter(F.col("vehicle_id").isNotNull()))
     return m.groupBy("vehicle_id", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("minutes").cast("bigint").alias("total_minutes"),
@@ -140,7 +140,8 @@ def vehicle_daily_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_customer_driver_pairs(spark: SparkSession, root: str, min_trips: int = 3) -> DataFrame:
     """Customer-driver pairs with at least ``min_trips`` clean trips together."""
-    t = clean_history(spark, root).filter(F.col("customer_id").isNotNull() & F.col("driver_id").isNotNull())
+    t = clean_history(spark, root, ["customer_id", "driver_id"]).filter(
+        F.col("customer_id").isNotNull() & F.col("driver_id").isNotNull())
     g = t.groupBy("customer_id", "driver_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.min("start_time").alias("first_start"),
@@ -151,7 +152,7 @@ def repeat_customer_driver_pairs(spark: SparkSession, root: str, min_trips: int
 
 def daily_unique_customers_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Per day: exact clean trips and HyperLogLog++ estimates of distinct customers and drivers."""
-    t = clean_history(spark, root)
+    t = clean_history(spark, root, ["customer_id", "driver_id"])
     return t.groupBy(F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
@@ -161,7 +162,7 @@ def daily_unique_customers_approx(spark: SparkSession, root: str, rsd: float = 0
 
 def trip_distance_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per day: approximate 50th, 90th and 99th percentile distance (rank error <= 1/accuracy)."""
-    m = M.with_trip_measures(clean_history(spark, root)).filter(F.col("distance_m").isNotNull())
+    m = M.with_trip_measures(clean_history(spark, root, COORDS)).filter(F.col("distance_m").isNotNull())
     q = m.groupBy(F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("distance_m", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -172,7 +173,7 @@ def trip_distance_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 
 def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
     """Per day: riding customers, first-time riders and returning riders."""
-    t = clean_history(spark, root).filter(F.col("customer_id").isNotNull())
+    t = clean_history(spark, root, ["customer_id"]).filter(F.col("customer_id").isNotNull())
     days = t.select("customer_id", F.to_date("start_time").alias("day")).distinct()
     first = days.groupBy("customer_id").agg(F.min("day").alias("first_day"))
     j = days.join(first, "customer_id")
@@ -185,7 +186,7 @@ def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohorts by first trip week; active customers in each later week."""
-    t = clean_history(spark, root).filter(F.col("customer_id").isNotNull())
+    t = clean_history(spark, root, ["customer_id"]).filter(F.col("customer_id").isNotNull())
     weeks = t.select("customer_id", F.date_trunc("week", "start_time").cast("date").alias("week")).distinct()
     cohort = weeks.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
     j = weeks.join(cohort, "customer_id").withColumn(
@@ -243,7 +244,8 @@ def pickup_demand_by_hour_of_week(spark: SparkSession, root: str, cell_deg: floa
     """
     from tripflow.functions.geo import grid_cell
 
-    t = clean_history(spark, root).filter(F.col("start_lat").isNotNull() & F.col("start_lon").isNotNull())
+    t = clean_history(spark, root, ["start_lat", "start_lon"]).filter(
+        F.col("start_lat").isNotNull() & F.col("start_lon").isNotNull())
     how = ((F.dayofweek("start_time") + 5) % 7) * 24 + F.hour("start_time")
     return t.groupBy(grid_cell(F.col("start_lat"), cell_deg).alias("cell_lat"),
                      grid_cell(F.col("start_lon"), cell_deg).alias("cell_lon"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.metrics import active_trips, trip_metrics
-from tripflow.plans.common import clean_history, topic_trips
+from tripflow.plans.common import COORDS, clean_history, topic_trips
 
 
 def hourly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -19,15 +19,15 @@ def hourly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_metrics_windows(spark: SparkSession, root: str, window: str = "5 minutes") -> DataFrame:
     """Trips, minutes and metres per tumbling window of start time over clean landed trips."""
-    return trip_metrics(clean_history(spark, root), window)
+    return trip_metrics(clean_history(spark, root, COORDS), window)
 
 
 def trip_metrics_sliding(spark: SparkSession, root: str, window: str = "60 minutes",
                          slide: str = "15 minutes") -> DataFrame:
     """Trips, minutes and metres per sliding window (each trip in window/slide windows)."""
-    return trip_metrics(clean_history(spark, root), window, slide)
+    return trip_metrics(clean_history(spark, root, COORDS), window, slide)
 
 
 def active_trips_by_tick(spark: SparkSession, root: str, tick: str = "5 minutes") -> DataFrame:
     """Trips under way at each tick: start_time < tick <= end_time."""
-    return active_trips(clean_history(spark, root), tick)
+    return active_trips(clean_history(spark, root, []), tick)
