@@ -67,23 +67,27 @@ def customer_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
     return customer_metrics(_customers(spark, root), clean_history(spark, root, ["customer_id"]))
 
 
-def _latest_profiles(spark: SparkSession, root: str) -> DataFrame:
+def _latest_profiles(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Latest profile per user, reading only user_id, received_at and ``columns``."""
     ensure_utc(spark)
-    return P.latest_versions(tables.user_profiles(spark, root))
+    p = tables.user_profiles(spark, root)
+    need = {"user_id", "received_at", *columns}
+    return P.latest_versions(p.select(*[c for c in p.columns if c in need]))
 
 
 def driver_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and day: trips, minutes, distinct customers, rating and experience."""
     per = driver_metrics(clean_history(spark, root, ["customer_id", "driver_id"]))
-    prof = _latest_profiles(spark, root).select(F.col("user_id").alias("driver_id"), "user_rating",
-                                                "years_of_experience")
+    prof = _latest_profiles(spark, root, ["user_rating", "years_of_experience"]).select(
+        F.col("user_id").alias("driver_id"), "user_rating", "years_of_experience")
     return per.join(prof, "driver_id", "left")
 
 
 def trips_by_driver_experience(spark: SparkSession, root: str) -> DataFrame:
     """Trips, drivers and trips per driver by the drivers' years of experience."""
     per = _trips_per(spark, root, "driver_id")
-    prof = _latest_profiles(spark, root).select(F.col("user_id").alias("driver_id"), "years_of_experience")
+    prof = _latest_profiles(spark, root, ["years_of_experience"]).select(
+        F.col("user_id").alias("driver_id"), "years_of_experience")
     j = per.join(prof, "driver_id", "left")
     g = j.groupBy("years_of_experience").agg(
         F.count(F.lit(1)).alias("drivers"), F.sum("trips").cast("bigint").alias("trips"))
@@ -99,7 +103,7 @@ def vehicle_driver_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """
     t = clean_history(spark, root, ["driver_id", "vehicle_id"]).filter(
         F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
-    prof = _latest_profiles(spark, root).filter(F.col("vehicle_id").isNotNull()).select(
+    prof = _latest_profiles(spark, root, ["vehicle_id"]).filter(F.col("vehicle_id").isNotNull()).select(
         F.col("user_id").alias("driver_id"), F.col("vehicle_id").alias("profile_vehicle_id"))
     pairs = t.select("driver_id", "vehicle_id").distinct().join(prof, "driver_id") \
         .filter(F.col("vehicle_id") != F.col("profile_vehicle_id"))

@@ -18,8 +18,7 @@ WITH landings AS (
       AND epoch_us(end_time) - epoch_us(start_time) BETWEEN 600000000 AND 3600000000
 ), latest_user AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC,
-            first_name, last_name, user_name, phone_number, user_rating, created_at, is_active, user_type, user_schema_version, email, driver_license_number, driver_rating_count, years_of_experience, vehicle_id, customer_loyalty_status, total_rides, average_fare_amount) AS urn
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC, user_rating, years_of_experience) AS urn
         FROM user_profiles) WHERE urn = 1
 ), per AS (
     SELECT driver_id, start_time::DATE AS day, count(*) AS trips, sum(minutes)::BIGINT AS total_minutes,
