@@ -18,8 +18,8 @@ WITH landings AS (
       AND epoch_us(end_time) - epoch_us(start_time) BETWEEN 600000000 AND 3600000000
 ), pairs AS (
     SELECT start_time::DATE AS day,
-           floor(start_lat / 0.1)::BIGINT AS origin_lat, floor(start_lon / 0.1)::BIGINT AS origin_lon,
-           floor(end_lat / 0.1)::BIGINT AS dest_lat, floor(end_lon / 0.1)::BIGINT AS dest_lon, count(*) AS trips
+           floor(start_lat * 10)::BIGINT AS origin_lat, floor(start_lon * 10)::BIGINT AS origin_lon,
+           floor(end_lat * 10)::BIGINT AS dest_lat, floor(end_lon * 10)::BIGINT AS dest_lon, count(*) AS trips
     FROM clean
     WHERE start_lat IS NOT NULL AND start_lon IS NOT NULL AND end_lat IS NOT NULL AND end_lon IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5

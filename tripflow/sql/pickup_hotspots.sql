@@ -18,7 +18,7 @@ WITH landings AS (
       AND epoch_us(end_time) - epoch_us(start_time) BETWEEN 600000000 AND 3600000000
 ), cells AS (
     SELECT make_timestamp((epoch_us(start_time) // 3600000000) * 3600000000) AS window_start,
-           floor(start_lat / 0.01)::BIGINT AS cell_lat, floor(start_lon / 0.01)::BIGINT AS cell_lon,
+           floor(start_lat * 100)::BIGINT AS cell_lat, floor(start_lon * 100)::BIGINT AS cell_lon,
            count(*) AS pickups
     FROM clean WHERE start_lat IS NOT NULL AND start_lon IS NOT NULL GROUP BY 1, 2, 3
 ), ranked AS (
