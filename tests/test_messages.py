@@ -108,3 +108,12 @@ def test_normalize_rewrites_legacy_only(spark):
     before = decode_messages(src).drop("value", "body_format").orderBy("offset").collect()
     after = decode_messages(normalize_bodies(src)).drop("value", "body_format").orderBy("offset").collect()
     assert before == after
+
+
+def test_conform_trips_splits_valid_and_rejected(spark):
+    from tripflow.operators.conform import conform_trips
+
+    decoded = decode_messages(messages(spark, [JSON_BODY, LEGACY_BODY, b"{}", None]))
+    valid, rejected = conform_trips(decoded)
+    assert sorted(r.offset for r in valid.collect()) == [0, 1]
+    assert sorted((r.offset, r.reject_reason) for r in rejected.collect()) == [(2, "missing_field"), (3, "undecodable")]

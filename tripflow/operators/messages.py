@@ -50,31 +50,6 @@ def _legacy_to_strict_json(text: Column) -> Column:
     return F.regexp_replace(s, r"\s*([:,])\s*", "$1")
 
 
-def _numbers(location_text: Column) -> Column:
-    """A location's raw JSON text as array<decimal(10,7)>; misfits become null."""
-    arr = F.from_json(location_text, "array<string>")
-    return F.transform(arr, lambda x: x.try_cast(COORD))
-
-
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Expressions decoding a raw body into format and trip fields (single projection).
-
-    Prefer :func:`decoded` on DataFrames: it parses each body once.
-    """
-    text = body_text(value)
-    is_legacy = F.startswith(F.ltrim(text), F.lit('"'))
-    payload = F.when(is_legacy, legacy_to_json(F.get_json_object(text, "$"))).otherwise(text)
-    parsed = F.from_json(payload, BODY_SCHEMA, _JSON_OPTIONS)
-    decodes = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & (F.length(text) > 0)
-    out = {"body_format": F.when(decodes, F.when(is_legacy, F.lit("repr")).otherwise(F.lit("json")))}
-    for f in TRIP_FIELDS + PARTY_FIELDS:
-        col = parsed[f]
-        if f in ("start_location", "end_location"):
-            col = _numbers(col)
-        out[f] = F.when(decodes, col)
-    return out
-
-
 DECODED_FIELDS = ["body_format"] + TRIP_FIELDS + PARTY_FIELDS
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.times import epoch_us
 from tripflow.operators.conform import MAX_MINUTES, conform_messages
+from tripflow.operators.dedupe import dedupe_stream
 from tripflow.operators.documents import ride_documents
 from tripflow.operators.metrics import trip_metrics, with_trip_measures
 from tripflow.operators.vehicles import latest_registrations
@@ -54,8 +55,7 @@ def live_trips(messages: DataFrame, lateness: str = WATERMARK) -> DataFrame:
     """
     v = valid_trip_stream(messages)
     v = v.filter(epoch_us(F.col("start_time")) <= epoch_us(F.col("timestamp")) + F.lit(FUTURE_TOLERANCE_US))
-    v = v.withColumn("start_ts", F.col("start_time").cast("timestamp"))
-    return v.withWatermark("start_ts", lateness).dropDuplicatesWithinWatermark(["trip_id"])
+    return dedupe_stream(v, lateness)
 
 
 def _run(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
