@@ -35,7 +35,7 @@ def legacy_to_json(text: Column) -> Column:
     """
     s = F.regexp_replace(text, r"Decimal\('([^']*)'\)", "$1")
     s = F.translate(s, "()", "[]")
-    return F.regexp_replace(s, r"(:\s*)None(\s*[,}\]])", "$1null$2")
+    return F.regexp_replace(s, r"(?<=[:\[,]\s{0,8})None(?=\s*[,}\]])", "null")
 
 
 def _legacy_to_strict_json(text: Column) -> Column:
@@ -136,9 +136,12 @@ def trip_body_legacy(df: DataFrame) -> Column:
     def dec(c):
         return F.format_string("Decimal('%s')", _num_text(F.col(c)))
 
+    def part(c):
+        return F.when(F.col(c).isNotNull(), dec(c)).otherwise(F.lit("None"))
+
     def loc(lat, lon):
-        return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(),
-                      F.concat(F.lit("("), dec(lat), F.lit(", "), dec(lon), F.lit(")"))).otherwise(F.lit("None"))
+        return F.when(F.col(lat).isNull() & F.col(lon).isNull(), F.lit("None")) \
+            .otherwise(F.concat(F.lit("("), part(lat), F.lit(", "), part(lon), F.lit(")")))
 
     def s(c):
         # Python's repr: double quotes when the text holds ' but no ", else single

@@ -14,9 +14,10 @@ WITH records AS (
            CASE outer_type WHEN 'OBJECT' THEN 'json' WHEN 'VARCHAR' THEN 'repr' END AS kind,
            CASE WHEN outer_type = 'OBJECT' THEN txt
                 WHEN outer_type = 'VARCHAR' THEN
-                    replace(replace(replace(regexp_replace(
+                    replace(replace(replace(regexp_replace(regexp_replace(
                         regexp_replace(txt::JSON ->> '$', 'Decimal\(''([^'']*)''\)', '\1', 'g'),
-                        ':\s*None(\s*[,}\]])', ': null\1', 'g'), '(', '['), ')', ']'), '''', '"')
+                        '([:\(,]\s*)None(\s*[,}\)])', '\1null\2', 'g'),
+                        '([:\(,]\s*)None(\s*[,}\)])', '\1null\2', 'g'), '(', '['), ')', ']'), '''', '"')
            END AS candidate
     FROM outer_kind
 ), decoded AS (
