@@ -75,13 +75,14 @@ def test_message_lateness_bands(spark, root):
     assert got == want
 
 
-def test_zone_clusters_converge_to_a_fixed_point(spark, root):
-    zones = activity.pickup_zone_clusters(spark, root, k=8, max_rounds=100).collect()
+@pytest.mark.parametrize("k,rounds", [(8, 100), (20, 50)])
+def test_zone_clusters_converge_to_a_fixed_point(spark, root, k, rounds):
+    zones = activity.pickup_zone_clusters(spark, root, k=k, max_rounds=rounds).collect()
     centers = {z.zone_id: (z.center_lat, z.center_lon) for z in zones}
     pts = [(float(r.start_lat), float(r.start_lon)) for r in trips.dedupe_trips(spark, root).collect()
            if r.start_lat is not None and r.start_lon is not None and r.end_time is not None
            and 600 <= (r.end_time - r.start_time).total_seconds() <= 3600]
-    assert sum(z.pickups for z in zones) == len(pts) and len(zones) <= 8
+    assert sum(z.pickups for z in zones) == len(pts) and len(zones) <= k
     ids = sorted(centers)
     sums = {i: [0.0, 0.0, 0] for i in ids}
     for lat, lon in pts:
