@@ -138,3 +138,11 @@ def test_vehicle_dimension(spark, root):
         g = got[v]
         assert (g.vehicle_make, g.registrations, utc(g.first_registered_at)) == (make, len(regs[v]), utc(first[v]))
         assert g.vehicle_category == r["vehicle_category"]
+
+
+def test_current_table_merge_keeps_newer_rows(spark, root, tmp_dir):
+    first = os.path.join(tmp_dir, "current1")
+    users.latest_user_profiles(spark, root, out=first)
+    again = users.latest_user_profiles(spark, root, current=first, out=os.path.join(tmp_dir, "current2"))
+    a = sorted(map(tuple, spark.read.parquet(first).collect()), key=str)
+    assert sorted(map(tuple, again.collect()), key=str) == a

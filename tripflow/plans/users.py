@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import profiles as P
 from tripflow.operators import vehicles as V
-from tripflow.session import ensure_utc
+from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 
 
@@ -21,14 +21,30 @@ def _vehicles(spark: SparkSession, root: str) -> DataFrame:
     return tables.vehicles(spark, root)
 
 
-def latest_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state user table: one row per user with its latest version."""
-    return P.upsert_latest(None, _profiles(spark, root))
+def _stored(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
+    path = out or job_dir(spark, name)
+    tables.write_table(df, path, mode="overwrite")
+    return spark.read.parquet(path)
 
 
-def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every profile version with its validity interval (type-2 history)."""
-    return P.version_history(_profiles(spark, root))
+def latest_user_profiles(spark: SparkSession, root: str, current: str | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Merge profile documents into the current-state user table and store it.
+
+    ``current`` is an existing current-state table (optional); a newer
+    ``received_at`` replaces its row, an older one never does.  The merged
+    table is written to ``out`` (a new folder by default) and read back.
+    """
+    existing = spark.read.parquet(current) if current else None
+    return _stored(spark, P.upsert_latest(existing, _profiles(spark, root)), out, "current_users")
+
+
+def user_profile_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every profile version with its validity interval (type-2 history), stored.
+
+    Rebuilt from all documents, so new documents close the versions they follow.
+    """
+    return _stored(spark, P.version_history(_profiles(spark, root)), out, "user_history")
 
 
 def driver_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +64,9 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
                     F.col("tier").alias("customer_loyalty_status"), "total_rides", "average_fare_amount")
 
 
-def validate_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Schema problems per profile version: one row per (user, version, issue)."""
-    return P.profile_issues(_profiles(spark, root))
+def validate_user_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Schema problems per profile version, written to a quarantine table and read back."""
+    return _stored(spark, P.profile_issues(_profiles(spark, root)), out, "profile_quarantine")
 
 
 def profile_change_log(spark: SparkSession, root: str) -> DataFrame:
