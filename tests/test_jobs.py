@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests import topic_reference as ref
+from tests import topic_rules as rules
 from tests.conftest import data_dir
 from tripflow.operators.conform import conform_messages
 from tripflow.plans import activity, topic, trips, volume
@@ -46,7 +46,7 @@ def test_upsert_rerun_changes_nothing(spark, root, tmp_dir):
     ids = Counter(r.trip_id for r in a)
     assert max(ids.values()) == 1
     history = {r.trip_id for r in tables.trip_history(spark, root).select("trip_id").collect()}
-    valid = {t for t in ref.earliest_valid_trips(ref.read(root, "ride_messages"))}
+    valid = {t for t in rules.earliest_valid_trips(rules.read(root, "ride_messages"))}
     assert set(ids) == history | valid
     assert {r.trip_id for r in a if r.source == "topic"} == valid
 
@@ -61,12 +61,12 @@ def test_publish_then_read_gives_the_rows(spark, root):
 
 
 def test_message_lateness_bands(spark, root):
-    msgs = ref.read(root, "ride_messages")
+    msgs = rules.read(root, "ride_messages")
     distinct = {(m["partition"], m["offset"]): m for m in msgs}
     want = Counter()
     bands = [(86_400, "over_1d"), (3_600, "1h_1d"), (600, "10m_1h"), (60, "1m_10m"), (0, "under_1m")]
     for m in distinct.values():
-        reason, trip = ref.conform(m["value"])
+        reason, trip = rules.conform(m["value"])
         if reason is None:
             late = (m["timestamp"].replace(tzinfo=None) - trip["start_time"]).total_seconds()
             band = "negative" if late < 0 else next(b for lo, b in bands if late >= lo)

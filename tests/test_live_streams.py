@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests import topic_reference as ref
+from tests import topic_rules as rules
 from tests.conftest import data_dir
 from tripflow.streaming import jobs
 
@@ -17,10 +17,10 @@ LATENESS = dt.timedelta(minutes=10)
 @pytest.fixture(scope="module")
 def case():
     root = os.path.join(data_dir(), "sf0.01")
-    msgs = ref.read(root, "ride_messages")
+    msgs = rules.read(root, "ride_messages")
     counted = {}
     for m in msgs:
-        reason, trip = ref.conform(m["value"])
+        reason, trip = rules.conform(m["value"])
         publish = m["timestamp"].replace(tzinfo=None)
         if reason is None and trip["start_time"] <= publish + LATENESS:
             counted.setdefault(trip["trip_id"], trip)
@@ -69,8 +69,8 @@ def test_live_active_ticks_match_exact(spark, case):
 
 def test_ride_documents_stream_one_row_per_valid_record(spark, case):
     root, _, _ = case
-    msgs = ref.read(root, "ride_messages")
-    valid = {(m["partition"], m["offset"]) for m in msgs if ref.conform(m["value"])[0] is None}
+    msgs = rules.read(root, "ride_messages")
+    valid = {(m["partition"], m["offset"]) for m in msgs if rules.conform(m["value"])[0] is None}
     docs = jobs.ride_documents_stream(spark, root)
     keys = [(r.partition, r.offset) for r in docs.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys)) and set(keys) == valid

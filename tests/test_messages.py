@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests import topic_reference as ref
+from tests import topic_rules as rules
 from tripflow.operators.conform import conform_messages
 from tripflow.operators.messages import decode_messages, encode_messages, normalize_bodies
 from tripflow.schemas import MESSAGE_SCHEMA, TRIP_HISTORY_SCHEMA
@@ -54,7 +54,7 @@ def test_both_formats_decode_to_the_same_row(spark):
 def test_reject_reasons(spark, body, reason):
     out = conform_messages(messages(spark, [body])).collect()[0]
     assert out.reject_reason == reason
-    assert ref.conform(body)[0] == reason
+    assert rules.conform(body)[0] == reason
 
 
 def history_rows(spark):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import data_dir
-from tests.topic_reference import read
+from tests.topic_rules import read
 from tripflow.operators.profiles import upsert_latest
 from tripflow.plans import users
 

@@ -1,4 +1,4 @@
-"""Topic decoding and validation against the record-by-record Python statement of the rules."""
+"""Topic decoding and validation against a record-by-record Python statement of the rules."""
 
 import datetime as dt
 import os
@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests import topic_reference as ref
+from tests import topic_rules as rules
 from tests.conftest import data_dir
 from tripflow.plans import topic, volume
 
@@ -20,31 +20,31 @@ def _naive(t):
 @pytest.fixture(scope="module", params=SCALES)
 def case(request):
     root = os.path.join(data_dir(), request.param)
-    return root, ref.read(root, "ride_messages")
+    return root, rules.read(root, "ride_messages")
 
 
 def test_conform_reasons_match_reference(spark, case):
     root, messages = case
     got = {(r["partition"], r["offset"]): r["reject_reason"] for r in topic.conform_trips(spark, root).collect()}
-    want = {(m["partition"], m["offset"]): ref.conform(m["value"])[0] for m in messages}
+    want = {(m["partition"], m["offset"]): rules.conform(m["value"])[0] for m in messages}
     assert got == want
 
 
-def test_decode_format_matches_reference(spark, case):
+def test_decode_format_matches_rules(spark, case):
     root, messages = case
     rows = topic.decode_messages(spark, root).collect()
     got = {(r["partition"], r["offset"]): r["body_format"] for r in rows}
-    want = {(m["partition"], m["offset"]): ref.decode(m["value"])[0] for m in messages}
+    want = {(m["partition"], m["offset"]): rules.decode(m["value"])[0] for m in messages}
     assert got == want
     assert len(rows) == len(want)
 
 
-def test_valid_rows_typed_like_reference(spark, case):
+def test_valid_rows_typed_like_rules(spark, case):
     root, messages = case
     got = {(r["partition"], r["offset"]): r for r in topic.conform_trips(spark, root).collect()
            if r["reject_reason"] is None}
     for m in messages:
-        reason, trip = ref.conform(m["value"])
+        reason, trip = rules.conform(m["value"])
         if reason is None:
             r = got[(m["partition"], m["offset"])]
             assert r["trip_id"] == trip["trip_id"]
@@ -54,22 +54,22 @@ def test_valid_rows_typed_like_reference(spark, case):
             assert r["vehicle_id"] == trip["vehicle_id"]
 
 
-def test_hourly_trip_volume_matches_reference(spark, case):
+def test_hourly_trip_volume_matches_rules(spark, case):
     root, messages = case
     got = {r["window_start"]: (r["trips"], r["total_minutes"], r["total_distance_m"])
            for r in volume.hourly_trip_volume(spark, root).collect()}
-    want = ref.hourly_volume(messages)
+    want = rules.hourly_volume(messages)
     assert set(got) == set(want)
     for h, (n, mins, dist) in want.items():
         assert got[h][:2] == (n, mins)
         assert abs(got[h][2] - dist) <= n  # per-trip rounding of last-ulp differences
 
 
-def test_duplicate_delivery_report_matches_reference(spark, case):
+def test_duplicate_delivery_report_matches_rules(spark, case):
     root, messages = case
     seen = {}
     for m in messages:
-        reason, trip = ref.conform(m["value"])
+        reason, trip = rules.conform(m["value"])
         if reason is None:
             seen.setdefault(trip["trip_id"], {})[(m["partition"], m["offset"])] = m
     want = {t: (len(recs), len({r["value"] for r in recs.values()}),
@@ -83,10 +83,10 @@ def test_duplicate_delivery_report_matches_reference(spark, case):
 def test_format_mix_totals(spark, case):
     root, messages = case
     distinct = {(m["partition"], m["offset"]): m for m in messages}
-    fmts = Counter(ref.decode(m["value"])[0] for m in distinct.values())
+    fmts = Counter(rules.decode(m["value"])[0] for m in distinct.values())
     rows = topic.message_format_mix(spark, root).collect()
     assert sum(r["records"] for r in rows) == len(distinct)
     assert sum(r["json"] for r in rows) == fmts["json"]
     assert sum(r["repr"] for r in rows) == fmts["repr"]
     assert sum(r["undecodable"] for r in rows) == fmts[None]
-    assert sum(r["valid"] for r in rows) == sum(ref.conform(m["value"])[0] is None for m in distinct.values())
+    assert sum(r["valid"] for r in rows) == sum(rules.conform(m["value"])[0] is None for m in distinct.values())
