@@ -96,3 +96,18 @@ def test_trip_feed_resumes_after_restart(spark, tmp_dir):
     run_feed(gen_trip_stream(spark, 50, seed=3), path, ck, batches=2)
     df = spark.read.parquet(path)
     assert df.count() == 150 and df.select("trip_id").distinct().count() == 150
+
+
+def test_write_table_streams_partitioned_and_resumes(spark, tmp_dir):
+    from tripflow.sources.feed import gen_trip_stream
+    from tripflow.sources.tables import write_table
+    path, ck = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "ck")
+
+    def run():
+        feed = gen_trip_stream(spark, 20, seed=1).withColumn("trip_date", F.to_date("start_time"))
+        q = write_table(feed, path, ["trip_date"], ck, available_now=True)
+        q.awaitTermination()
+    run()
+    run()
+    df = spark.read.parquet(path)
+    assert df.count() == 40 and df.select("trip_id").distinct().count() == 40

@@ -40,13 +40,15 @@ def vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
-                checkpoint: str | None = None, mode: str = "append", dynamic_overwrite: bool = False):
+                checkpoint: str | None = None, mode: str = "append", dynamic_overwrite: bool = False,
+                available_now: bool = False):
     """Store a batch or streaming DataFrame as a Parquet table.
 
     Batch: ``mode`` append or overwrite; with ``dynamic_overwrite`` an
     overwrite replaces only the partitions present in ``df``.  Streaming:
     the file sink with ``checkpoint`` (required), exactly once; returns the
-    started query, which the caller awaits or stops.
+    started query, which the caller awaits or stops.  ``available_now``
+    processes what is available and stops.
     """
     if df.isStreaming:
         if not checkpoint:
@@ -54,6 +56,8 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
         w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         if partition_by:
             w = w.partitionBy(*partition_by)
+        if available_now:
+            w = w.trigger(availableNow=True)
         return w.start(target)
     w = df.write.mode(mode)
     if dynamic_overwrite:
