@@ -117,3 +117,24 @@ def test_conform_trips_splits_valid_and_rejected(spark):
     valid, rejected = conform_trips(decoded)
     assert sorted(r.offset for r in valid.collect()) == [0, 1]
     assert sorted((r.offset, r.reject_reason) for r in rejected.collect()) == [(2, "missing_field"), (3, "undecodable")]
+
+
+def test_normalize_keeps_quotes_inside_strings(spark):
+    import json as pyjson
+
+    enc = encode_messages(history_rows(spark), "repr")
+    src = enc.select(F.lit("ride_created").alias("topic"), F.lit(0).alias("partition"),
+                     F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+                     F.lit(0).alias("timestampType"), "key", "value")
+    norm = normalize_bodies(src)
+    for r in norm.collect():
+        body = pyjson.loads(r.value.decode("utf-8"))
+        assert isinstance(body, dict) and list(body)[:6] == ["trip_id", "start_time", "end_time", "start_location",
+                                                             "end_location", "status"]
+    fields = ["trip_id", "start_time", "end_time", "start_location", "end_location", "status",
+              "customer_id", "driver_id", "vehicle_id"]
+    before = sorted(map(tuple, decode_messages(src).select(fields).collect()), key=str)
+    after = sorted(map(tuple, decode_messages(norm).select(fields).collect()), key=str)
+    assert before == after
+    ids = {r.customer_id for r in decode_messages(norm).collect()}
+    assert "c'3" in ids

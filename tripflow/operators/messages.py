@@ -38,16 +38,34 @@ def legacy_to_json(text: Column) -> Column:
     return F.regexp_replace(s, r"(?<=[:\[,]\s{0,8})None(?=\s*[,}\]])", "null")
 
 
+# A Python string literal in either quote style, or a run of text outside strings.
+_LEGACY_TOKEN = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+)"""
+
+
 def _legacy_to_strict_json(text: Column) -> Column:
     """Legacy text as strict JSON with the original number digits kept.
 
-    Valid for trip bodies, whose strings hold no quotes or brackets.
+    The text is split into string literals and the code between them.
+    Single-quoted literals become JSON strings (inner double quotes escaped,
+    escaped single quotes unescaped); double-quoted ones are already JSON.
+    Only the code between strings is rewritten: tuples to arrays, ``None``,
+    ``True`` and ``False`` to JSON, spaces around separators dropped.
     """
-    s = legacy_to_json(text)
-    s = F.regexp_replace(s, r"\bTrue\b", "true")
-    s = F.regexp_replace(s, r"\bFalse\b", "false")
-    s = F.regexp_replace(s, r"'", '"')
-    return F.regexp_replace(s, r"\s*([:,])\s*", "$1")
+    s = F.regexp_replace(text, r"Decimal\('([^']*)'\)", "$1")
+    tokens = F.regexp_extract_all(s, F.lit(_LEGACY_TOKEN), 1)
+
+    def convert(t: Column) -> Column:
+        inner = t.substr(F.lit(2), F.length(t) - 2)
+        single = F.concat(F.lit('"'), F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), '"', r'\\"'),
+                          F.lit('"'))
+        code = F.translate(t, "()", "[]")
+        code = F.regexp_replace(code, r"\bNone\b", "null")
+        code = F.regexp_replace(code, r"\bTrue\b", "true")
+        code = F.regexp_replace(code, r"\bFalse\b", "false")
+        code = F.regexp_replace(code, r"\s*([:,\[\]{}])\s*", "$1")
+        return F.when(F.startswith(t, F.lit("'")), single).when(F.startswith(t, F.lit('"')), t).otherwise(code)
+
+    return F.array_join(F.transform(tokens, convert), "")
 
 
 DECODED_FIELDS = ["body_format"] + TRIP_FIELDS + PARTY_FIELDS
