@@ -29,3 +29,29 @@ def test_incremental_refresh_equals_full_build(spark, tmp_dir):
     build_marts(spark, root, full, None, history=history)
     assert 0 < len(touched)
     assert contents(spark, inc) == contents(spark, full)
+
+
+def test_refresh_clears_a_date_that_lost_its_trips(spark, tmp_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tripflow.schemas import TRIP_HISTORY_SCHEMA
+
+    root = os.path.join(data_dir(), "sf0.01")
+    T = dt.datetime
+
+    # Made-up landed trips: t1 lands on Feb 10, then lands again later moved to Feb 12.
+    def row(tid, start, ingested):
+        return (tid, start, start + dt.timedelta(minutes=20), Decimal("1"), Decimal("2"), Decimal("1.1"),
+                Decimal("2.1"), "started", "c", "d", "v", ingested)
+    first = [row("t1", T(2026, 2, 10, 10), T(2026, 2, 11)), row("t2", T(2026, 2, 12, 9), T(2026, 2, 13))]
+    later = first + [row("t1", T(2026, 2, 12, 11), T(2026, 2, 21))]
+    a = spark.createDataFrame(first, TRIP_HISTORY_SCHEMA)
+    b = spark.createDataFrame(later, TRIP_HISTORY_SCHEMA)
+    inc, full = os.path.join(tmp_dir, "inc"), os.path.join(tmp_dir, "full")
+    build_marts(spark, root, inc, None, history=a)
+    build_marts(spark, root, inc, SINCE, history=b)
+    build_marts(spark, root, full, None, history=b)
+    assert contents(spark, inc) == contents(spark, full)
+    days = {r[0] for r in spark.read.parquet(os.path.join(inc, "trip_volume_5m")).select("mart_date").collect()}
+    assert days == {dt.date(2026, 2, 12)}

@@ -42,8 +42,17 @@ def touched_dates(history: DataFrame, since: str | None) -> DataFrame:
     return _dates(new).unionByName(_dates(same_trip)).distinct()
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
+def _overwrite(df: DataFrame, path: str, dates: list) -> None:
+    """Replace the partitions of ``dates``: those with rows by dynamic overwrite,
+    those left without rows by overwriting the date's partition with an empty result."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     tables.write_table(df, path, ["mart_date"], mode="overwrite", dynamic_overwrite=True)
+    present = {r[0] for r in df.select("mart_date").distinct().collect()}
+    empty = df.limit(0).drop("mart_date")
+    for d in dates:
+        if d not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/mart_date={d}")
+    df.unpersist()
 
 
 def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None,
@@ -69,13 +78,13 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
     def keep(df: DataFrame, col: str) -> DataFrame:
         return df.withColumn("mart_date", F.to_date(col)).filter(F.col("mart_date").isin(dates))
 
-    _overwrite(keep(M.trip_metrics(by_start, "5 minutes"), "window_start"), os.path.join(out, "trip_volume_5m"))
-    _overwrite(keep(M.active_trips(reaching, "5 minutes"), "tick"), os.path.join(out, "active_trips"))
+    _overwrite(keep(M.trip_metrics(by_start, "5 minutes"), "window_start"), os.path.join(out, "trip_volume_5m"), dates)
+    _overwrite(keep(M.active_trips(reaching, "5 minutes"), "tick"), os.path.join(out, "active_trips"), dates)
     cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
     categories = M.vehicle_metrics(by_start, cat, "1 hour").drop("window_end")
-    _overwrite(keep(categories, "window_start"), os.path.join(out, "vehicle_categories"))
-    _overwrite(keep(M.pickup_hotspots(by_start, "1 hour", 0.01, 10), "window_start"), os.path.join(out, "hotspots"))
-    _overwrite(keep(M.driver_metrics(by_start), "day"), os.path.join(out, "driver_daily"))
+    _overwrite(keep(categories, "window_start"), os.path.join(out, "vehicle_categories"), dates)
+    _overwrite(keep(M.pickup_hotspots(by_start, "1 hour", 0.01, 10), "window_start"), os.path.join(out, "hotspots"), dates)
+    _overwrite(keep(M.driver_metrics(by_start), "day"), os.path.join(out, "driver_daily"), dates)
     tiers = M.customer_metrics(P.customers(tables.user_profiles(spark, root)), trips)
     tiers.write.mode("overwrite").parquet(os.path.join(out, "customer_tiers"))
     trips.unpersist()
