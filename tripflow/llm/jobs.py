@@ -10,7 +10,7 @@ from tripflow.llm.texts import table
 from tripflow.session import job_dir
 
 #: Domains told from the labelled documents, and the share of tokens each should have.
-DOMAIN = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "poor")
+DOMAIN = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'clean' WHEN quality = 0 THEN 'poor' END"
 SHARES = {"clean": 0.99, "poor": 0.01, "toxic": 0.0}
 
 

@@ -53,15 +53,15 @@ class DomainClassifier:
         return y / y.sum(1, keepdims=True)
 
 
-def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: Column, id: str = "doc_id", text: str = "text",
+def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id: str = "doc_id", text: str = "text",
                             max_docs: int = 6_000, chars_per_doc: int = 20_000, steps: int = 300) -> DomainClassifier | None:
     """Learn domains from the documents that ``labels`` covers.
 
-    ``domain`` is an expression over ``labels``. At most ``max_docs`` documents
+    ``domain`` is a SQL expression over ``labels``. At most ``max_docs`` documents
     are used, those whose ids hash lowest, and ``chars_per_doc`` characters of
     each. Rows without a text or domain are left out; None if none is left.
     """
-    known = labels.select(F.col(id).alias("_id"), domain.cast("string").alias("_domain")).where("_domain is not null")
+    known = labels.select(F.col(id).alias("_id"), F.expr(domain).cast("string").alias("_domain")).where("_domain is not null")
     known = known.select("*", F.xxhash64("_id").alias("_draw")).orderBy("_draw", "_domain").limit(max_docs)
     rows = (docs.where(F.col(text).isNotNull()).select(F.col(id).alias("_id"), F.substring(text, 1, chars_per_doc).alias("_text"))
             .join(F.broadcast(known), "_id").orderBy("_draw", "_domain").select("_domain", "_text").collect())
@@ -135,7 +135,7 @@ def fit_rates(posteriors: DataFrame, domains: list[str], shares: dict[str, float
     return rate
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float], total: float | None = None,
+def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[str, float], total: float | None = None,
                  id: str = "doc_id", text: str = "text") -> DataFrame:
     """How often to use every document: id, n_tokens, domain, probability, rate, copies.
 
@@ -159,7 +159,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, domain: Column, shares: dic
                     best.alias("probability"), "rate", drawn.cast("int").alias("copies")))
 
 
-def mix_to_shares(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float], total: float | None = None,
+def mix_to_shares(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[str, float], total: float | None = None,
                   id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as its copies say, with all their columns.
 
