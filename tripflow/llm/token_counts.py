@@ -4,8 +4,8 @@ Documents share most of their pre-tokens, so pieces are counted once per
 distinct pre-token. Tasks turn blocks of documents into pre-token frequencies
 (for each pre-token of the block, the documents that hold it and how often);
 one shuffle by pre-token brings all frequencies of a pre-token together, where
-its pieces are counted once and multiplied in; a last small aggregation adds
-the parts of each document. No list of token ids is ever built for a document.
+its pieces are counted once and multiplied in; a last grouping by block adds
+the parts of its documents. No list of token ids is ever built for a document.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -26,7 +27,9 @@ BLOCK_BYTES = 32 << 20
 #: A document of the block and how often it holds the pre-token; larger counts take more entries.
 _POSTING = np.dtype([("doc", "<u2"), ("times", "u1")])
 _FREQUENCIES = "pretoken string, block long, postings binary, ids binary, sizes binary"
-_PARTS = "block long, doc int, id long, n_bytes long, n_tokens long"
+_PARTS = "block long, counts binary, ids binary, sizes binary"
+#: A document of the block and tokens counted for it.
+_PART = np.dtype([("doc", "<u2"), ("tokens", "<i8")])
 _HELD = 4_000_000
 
 
@@ -75,21 +78,27 @@ def _frequencies(path: str | None):
 
 
 def _parts(path: str | None):
-    def batch(block, doc, id, size, tokens) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(doc, pa.int32()), id, size, pa.array(tokens, pa.int64())], ["block", "doc", "id", "n_bytes", "n_tokens"])
+    names = ["block", "counts", "ids", "sizes"]
 
     def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         key, at = np.unique(np.concatenate(keys), return_inverse=True)
         return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
+    def by_block(key: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+        """A row for each block, with its documents' tokens."""
+        part = np.empty(len(key), _PART)
+        part["doc"], part["tokens"] = key & 0xFFFF, tokens
+        blocks, starts = np.unique(key >> 16, return_index=True)
+        rows = [p.tobytes() for p in np.split(part, starts[1:])]
+        none = pa.nulls(len(rows), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(rows, pa.binary()), none, none], names)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, last, pieces, keys, counts, held = pre_tokens(path), None, 0, [], [], 0
         for rows in batches:
-            for block, ids, sizes in zip(*(rows.filter(rows.column(3).is_valid()).column(i).to_pylist() for i in (1, 3, 4))):
-                size = np.frombuffer(sizes, np.int64)
-                n = len(size)
-                known = np.unpackbits(np.frombuffer(ids, np.uint8, offset=8 * n))[:n].astype(bool)
-                yield batch(np.full(n, block), np.arange(n), pa.array(np.frombuffer(ids, np.int64, n), mask=~known), pa.array(size), np.zeros(n))
+            about = rows.filter(rows.column(3).is_valid())
+            if about.num_rows:
+                yield pa.RecordBatch.from_arrays([about.column(i) for i in (1, 2, 3, 4)], names)
             rows = rows.filter(rows.column(2).is_valid())
             if not rows.num_rows:
                 continue
@@ -109,15 +118,28 @@ def _parts(path: str | None):
                 key, total = summed(keys, counts)
                 keys, counts, held = [key], [total], len(key)
                 if held > _HELD // 2:
-                    yield batch(key >> 16, key & 0xFFFF, pa.nulls(held, pa.int64()), pa.nulls(held, pa.int64()), total)
+                    yield by_block(key, total)
                     keys, counts, held = [], [], 0
         if held:
-            key, total = summed(keys, counts)
-            yield batch(key >> 16, key & 0xFFFF, pa.nulls(len(key), pa.int64()), pa.nulls(len(key), pa.int64()), total)
+            yield by_block(*summed(keys, counts))
 
     return run
 
 
+def _totals(parts: pd.DataFrame) -> pd.DataFrame:
+    """Documents of one block, with the sum of their parts."""
+    about = parts[parts["ids"].notna()].iloc[0]
+    size = np.frombuffer(about["sizes"], np.int64)
+    n = len(size)
+    known = np.unpackbits(np.frombuffer(about["ids"], np.uint8, offset=8 * n))[:n].astype(bool)
+    tokens = np.zeros(n, np.int64)
+    for counts in parts["counts"].dropna():
+        part = np.frombuffer(counts, _PART)
+        np.add.at(tokens, part["doc"], part["tokens"])
+    ids = pd.arrays.IntegerArray(np.frombuffer(about["ids"], np.int64, n).copy(), ~known)
+    return pd.DataFrame({"id": ids, "n_bytes": size, "n_tokens": tokens})
+
+
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 1024,
                  id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokens of every whole text: id, n_bytes, n_tokens, over_limit (more than ``limit``).
@@ -130,6 +152,5 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 102
     """
     frequencies = docs.select(F.col(id).cast("long"), utf8(text)).mapInArrow(_frequencies(tokenizer), _FREQUENCIES)
     parts = frequencies.repartition("pretoken").sortWithinPartitions("pretoken").mapInArrow(_parts(tokenizer), _PARTS)
-    return (parts.groupBy("block", "doc")
-            .agg(F.max("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    return (parts.groupBy("block").applyInPandas(_totals, "id long, n_bytes long, n_tokens long")
             .select(F.col("id").alias(id), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
