@@ -54,7 +54,7 @@ class DomainClassifier:
 
 
 def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id: str = "doc_id", text: str = "text",
-                            max_docs: int = 6_000, chars_per_doc: int = 20_000, steps: int = 300) -> DomainClassifier | None:
+                            max_docs: int = 3_000, chars_per_doc: int = 10_000, steps: int = 200) -> DomainClassifier | None:
     """Learn domains from the documents that ``labels`` covers.
 
     ``domain`` is a SQL expression over ``labels``. At most ``max_docs`` documents

@@ -17,6 +17,11 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LATIN = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[!-/:-@\[-`{{-~]+|\s+(?!\S)|\s+")
 _OTHER = re.compile(rf"[^\t\n\r -~{_LETTERS}]")
 
+# Byte-level models name a byte by a character: printable Latin-1 by itself, the
+# others by the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class PreTokens:
     """Splits texts as a tokenizer file's byte-level rule does.
@@ -30,6 +35,7 @@ class PreTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as f:
             made = json.load(f)
         split = made["pre_tokenizer"] or {}
@@ -49,8 +55,11 @@ class PreTokens:
             return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return _LATIN.findall(text)
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    def piece_ids(self, piece: str) -> list[int]:
+        """Ids of one piece, straight from the library's model."""
+        if self.special and self.special.fullmatch(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [t.id for t in self.model.tokenize(piece.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_NAMES))]
 
 
 @lru_cache(maxsize=4)

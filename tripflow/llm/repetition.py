@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import SPACES, WordCodes, keep_rows, rows_in_blocks, utf8
+from tripflow.llm.texts import BLOCK_BYTES, SPACES, WordCodes, keep_rows, rows_in_blocks, utf8
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_IN_WORDS = SPACES + bytes(range(0x80, 0xC0))  # white space, and all but the first byte of a character
-_BLOCK_BYTES = 8 << 20
+
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for rows in rows_in_blocks(batches, 1, _BLOCK_BYTES):
+        for rows in rows_in_blocks(batches, 1, BLOCK_BYTES):
             found = measure(rows.column(1).to_pylist(), codes, rules)
             yield from pa.Table.from_arrays([rows.column(0), *map(pa.array, found.values())], [id, *found]).to_batches()
 

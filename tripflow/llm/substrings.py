@@ -30,11 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import WordCodes, rows_in_blocks, utf8
+from tripflow.llm.texts import BLOCK_BYTES, WordCodes, rows_in_blocks, utf8
 
 WINDOW = 20
 ROUNDS = 2
-BLOCK_BYTES = 8 << 20
+
 #: Ranges of names: so many at least, and more if a range would get more names than this.
 MIN_RANGES, RANGE_NAMES = 256, 500_000
 _NO_ID = np.iinfo(np.int64).min

@@ -23,11 +23,14 @@ def utf8(text: str) -> Column:
     """The text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
+#: Text that a task works on at a time, unless a single document is longer.
+BLOCK_BYTES = 8 << 20
+
 
 class WordCodes(dict):
     """64-bit code of a word, the same in every task; keeps what it has hashed."""
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -42,12 +45,12 @@ class WordCodes(dict):
 def rows_in_blocks(batches: Iterable[pa.RecordBatch], text: int, max_bytes: int,
                    max_rows: int = 65_535) -> Iterator[pa.Table]:
     """Regroup record batches so that a block holds at most ``max_bytes`` of
-    column ``text`` (binary) or a single longer row."""
+    column ``text`` or a single longer row."""
     held: list[pa.RecordBatch] = []
     size = rows = 0
     for batch in batches:
         start = 0
-        for i, n in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
+        for i, n in enumerate(pc.binary_length(batch.column(text)).fill_null(0).to_pylist()):
             if rows and (size + n > max_bytes or rows >= max_rows):
                 held.append(batch.slice(start, i - start))
                 yield pa.Table.from_batches(held)
@@ -69,9 +72,8 @@ def keep_rows(docs: DataFrame, text: str, judge) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decide = judge()
-        for batch in batches:
-            texts = [x or b"" for x in batch.column(at).cast(pa.binary()).to_pylist()]
-            if texts:
-                yield batch.filter(pa.array(decide(texts), pa.bool_()))
+        for rows in rows_in_blocks(batches, at, BLOCK_BYTES):
+            texts = [x or b"" for x in rows.column(at).cast(pa.binary()).to_pylist()]
+            yield from rows.filter(pa.array(decide(texts), pa.bool_())).to_batches()
 
     return docs.mapInArrow(run, docs.schema)

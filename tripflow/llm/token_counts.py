@@ -105,7 +105,7 @@ def _parts(path: str | None):
             # Rows come sorted by pre-token: count the pieces of each once.
             words = rows.column(0).to_pylist()
             new = [i for i, (a, b) in enumerate(zip([last, *words], words)) if a != b]
-            counted = [pieces, *map(len, split.encode([words[i] for i in new]))]
+            counted = [pieces, *(len(split.piece_ids(words[i])) for i in new)]
             run_of = np.searchsorted(new, np.arange(len(words)), "right")
             last, pieces = words[-1], counted[-1]
             raw = rows.column(2)

@@ -16,6 +16,7 @@ in ascending id order:
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -64,9 +65,9 @@ class _Ids(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > 2_000_000:
+        if len(self) >= 1_000_000:
             self.clear()
-        ids = self[piece] = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[piece] = array("I", self.encode(piece)).tobytes()
         return ids
 
 
@@ -85,7 +86,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, shard = pre_tokens(tokenizer), TaskContext.get().partitionId()
-        ids = _known.setdefault(tokenizer, _Ids(split.tokenizer.encode))
+        ids = _known.setdefault(tokenizer, _Ids(split.piece_ids))
         end = np.array([END], "<u4").tobytes()
         for chunk, rows in enumerate(rows_in_blocks(batches, 1, CHUNK_BYTES)):
             made = [b"".join(map(ids.__getitem__, split(x.decode("utf-8", "replace")))) + end for x in rows.column(1).to_pylist()]
