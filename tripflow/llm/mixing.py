@@ -53,6 +53,22 @@ class DomainClassifier:
         return y / y.sum(1, keepdims=True)
 
 
+def _telling_features(found: list[set[str]], label: np.ndarray, n_domains: int) -> dict[str, int]:
+    """Features whose share in some domain differs from the overall share by more
+    than chance would bring about in any of them; the others only invite overfitting."""
+    counts: dict[str, np.ndarray] = {}
+    for x, k in zip(found, label):
+        for f in x:
+            counts.setdefault(f, np.zeros(n_domains))[k] += 1
+    names = sorted(f for f, c in counts.items() if c.sum() >= 5)
+    if not names:
+        return {}
+    each, size = np.array([counts[f] for f in names]), np.bincount(label, minlength=n_domains)
+    share = each.sum(1, keepdims=True) / len(label)
+    z = np.abs(each - share * size) / np.sqrt(np.maximum(share * (1 - share) * size * (1 - size / len(label)), 1e-9) + 0.25)
+    return {names[i]: n for n, i in enumerate(np.flatnonzero(z.max(1) > np.sqrt(2 * np.log(len(names) + 1))))}
+
+
 def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id: str = "doc_id", text: str = "text",
                             max_docs: int = 3_000, chars_per_doc: int = 10_000, steps: int = 200) -> DomainClassifier | None:
     """Learn domains from the documents that ``labels`` covers.
@@ -68,14 +84,10 @@ def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id:
     if not rows:
         return None
     domains, found = sorted({r[0] for r in rows}), [_features(r[1]) for r in rows]
-    number: dict[str, int] = {}
-    for x in found:
-        for f in x:
-            number[f] = number.get(f, 0) + 1
-    features = {f: i for i, f in enumerate(sorted(f for f, n in number.items() if n >= 3))}
+    label = np.array([domains.index(r[0]) for r in rows])
+    features = _telling_features(found, label, len(domains))
     at = [sorted(features[f] for f in x if f in features) for x in found]
     row, column = np.repeat(np.arange(len(at)), list(map(len, at))), np.array([i for x in at for i in x], np.int64)
-    label = np.array([domains.index(r[0]) for r in rows])
     n, k = len(rows), len(domains)
     weights, truth = np.zeros((len(features) + 1, k)), np.eye(k)[label]
     grad_sum = np.full_like(weights, 1e-8)
