@@ -138,3 +138,33 @@ def test_normalize_keeps_quotes_inside_strings(spark):
     assert before == after
     ids = {r.customer_id for r in decode_messages(norm).collect()}
     assert "c'3" in ids
+
+
+def with_location(location: bytes) -> bytes:
+    return JSON_BODY.replace(b"[40.7127535,-74.005973]", location)
+
+
+# Made-up bodies that look right at first sight.
+@pytest.mark.parametrize("body,reason", [
+    (b"{'trip_id': 'a', 'status': 'started'}", "undecodable"),
+    (JSON_BODY + b" and more", "undecodable"),
+    (JSON_BODY + b"," + JSON_BODY, "undecodable"),
+    (with_location(b'["1.5","2.5"]'), "bad_location"),
+    (with_location(b'"somewhere"'), "bad_location"),
+    (with_location(b"7"), "bad_location"),
+    (with_location(b'{"lat":1}'), "bad_location"),
+    (with_location(b"null"), "missing_field"),
+    (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"2025"), "bad_timestamp"),
+    (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"2025-01-15T10:00:00.250000+02:00"), None),
+    (b"\n" + LEGACY_BODY, None),
+    (LEGACY_BODY.replace(b"'status'", b"'shared': True, 'status'"), None),
+])
+def test_near_misses(spark, body, reason):
+    assert conform_messages(messages(spark, [body])).first().reject_reason == reason
+
+
+def test_legacy_text_is_unchanged_and_may_be_long(spark):
+    note = "x" * 100_000
+    body = LEGACY_BODY.replace(b"'started'", b"'started (app)', 'note': '" + note.encode() + b"'")
+    assert decode_messages(messages(spark, [body])).first().status == "started (app)"
+    assert note.encode() in bytes(normalize_bodies(messages(spark, [body])).first()["value"])

@@ -16,8 +16,12 @@ US_PER_DAY = 24 * US_PER_HOUR
 
 
 def parse_iso(text: Column) -> Column:
-    """ISO-8601 date-time text to ``timestamp_ntz``; null when it does not parse."""
-    return text.try_cast("timestamp_ntz")
+    """ISO-8601 date-time text to a naive UTC ``timestamp_ntz``; null when it does not parse.
+
+    A date alone is not a date-time. A time with a UTC offset is converted to
+    UTC; one without means UTC.
+    """
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), text.try_cast("timestamp").cast("timestamp_ntz"))
 
 
 def epoch_us(ts: Column) -> Column:

@@ -10,16 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.times import iso_text
 from tripflow.schemas import BODY_SCHEMA, COORD, PARTY_FIELDS, TRIP_FIELDS
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowBackslashEscapingAnyCharacter": "true"}
 
 
 def body_text(value: Column) -> Column:
@@ -27,22 +23,12 @@ def body_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def legacy_to_json(text: Column) -> Column:
-    """Rewrite Python dict text as JSON that ``from_json`` accepts.
-
-    ``Decimal('x')`` becomes the bare number, tuples become arrays and
-    ``None`` becomes ``null``; single-quoted strings are accepted as they are.
-    """
-    s = F.regexp_replace(text, r"Decimal\('([^']*)'\)", "$1")
-    s = F.translate(s, "()", "[]")
-    return F.regexp_replace(s, r"(?<=[:\[,]\s{0,8})None(?=\s*[,}\]])", "null")
-
-
 # A Python string literal in either quote style, or a run of text outside strings.
-_LEGACY_TOKEN = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+)"""
+# Possessive quantifiers keep the match of a long string from using up the stack.
+_LEGACY_TOKEN = r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++)"""
 
 
-def _legacy_to_strict_json(text: Column) -> Column:
+def legacy_to_json(text: Column) -> Column:
     """Legacy text as strict JSON with the original number digits kept.
 
     The text is split into string literals and the code between them.
@@ -80,22 +66,25 @@ def decoded(messages: DataFrame, keep=None) -> DataFrame:
     """
     keep = list(keep) if keep is not None else messages.columns
     text = body_text(F.col("value"))
-    is_legacy = F.startswith(F.ltrim(text), F.lit('"'))
+    is_legacy = text.rlike(r'^\s*"')
     payload = F.when(is_legacy, legacy_to_json(F.get_json_object(text, "$"))).otherwise(text)
     # The parse is the output of a one-row generator: Catalyst pushes filters
     # through projections by inlining them, which would repeat the parse
     # inside every predicate, but it never pushes a predicate on generated
     # columns below the generator.
     stage1 = messages.select(*keep, F.inline(F.array(F.struct(
-        F.from_json(payload, BODY_SCHEMA, _JSON_OPTIONS).alias("_body"),
+        # As the only element of an array: text after the object makes it malformed.
+        F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(BODY_SCHEMA), _JSON_OPTIONS).alias("_bodies"),
         is_legacy.alias("_legacy"),
         (F.length(text) > 0).alias("_nonempty"),
     ))))
-    b = F.col("_body")
-    decodes = b.isNotNull() & b["_corrupt_record"].isNull() & F.coalesce(F.col("_nonempty"), F.lit(False))
+    b = F.try_element_at("_bodies", F.lit(1))
+    decodes = (F.size("_bodies") == 1) & b.isNotNull() & F.coalesce(F.col("_nonempty"), F.lit(False))
 
     def nums(loc: Column) -> Column:
-        return F.transform(F.from_json(loc, "array<string>"), lambda x: x.try_cast(COORD))
+        # Anything but a list of numbers is present, yet holds no numbers.
+        listed = F.when(~F.contains(loc, F.lit('"')), F.from_json(loc, "array<string>"))
+        return F.when(loc.isNotNull(), F.coalesce(F.transform(listed, lambda x: x.try_cast(COORD)), F.array().cast(T.ArrayType(COORD))))
 
     # Locations are parsed behind a second generator for the same reason.
     stage2 = stage1.select(
@@ -206,6 +195,6 @@ def normalize_bodies(messages: DataFrame) -> DataFrame:
     cols = messages.columns
     d = decoded(messages, keep=cols)
     text = body_text(F.col("value"))
-    strict = _legacy_to_strict_json(F.get_json_object(text, "$"))
+    strict = legacy_to_json(F.get_json_object(text, "$"))
     new_value = F.when(F.col("body_format") == "repr", F.encode(strict, "UTF-8")).otherwise(F.col("value"))
     return d.select(*[new_value.alias(c) if c == "value" else F.col(c) for c in cols])

@@ -28,7 +28,6 @@ MESSAGE_SCHEMA = T.StructType([
 # never spoils the whole record; locations are re-parsed on their own.
 BODY_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in TRIP_FIELDS + PARTY_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
 )
 
 TRIP_COLUMNS = ["trip_id", "start_time", "end_time", "start_lat", "start_lon", "end_lat", "end_lon",

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,16 +51,21 @@ class FolderTransport:
     def path(self, topic: str) -> str:
         return f"{self.root.rstrip('/')}/{topic}"
 
+    def _last_batch(self, spark: SparkSession, topic: str) -> int:
+        try:
+            last = self.read(spark, topic).agg(F.max("offset")).first()[0]
+        except AnalysisException:  # nothing published yet
+            last = None
+        return -1 if last is None else last >> 33
+
     def publish(self, messages: DataFrame, topic: str, partitions: int | None = None) -> None:
         """Append messages as records of ``topic``.
 
         Offsets are ``batch * 2^33 + position in the Spark partition``, where
-        ``batch`` counts seconds since 2020, so they are unique and ordered per
-        partition without a global sort (at most one publish per second).
+        ``batch`` is one more than the topic's last, so they are unique and
+        ordered per partition without a global sort. One publisher at a time.
         """
-        import time
-
-        batch = int(time.time()) - 1577836800
+        batch = self._last_batch(messages.sparkSession, topic) + 1
         df = messages.select("key", "value")
         if partitions:
             df = df.repartition(partitions)

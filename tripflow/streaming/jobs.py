@@ -69,8 +69,10 @@ def _run(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | No
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
-    base = job_dir(spark, name) if out is None or checkpoint is None else None
-    return out or os.path.join(base, "table"), checkpoint or os.path.join(base, "checkpoint")
+    """The table's path and its checkpoint, which lies beside the table unless given,
+    so that a later run with the same ``out`` goes on where the last one stopped."""
+    out = out or os.path.join(job_dir(spark, name), "table")
+    return out, checkpoint or f"{out.rstrip('/')}-checkpoint"
 
 
 def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_by: str) -> None:
@@ -231,7 +233,14 @@ def replay_by_day(spark: SparkSession, messages: DataFrame, base: str, job=None,
             .parquet(os.path.join(src, f"publish_day={d}"))
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_day) \
         .parquet(os.path.join(src, "*"))
-    q = _run(job(stream), out, ck)
+    # Progress is kept for a limited number of batches; there is one a day, and one without rows at the end.
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, str(max(int(before), 2 * len(days) + 10)))
+    try:
+        q = _run(job(stream), out, ck)
+    finally:
+        spark.conf.set(kept, before)
     report = []
     for prog in q.recentProgress:
         p = json.loads(prog.json) if hasattr(prog, "json") else prog
