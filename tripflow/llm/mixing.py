@@ -119,11 +119,13 @@ def domain_posteriors(docs: DataFrame, model: DomainClassifier, id: str = "doc_i
 
 
 def fit_rates(posteriors: DataFrame, domains: list[str], shares: dict[str, float], total: float | None = None,
-              max_steps: int = 40, tolerance: float = 3e-3) -> Column:
+              hold: float = 0.005, max_steps: int = 40, tolerance: float = 1e-3) -> Column:
     """Rates, as an expression over ``posteriors``, whose expected domain tokens match the shares.
 
     total: tokens wanted; by default so many that the largest domain with a
-    share keeps its own. Domains without a share get 0.
+    share keeps its own. Domains without a share get 0. ``hold`` draws rates
+    back to 1, so that where the classifier is unsure of a domain its target is
+    missed rather than clear documents dropped for it.
     """
     k, weight = len(domains), F.col("n_tokens").cast("double")
     each = [F.element_at("posteriors", i + 1) for i in range(k)]
@@ -137,13 +139,13 @@ def fit_rates(posteriors: DataFrame, domains: list[str], shares: dict[str, float
     share = share / share.sum()
     largest = int(np.argmax(np.where(share > 0, now, -1)))
     target = share * (total or now[largest] / share[largest])
-    # Scaled by the Gram matrix, the squared error has curvature 1, so that full steps are safe.
-    scale, rate, steps = np.linalg.pinv(gram + 1e-9 * np.trace(gram) * np.eye(k)), F.lit(1.0), 0
-    while np.abs(now - target).max() > tolerance * target.sum() and steps < max_steps:
-        step = scale @ (now - target)
-        rate = F.greatest(F.lit(0.0), rate - sum(p * float(g) for p, g in zip(each, step)))
-        now = np.array(posteriors.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(weight * F.col("rate") * p) for p in each)).first())
-        steps += 1
+    step, rate, was = (1 - hold) / float(np.linalg.eigvalsh(gram)[-1]), F.lit(1.0), None
+    for _ in range(max_steps):
+        if was is not None and np.abs(now - was).max() <= tolerance * target.sum():
+            break
+        along = step * (now - target)
+        rate = F.greatest(F.lit(0.0), rate * (1 - hold) + hold - sum(p * float(g) for p, g in zip(each, along)))
+        was, now = now, np.array(posteriors.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(weight * F.col("rate") * p) for p in each)).first())
     return rate
 
 
