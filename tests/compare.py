@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["ride_messages", "trip_history", "user_profiles", "vehicles"]
+TABLES = ["ride_messages", "trip_history", "trip_closings", "user_profiles", "vehicles"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

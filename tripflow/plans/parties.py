@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import profiles as P
+from tripflow.operators.dedupe import first_per_key
 from tripflow.operators.metrics import (customer_metrics, driver_metrics, rank_within, trips_per_key,
                                         vehicle_metrics)
 from tripflow.operators.vehicles import latest_registrations
@@ -152,3 +153,20 @@ def trips_by_model_year(spark: SparkSession, root: str) -> DataFrame:
         F.sum("trips").cast("bigint").alias("trips"),
         F.count("vehicle_id").alias("vehicles"),
     )
+
+
+def trip_fare_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Fares charged per loyalty tier: clean trips with a fare, their total and mean.
+
+    The latest closing report of a trip holds its fare. Fares are summed per
+    customer before the profiles are joined, so a busy customer is one row.
+    """
+    closings = tables.trip_closings(spark, root).select("trip_id", "fare_amount", "received_at")
+    fares = first_per_key(closings, ["trip_id"], [F.col("received_at").desc()], ["received_at"]).where("fare_amount is not null")
+    per = (clean_history(spark, root, ["customer_id"]).join(fares, "trip_id").groupBy("customer_id")
+           .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares")))
+    profiles = tables.user_profiles(spark, root).select("user_id", "customer_loyalty_status", "received_at")
+    tiers = P.latest_versions(profiles).select(F.col("user_id").alias("customer_id"), P.canonical_tier(F.col("customer_loyalty_status")).alias("tier"))
+    total = F.sum("fares").cast("decimal(17,2)")
+    return (per.join(tiers, "customer_id", "left").groupBy("tier")
+            .agg(F.sum("trips").alias("trips"), total.alias("total_fare"), (total.cast("double") / F.sum("trips")).alias("mean_fare")))

@@ -13,6 +13,7 @@ RIDE_MESSAGES = "ride_messages"
 TRIP_HISTORY = "trip_history"
 USER_PROFILES = "user_profiles"
 VEHICLES = "vehicles"
+TRIP_CLOSINGS = "trip_closings"
 
 
 def table_path(root: str, name: str) -> str:
@@ -66,3 +67,7 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
         w = w.partitionBy(*partition_by)
     w.parquet(target)
     return None
+
+
+def trip_closings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, TRIP_CLOSINGS)
