@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.texts import utf8
@@ -142,14 +142,14 @@ def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "
 
     The sample takes the documents whose ids hash lowest, and up to
     ``chars_per_doc`` characters of each; every language weighs the same.
-    Rows with a null text or language are left out; None if no word is left.
+    Rows with a null id, text or language are left out; None if no word is left.
     """
-    from pyspark.sql import Window
-
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-            .select(F.col(lang).cast("string").alias("lang"), F.substring(text, 1, chars_per_doc).alias("text"), F.xxhash64(id).alias("draw"))
-            .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-            .where(F.col("n") <= docs_per_language).orderBy("lang", "n").collect())
+    known = (labelled.where(F.col(id).isNotNull() & F.col(text).isNotNull() & F.col(lang).isNotNull())
+             .select(F.col(lang).cast("string").alias("lang"), F.substring(text, 1, chars_per_doc).alias("text"), F.xxhash64(id).alias("draw")))
+    # Draw by id alone, so that no texts are sent to be ranked.
+    drawn = (known.select("lang", "draw").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+             .where(F.col("n") <= docs_per_language).select("lang", "draw").distinct())
+    rows = known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").orderBy("lang", "draw", "text").collect()
     languages = sorted({r.lang for r in rows if r.text.split()})
     if not languages:
         return None

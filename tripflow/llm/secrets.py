@@ -62,7 +62,9 @@ def sample_strings(docs: DataFrame, n_docs: int = 2_000, id: str = "doc_id", tex
     digits; ordinary identifiers are the texts' own words, without those that
     a fixed pattern reports.
     """
-    some = docs.where(F.col(text).isNotNull()).select(text, F.xxhash64(id).alias("draw")).orderBy("draw", text).limit(n_docs)
+    # Draw by id alone, so that no texts are sent to be ranked.
+    known = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).withColumn("_draw", F.xxhash64(id))
+    some = known.join(F.broadcast(known.select("_draw").orderBy("_draw").limit(n_docs)), "_draw", "left_semi").select(text)
     digest = F.sha2(text, 512)
     random = some.select(F.explode(F.array(F.base64(F.unhex(digest)), digest)).alias("token"), F.lit(True).alias("random"))
     words = some.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"), F.lit(False).alias("random"))
