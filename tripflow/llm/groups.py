@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.texts import checkpointed
+
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each node of ``edges`` (a, b: integers), the smallest node it is connected to.
@@ -15,7 +17,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     neighbours are never gathered into one row, and each pass is written to
     the checkpoint folder.
     """
-    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(checkpointed)
 
     def summary(p: DataFrame):
         return p.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -28,7 +30,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         pairs = (small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
-                 .where("a <> b").distinct().checkpoint())
+                 .where("a <> b").distinct().transform(checkpointed))
         now = summary(pairs)
         if now == was:
             break

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import utf8
+from tripflow.llm.texts import checkpointed, utf8
 
 _PARTS = re.compile(r"^[^\w]*(\w*)(.*)$", re.S)
 
@@ -163,7 +163,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[s
     if model is None:
         return docs.select(id, F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")).cast("long").alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
                            F.lit(None).cast("double").alias("probability"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    posteriors = domain_posteriors(docs, model, id, text).checkpoint()
+    posteriors = domain_posteriors(docs, model, id, text).transform(checkpointed)
     draw = F.pmod(F.xxhash64(F.lit("copies"), id), F.lit(1_000_000)) / 1_000_000
     best = F.array_max("posteriors")
     rate = F.col("rate")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.groups import smallest_reachable
-from tripflow.llm.texts import utf8
+from tripflow.llm.texts import checkpointed, utf8
 
 SEED = 42
 SHARD_LIMIT = 2_000
@@ -166,7 +166,7 @@ def near_links(prints: DataFrame, bits: int = 2, shard_limit: int = SHARD_LIMIT)
     every node is linked to the smallest of its group rather than to all.
     """
     blocks = _even(0, 64, bits + 2)
-    first = _search(_sharded(prints, _shards(bits, blocks, F.lit(0))), bits, shard_limit).checkpoint()
+    first = _search(_sharded(prints, _shards(bits, blocks, F.lit(0))), bits, shard_limit).transform(checkpointed)
     again = F.array().cast("array<struct<shard: bigint, part: int>>")
     for i, agree in enumerate(combinations(blocks, 2)):
         # In a large shard these blocks are equal, so links show in the halves of the others.
@@ -185,9 +185,9 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     other. Rows that share an id count as one document with several texts. A
     row without an id keeps its row and gets the group of its fingerprint.
     """
-    prints = simhash(docs, id, text, shingle).checkpoint()
+    prints = simhash(docs, id, text, shingle).transform(checkpointed)
     nodes = prints.groupBy("fingerprint").agg(F.min(id).alias("node"))
-    groups = smallest_reachable(near_links(nodes.where("node is not null").checkpoint(), bits)
+    groups = smallest_reachable(near_links(nodes.where("node is not null").transform(checkpointed), bits)
                                 .unionByName(_shared_ids(prints, nodes, id)))
     named = (nodes.join(groups, "node", "left")
              .select("fingerprint", F.coalesce("smallest", "node").alias("component_id")))

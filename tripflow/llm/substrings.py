@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import BLOCK_BYTES, WordCodes, rows_in_blocks, utf8
+from tripflow.llm.texts import BLOCK_BYTES, WordCodes, checkpointed, rows_in_blocks, utf8
 
 WINDOW = 20
 ROUNDS = 2
@@ -146,11 +146,11 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW, id: str = "doc_
     different windows of a billion share one with a chance of about 3 %.
     """
     chosen = docs.select(F.col(id).cast("long").alias("id"), utf8(text).alias("utf8"))
-    packs = _pack(chosen, width).checkpoint()
+    packs = _pack(chosen, width).transform(checkpointed)
     before = Window.orderBy("low", "block")
     if packs.select("low", "high", "block").where("high > low or low is not null").withColumn("last", F.lag("high").over(before)).where("last > low").limit(1).count():
         # The table is not stored in id order.
-        packs = _pack(chosen.repartitionByRange("id").sortWithinPartitions("id", "utf8"), width).checkpoint()
+        packs = _pack(chosen.repartitionByRange("id").sortWithinPartitions("id", "utf8"), width).transform(checkpointed)
     windows = packs.agg(F.sum("n_windows")).first()[0] or 0
     ranges = max(MIN_RANGES, 1 << (windows // RANGE_NAMES).bit_length())
 

@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import shared_dir
+
 #: ASCII white space, which is also what ``bytes.split()`` splits on.
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -19,6 +21,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder, cut from what made them."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def utf8(text: str) -> Column:
     """The text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
