@@ -31,6 +31,17 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], exclude:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_received(rows: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``received_at``.
+
+    With ``columns``, only those are read besides the two; ties between
+    differing rows are then broken on them.
+    """
+    if columns is not None:
+        rows = rows.select(*[c for c in rows.columns if c in {key, "received_at", *columns}])
+    return first_per_key(rows, [key], [F.col("received_at").desc()], ["received_at"])
+
+
 def distinct_records(messages: DataFrame) -> DataFrame:
     """Topic records once per (topic, partition, offset): repeated reads are copies."""
     return messages.dropDuplicates(["topic", "partition", "offset"])

@@ -165,12 +165,21 @@ def trips_per_key(trips: DataFrame, key: str, alias: str | None = None) -> DataF
         .agg(F.count(F.lit(1)).alias("trips"))
 
 
+#: Profile columns that the tier figures read besides type and tier.
+TIER_INPUTS = ["is_active", "user_rating", "average_fare_amount"]
+
+
 def customer_metrics(customers: DataFrame, trips: DataFrame) -> DataFrame:
     """Per loyalty tier: customers, active ones, mean rating, mean profile fare, observed trips.
 
-    ``customers`` has user_id, tier, is_active, user_rating, average_fare_amount.
+    ``customers`` has user_id, tier and ``TIER_INPUTS``.
     """
-    j = customers.join(trips_per_key(trips, "customer_id", "user_id"), "user_id", "left")
+    return tier_metrics(customers, trips_per_key(trips, "customer_id", "user_id"))
+
+
+def tier_metrics(customers: DataFrame, trips_per_user: DataFrame) -> DataFrame:
+    """The figures of :func:`customer_metrics` from trip counts (user_id, trips)."""
+    j = customers.join(trips_per_user, "user_id", "left")
     return j.groupBy("tier").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("is_active")).alias("active_customers"),

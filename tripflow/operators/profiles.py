@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import parse_iso
-from tripflow.operators.dedupe import first_per_key
+from tripflow.operators.dedupe import first_per_key, latest_received
 from tripflow.schemas import LOYALTY_TIERS, PROFILE_COLUMNS
 
 
@@ -30,25 +30,29 @@ def canonical_tier(c: Column) -> Column:
     return expr
 
 
-def latest_versions(profiles: DataFrame) -> DataFrame:
-    """One row per user_id: the version with the greatest received_at."""
-    return first_per_key(profiles, ["user_id"], [F.col("received_at").desc()], ["received_at"])
+def latest_versions(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per user_id: the version with the greatest received_at (only ``columns``, if given)."""
+    return latest_received(profiles, "user_id", columns)
 
 
-def current_users(profiles: DataFrame) -> DataFrame:
+def current_users(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current-state user table: latest version, type normalised, created_at typed."""
-    latest = latest_versions(profiles)
+    latest = latest_versions(profiles, columns)
     return latest.select(
         *[normalized_type(F.col(c)).alias(c) if c == "user_type"
           else parse_iso(F.col(c)).alias(c) if c == "created_at"
-          else F.col(c) for c in PROFILE_COLUMNS],
+          else F.col(c) for c in PROFILE_COLUMNS if c in latest.columns],
         "received_at",
     )
 
 
-def customers(profiles: DataFrame) -> DataFrame:
-    """Users whose latest version is a customer, with the canonical ``tier``."""
-    cur = current_users(profiles).filter(F.col("user_type") == "customer")
+def customers(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Users whose latest version is a customer, with the canonical ``tier``.
+
+    ``columns`` names the profile columns needed besides type and tier.
+    """
+    need = None if columns is None else ["user_type", "customer_loyalty_status", *columns]
+    cur = current_users(profiles, need).filter(F.col("user_type") == "customer")
     return cur.withColumn("tier", canonical_tier(F.col("customer_loyalty_status")))
 
 
@@ -151,7 +155,7 @@ def profile_issues(profiles: DataFrame) -> DataFrame:
 
 def shared_emails(profiles: DataFrame) -> DataFrame:
     """Emails (trimmed, lower-cased) held by two or more users' latest versions."""
-    latest = latest_versions(profiles).select("user_id", F.lower(F.trim("email")).alias("email"))
+    latest = latest_versions(profiles, ["email"]).select("user_id", F.lower(F.trim("email")).alias("email"))
     grouped = latest.filter(F.col("email").isNotNull()).groupBy("email").agg(
         F.count_distinct("user_id").alias("users"),
         F.array_sort(F.collect_set("user_id")).alias("user_ids"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.vin import vin_is_valid
-from tripflow.operators.dedupe import first_per_key
+from tripflow.operators.dedupe import first_per_key, latest_received
 from tripflow.schemas import VEHICLE_COLUMNS
 
 
-def latest_registrations(vehicles: DataFrame) -> DataFrame:
-    """One row per vehicle_id: the registration with the greatest received_at."""
-    return first_per_key(vehicles, ["vehicle_id"], [F.col("received_at").desc()], ["received_at"])
+def latest_registrations(vehicles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per vehicle_id: the registration with the greatest received_at (only ``columns``, if given)."""
+    return latest_received(vehicles, "vehicle_id", columns)
 
 
 def make_spellings(vehicles: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def vehicle_issues(vehicles: DataFrame) -> DataFrame:
 
 def fleet_cube(vehicles: DataFrame) -> DataFrame:
     """Vehicle counts over every combination of make, category and model year."""
-    latest = latest_registrations(vehicles).select(
+    latest = latest_registrations(vehicles, ["vehicle_make", "vehicle_category", "vehicle_model_year"]).select(
         F.lower(F.trim("vehicle_make")).alias("vehicle_make"), "vehicle_category", "vehicle_model_year")
     cube = latest.cube("vehicle_make", "vehicle_category", "vehicle_model_year").agg(
         F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("vehicles"))

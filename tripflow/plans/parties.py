@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import profiles as P
 from tripflow.operators.dedupe import first_per_key
-from tripflow.operators.metrics import (customer_metrics, driver_metrics, rank_within, trips_per_key,
+from tripflow.operators.metrics import (TIER_INPUTS, customer_metrics, driver_metrics, rank_within, trips_per_key,
                                         vehicle_metrics)
 from tripflow.operators.vehicles import latest_registrations
 from tripflow.plans.common import clean_history
@@ -22,9 +22,9 @@ from tripflow.session import ensure_utc
 from tripflow.sources import tables
 
 
-def _customers(spark: SparkSession, root: str) -> DataFrame:
+def _customers(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     ensure_utc(spark)
-    return P.customers(tables.user_profiles(spark, root))
+    return P.customers(tables.user_profiles(spark, root), columns)
 
 
 def _trips_per(spark: SparkSession, root: str, key: str, alias: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def _trips_per(spark: SparkSession, root: str, key: str, alias: str | None = Non
 
 def customer_profile_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's profile ride count against observed clean trips."""
-    c = _customers(spark, root)
+    c = _customers(spark, root, ["total_rides"])
     per = _trips_per(spark, root, "customer_id", "user_id")
     j = c.join(per, "user_id", "left")
     observed = F.coalesce("trips", F.lit(0)).cast("bigint")
@@ -44,7 +44,7 @@ def customer_profile_reconciliation(spark: SparkSession, root: str) -> DataFrame
 
 def top_customers_by_tier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per loyalty tier, the k customers with the most clean trips."""
-    c = _customers(spark, root).select("user_id", "tier")
+    c = _customers(spark, root, []).select("user_id", "tier")
     per = _trips_per(spark, root, "customer_id", "user_id")
     j = c.join(per, "user_id")
     ranked = rank_within(j, ["tier"], [F.col("trips").desc(), "user_id"], k)
@@ -53,7 +53,7 @@ def top_customers_by_tier(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 def customer_signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Customers by signup month and tier: how many, how many active, how many rode."""
-    c = _customers(spark, root)
+    c = _customers(spark, root, ["created_at", "is_active"])
     riders = _trips_per(spark, root, "customer_id", "user_id").select("user_id", F.lit(True).alias("rode"))
     j = c.join(riders, "user_id", "left")
     return j.groupBy(F.trunc("created_at", "month").alias("signup_month"), "tier").agg(
@@ -65,15 +65,13 @@ def customer_signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: customers, active ones, mean rating, mean profile fare, observed trips."""
-    return customer_metrics(_customers(spark, root), clean_history(spark, root, ["customer_id"]))
+    return customer_metrics(_customers(spark, root, TIER_INPUTS), clean_history(spark, root, ["customer_id"]))
 
 
 def _latest_profiles(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Latest profile per user, reading only user_id, received_at and ``columns``."""
     ensure_utc(spark)
-    p = tables.user_profiles(spark, root)
-    need = {"user_id", "received_at", *columns}
-    return P.latest_versions(p.select(*[c for c in p.columns if c in need]))
+    return P.latest_versions(tables.user_profiles(spark, root), columns)
 
 
 def driver_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +136,7 @@ def orphan_trip_keys(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_category_metrics(spark: SparkSession, root: str, window: str = "1 hour") -> DataFrame:
     """Per window and vehicle category: trips, minutes and distinct vehicles."""
     ensure_utc(spark)
-    cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
+    cat = latest_registrations(tables.vehicles(spark, root), ["vehicle_category"])
     return vehicle_metrics(clean_history(spark, root, ["vehicle_id"]), cat, window)
 
 
@@ -147,7 +145,7 @@ def trips_by_model_year(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     t = clean_history(spark, root, ["vehicle_id"])
     per = t.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("trips"))
-    yr = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_model_year")
+    yr = latest_registrations(tables.vehicles(spark, root), ["vehicle_model_year"])
     j = per.join(yr, "vehicle_id", "left")
     return j.groupBy("vehicle_model_year").agg(
         F.sum("trips").cast("bigint").alias("trips"),

@@ -81,7 +81,7 @@ def shared_email_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_rollup_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Users by type and rating, with per-type subtotals and a grand total."""
-    latest = P.latest_versions(_profiles(spark, root)).select(
+    latest = P.latest_versions(_profiles(spark, root), ["user_type", "user_rating"]).select(
         P.normalized_type(F.col("user_type")).alias("user_type"), "user_rating")
     r = latest.rollup("user_type", "user_rating").agg(
         F.grouping_id().cast("int").alias("gid"),
