@@ -1,5 +1,6 @@
 """Sink laws, clustering laws and plan shape of the jobs."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -41,7 +42,7 @@ def test_backfill_overwrites_only_present_dates_and_is_idempotent(spark, root, t
 
 def test_upsert_rerun_changes_nothing(spark, root, tmp_dir):
     a = topic.upsert_trips_into_history(spark, root, os.path.join(tmp_dir, "m1")).collect()
-    b = topic.upsert_trips_into_history(spark, root, os.path.join(tmp_dir, "m2")).collect()
+    b = topic.upsert_trips_into_history(spark, root, os.path.join(tmp_dir, "m1")).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     ids = Counter(r.trip_id for r in a)
     assert max(ids.values()) == 1
@@ -51,6 +52,26 @@ def test_upsert_rerun_changes_nothing(spark, root, tmp_dir):
     assert {r.trip_id for r in a if r.source == "topic"} == valid
 
 
+def test_merge_rewrites_only_dates_of_changed_trips(spark, tmp_dir):
+    # Made-up trips: "moved" changes its date, "gone" is no longer offered, "same" stays.
+    def merged(*rows):
+        wide = "trip_id string, start_time timestamp_ntz, status string, source string, updated_at timestamp"
+        return spark.createDataFrame([(i, s and dt.datetime(2026, 1, s, 9), x, y, dt.datetime(2026, 2, u)) for i, s, x, y, u in rows], wide)
+
+    path = os.path.join(tmp_dir, "trips")
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    topic.merge_into(merged(("same", 1, "a", "history", 1), ("gone", 2, "a", "topic", 1), ("moved", 3, "a", "history", 1), ("undated", None, "a", "history", 1)), path)
+    before = files()
+    change = merged(("same", 1, "a", "history", 1), ("gone", 2, "b", "history", 9), ("moved", 4, "b", "topic", 1), ("undated", None, "b", "history", 2))
+    topic.merge_into(change, path)
+    after = files()
+    assert sorted((r.trip_id, r.status, str(r.trip_date)) for r in spark.read.parquet(path).collect()) == [
+        ("gone", "a", "2026-01-02"), ("moved", "b", "2026-01-04"), ("same", "a", "2026-01-01"), ("undated", "b", "None")]
+    assert {f for f in before if "2026-01-01" in f or "2026-01-02" in f} <= after
+    topic.merge_into(change, path)
+    assert files() == after
+
+
 def test_publish_then_read_gives_the_rows(spark, root):
     out = topic.publish_trips_to_topic(spark, root)
     assert out.filter(F.col("key").isNotNull() | (F.col("topic") != "ride_created")).count() == 0

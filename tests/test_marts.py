@@ -13,7 +13,7 @@ SINCE = "2026-02-20T00:00:00"
 
 def contents(spark, path):
     out = {}
-    for m in MARTS + ["customer_tiers"]:
+    for m in MARTS + ["customer_tiers", "drivers"]:
         df = spark.read.parquet(os.path.join(path, m))
         out[m] = sorted(map(lambda r: tuple(str(x) for x in r), df.select(sorted(df.columns)).collect()))
     return out
@@ -55,3 +55,24 @@ def test_refresh_clears_a_date_that_lost_its_trips(spark, tmp_dir):
     assert contents(spark, inc) == contents(spark, full)
     days = {r[0] for r in spark.read.parquet(os.path.join(inc, "trip_volume_5m")).select("mart_date").collect()}
     assert days == {dt.date(2026, 2, 12)}
+
+
+def test_refresh_follows_vehicles_registered_anew(spark, tmp_dir):
+    root = os.path.join(data_dir(), "sf0.001")
+    vehicles = tables.vehicles(spark, root)
+    # Every vehicle is registered again in a category made up for the test.
+    anew = vehicles.withColumn("vehicle_category", F.lit("hovercraft")).withColumn("received_at", F.lit("2030-01-01").cast("timestamp"))
+    inc, full = os.path.join(tmp_dir, "inc"), os.path.join(tmp_dir, "full")
+    build_marts(spark, root, inc)
+    build_marts(spark, root, inc, "2029-01-01", vehicles=vehicles.unionByName(anew))
+    build_marts(spark, root, full, vehicles=vehicles.unionByName(anew))
+    assert contents(spark, inc) == contents(spark, full)
+
+
+def test_marts_hold_trips_known_only_from_the_topic(spark, tmp_dir):
+    root = os.path.join(data_dir(), "sf0.001")
+    both, landed = os.path.join(tmp_dir, "both"), os.path.join(tmp_dir, "landed")
+    build_marts(spark, root, both)
+    build_marts(spark, root, landed, history=tables.trip_history(spark, root))
+    trips = [spark.read.parquet(os.path.join(p, "trip_volume_5m")).agg(F.sum("trips")).first()[0] for p in (both, landed)]
+    assert trips[0] > trips[1]

@@ -89,6 +89,20 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tmp_dir):
     assert spark.read.parquet(trips).filter(F.col("trip_date") != dt.date(2025, 1, 15)).count() == 0
 
 
+def test_copies_in_later_batches_are_stored_once(spark, tmp_dir):
+    src, trips, rejected, ck = (os.path.join(tmp_dir, x) for x in ("src", "trips", "rejected", "ck"))
+    d = T(2025, 1, 15, 8, 0)
+    for step in (1, 2, 3):
+        rows = [("ride_created", 0, 0, d, 0, None, body("a", d)), ("ride_created", 0, 1, d, 0, None, b"{}"),
+                ("ride_created", 0, 1 + step, d, 0, None, body(f"new{step}", d))]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"step={step}"))
+    jobs.ingest(spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*"), trips, rejected, ck)
+    stored = spark.read.parquet(trips)
+    assert stored.select("ingest_batch").distinct().count() == 3
+    assert sorted(r.offset for r in stored.collect()) == [0, 2, 3, 4]
+    assert [r.offset for r in spark.read.parquet(rejected).collect()] == [1]
+
+
 def test_trip_feed_resumes_after_restart(spark, tmp_dir):
     from tripflow.sources.feed import gen_trip_stream, run_feed
     path, ck = os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "ck")

@@ -9,103 +9,115 @@ end (a trip crossing midnight is under way on both days).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.times import duration_within
 from tripflow.operators import metrics as M
 from tripflow.operators import profiles as P
+from tripflow.operators.conform import MAX_MINUTES, MIN_MINUTES
 from tripflow.operators.dedupe import clean_trips
 from tripflow.operators.vehicles import latest_registrations
+from tripflow.plans.common import topic_trips
+from tripflow.schemas import TRIP_COLUMNS
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 
 
 def _dates(rows: DataFrame) -> DataFrame:
-    first, last = F.to_date("start_time"), F.coalesce(F.to_date("end_time"), F.to_date("start_time"))
-    days = F.when(last >= first, F.sequence(first, last)).otherwise(F.array(first))
-    return rows.select(F.explode(days).alias("mart_date"))
+    """Start and end dates of the rows that marts count: those of a plausible duration."""
+    counted = rows.filter(duration_within(F.col("start_time"), F.col("end_time"), MIN_MINUTES, MAX_MINUTES))
+    return counted.select(F.explode(F.array(F.to_date("start_time"), F.to_date("end_time"))).alias("mart_date"))
 
 
-def touched_dates(history: DataFrame, since: str | None) -> DataFrame:
-    """Distinct trip dates whose marts can change after rows landed at or after ``since``.
+def touched_dates(landings: DataFrame, vehicles: DataFrame, since: str | None) -> DataFrame:
+    """Distinct trip dates whose marts can change after ``since``.
 
     A new row touches the dates of its trip and, because it may supersede an
-    earlier landing of the same trip, the dates of every row of that trip.
-    ``since=None`` touches every date.
+    earlier landing of the same trip, the dates of every row of that trip. A
+    vehicle registered anew may have changed its category, which touches the
+    dates of all its trips. ``since=None`` touches every date.
     """
     if since is None:
-        return _dates(history).distinct()
-    new = history.filter(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
-    same_trip = history.join(new.select("trip_id").distinct(), "trip_id", "left_semi")
-    return _dates(new).unionByName(_dates(same_trip)).distinct()
+        return _dates(landings).distinct()
+    after = F.lit(since).cast("timestamp")
+    trips = landings.filter(F.col("ingested_at") >= after).select("trip_id").distinct()
+    registered = vehicles.filter(F.col("received_at") >= after).select("vehicle_id").distinct()
+    return (_dates(landings.join(trips, "trip_id", "left_semi"))
+            .unionByName(_dates(landings.join(registered, "vehicle_id", "left_semi"))).distinct())
 
 
-def _overwrite(df: DataFrame, path: str, dates: list) -> None:
-    """Replace the partitions of ``dates``: those with rows by dynamic overwrite,
-    those left without rows by overwriting the date's partition with an empty result."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    tables.write_table(df, path, ["mart_date"], mode="overwrite", dynamic_overwrite=True)
-    present = {r[0] for r in df.select("mart_date").distinct().collect()}
-    empty = df.limit(0).drop("mart_date")
-    for d in dates:
-        if d not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/mart_date={d}")
-    df.unpersist()
+def landed_and_live(spark: SparkSession, root: str) -> DataFrame:
+    """Landed trips and valid topic trips as one table of landings; a topic trip lands when published."""
+    live = topic_trips(spark, root).select(*TRIP_COLUMNS, F.col("timestamp").alias("ingested_at"))
+    return tables.trip_history(spark, root).select(*TRIP_COLUMNS, "ingested_at").unionByName(live)
 
 
 def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None,
-                history: DataFrame | None = None) -> list:
+                history: DataFrame | None = None, vehicles: DataFrame | None = None) -> list:
     """Recompute the date-partitioned marts for the dates touched since ``since``.
 
-    ``history`` defaults to the stored landed trips.  Returns the touched
-    dates.  The tier mart has no date and is rebuilt whole (one row per tier).
+    ``history`` defaults to the stored landed trips and those of the topic,
+    ``vehicles`` to the stored registrations. Returns the touched dates. The
+    marts of tiers and drivers have no date and are rebuilt whole: tiers from
+    the stored daily counts of each customer, drivers from their latest profiles.
     """
     ensure_utc(spark)
-    history = tables.trip_history(spark, root) if history is None else history
+    history = landed_and_live(spark, root) if history is None else history
+    vehicles = tables.vehicles(spark, root) if vehicles is None else vehicles
+    # Read by the search for dates and by the marts; decoding the topic twice costs more.
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
     # One row per calendar day at most, so the list is small whatever the data size.
-    dates = sorted(r["mart_date"] for r in touched_dates(history, since).collect())
+    dates = sorted(r["mart_date"] for r in touched_dates(history, vehicles, since).collect())
+    start_d, end_d = F.to_date("start_time"), F.to_date("end_time")
+    on_touched = start_d.isin(dates) | end_d.isin(dates)
+    # All landings of the trips that any landing puts on a touched date.
+    landings = history if since is None else history.join(history.filter(on_touched).select("trip_id").distinct(), "trip_id", "left_semi")
     # Reused by every mart below.  The dedupe is deterministic, so a lost
     # cached block is recomputed to the same rows.
-    trips = clean_trips(history).persist(StorageLevel.MEMORY_AND_DISK)
-    start_d, end_d = F.to_date("start_time"), F.to_date("end_time")
-    # Trips starting on a touched date, and trips under way on one (trips last
-    # at most an hour, so they span at most their start and end dates).
+    trips = clean_trips(landings).filter(on_touched).persist(StorageLevel.MEMORY_AND_DISK)
+    # Trips under way on a touched date may have started the day before.
     by_start = trips.filter(start_d.isin(dates))
-    reaching = trips.filter(start_d.isin(dates) | end_d.isin(dates))
-
-    def keep(df: DataFrame, col: str) -> DataFrame:
-        return df.withColumn("mart_date", F.to_date(col)).filter(F.col("mart_date").isin(dates))
-
-    _overwrite(keep(M.trip_metrics(by_start, "5 minutes"), "window_start"), os.path.join(out, "trip_volume_5m"), dates)
-    _overwrite(keep(M.active_trips(reaching, "5 minutes"), "tick"), os.path.join(out, "active_trips"), dates)
-    cat = latest_registrations(tables.vehicles(spark, root)).select("vehicle_id", "vehicle_category")
-    categories = M.vehicle_metrics(by_start, cat, "1 hour").drop("window_end")
-    _overwrite(keep(categories, "window_start"), os.path.join(out, "vehicle_categories"), dates)
-    _overwrite(keep(M.pickup_hotspots(by_start, "1 hour", 0.01, 10), "window_start"), os.path.join(out, "hotspots"), dates)
-    _overwrite(keep(M.driver_metrics(by_start), "day"), os.path.join(out, "driver_daily"), dates)
-    tiers = M.customer_metrics(P.customers(tables.user_profiles(spark, root)), trips)
-    tiers.write.mode("overwrite").parquet(os.path.join(out, "customer_tiers"))
+
+    def store(df: DataFrame, time: str, mart: str) -> None:
+        dated = df.withColumn("mart_date", F.to_date(time)).filter(F.col("mart_date").isin(dates))
+        tables.replace_days(dated, os.path.join(out, mart), "mart_date", dates)
+
+    store(M.trip_metrics(by_start, "5 minutes"), "window_start", "trip_volume_5m")
+    store(M.active_trips(trips, "5 minutes"), "tick", "active_trips")
+    store(M.vehicle_metrics(by_start, latest_registrations(vehicles, ["vehicle_category"]), "1 hour").drop("window_end"), "window_start", "vehicle_categories")
+    store(M.pickup_hotspots(by_start, "1 hour", 0.01, 10), "window_start", "hotspots")
+    store(M.driver_metrics(by_start), "day", "driver_daily")
+    daily = by_start.filter("customer_id is not null").groupBy(F.col("customer_id").alias("user_id"), start_d.alias("day")).agg(F.count("*").alias("trips"))
+    store(daily, "day", "customer_daily")
     trips.unpersist()
+    history.unpersist()
+
+    profiles = tables.user_profiles(spark, root)
+    per_customer = spark.read.parquet(os.path.join(out, "customer_daily")).groupBy("user_id").agg(F.sum("trips").alias("trips"))
+    tables.write_table(M.tier_metrics(P.customers(profiles, M.TIER_INPUTS), per_customer), os.path.join(out, "customer_tiers"), mode="overwrite")
+    drivers = P.current_users(profiles, ["user_type", "user_rating", "years_of_experience"]).filter("user_type = 'driver'")
+    tables.write_table(drivers.select(F.col("user_id").alias("driver_id"), "user_rating", "years_of_experience"), os.path.join(out, "drivers"), mode="overwrite")
     return dates
 
 
-MARTS = ["trip_volume_5m", "active_trips", "vehicle_categories", "hotspots", "driver_daily"]
+MARTS = ["trip_volume_5m", "active_trips", "vehicle_categories", "hotspots", "driver_daily", "customer_daily"]
 
 
 def refresh_dashboard_marts(spark: SparkSession, root: str, since: str = "2026-02-20T00:00:00",
                             out: str | None = None) -> DataFrame:
-    """Full build of the marts, then an incremental refresh of dates touched since ``since``.
+    """Bring the marts under ``out`` up to date with what arrived since ``since``.
 
-    Returns one row per mart and date: the rows it holds after the refresh.
+    Marts that do not exist yet are built in full. Returns one row per mart
+    and date: the rows it holds after the refresh.
     """
     path = out or job_dir(spark, "marts")
-    build_marts(spark, root, path, None)
-    build_marts(spark, root, path, since)
+    # The drivers are written last, so they are there only after a whole build.
+    built = tables.stored_or_none(spark, os.path.join(path, "drivers")) is not None
+    build_marts(spark, root, path, since if built else None)
     parts = [spark.read.parquet(os.path.join(path, m)).groupBy("mart_date").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(m).alias("mart"), "mart_date", "rows") for m in MARTS]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    return reduce(DataFrame.unionByName, parts)

@@ -29,15 +29,16 @@ from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 
 WATERMARK = "10 minutes"
+#: Files that a micro-batch takes at most, so that a backlog is worked off in
+#: steps and the watermark lets go of old trip ids on the way.
+FILES_PER_TRIGGER = 256
 FUTURE_TOLERANCE_US = 10 * 60 * 1_000_000
 
 
-def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The stored topic dump read as a stream with the declared record schema."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob keeps the parent folder as base path when the dump is one file.
     return reader.parquet(tables.table_path(root, tables.RIDE_MESSAGES).replace(".parquet", "[.]parquet"))
 
@@ -81,11 +82,25 @@ def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_by
                        mode="overwrite", dynamic_overwrite=True)
 
 
+def not_stored_before(rows: DataFrame, path: str, batch_id: int, partition_by: str) -> DataFrame:
+    """Rows whose record no earlier micro-batch has stored.
+
+    Copies of a record have its date, so only the batch's dates are read: one
+    entry for each calendar day at most.
+    """
+    stored = tables.stored_or_none(rows.sparkSession, path) if batch_id else None
+    if stored is None:
+        return rows
+    days = [r[0] for r in rows.select(partition_by).distinct().collect()]
+    seen = stored.filter(tables.on_days(partition_by, days) & (F.col("ingest_batch") < batch_id))
+    return rows.join(seen.select("partition", "offset"), ["partition", "offset"], "left_anti")
+
+
 def ingest(messages: DataFrame, trips_path: str, rejected_path: str, checkpoint: str) -> StreamingQuery:
     """Validate each record; store valid trips by trip_date and rejected records apart.
 
-    Records repeated verbatim within a micro-batch are stored once; the
-    source's checkpointed offsets keep batches from overlapping.
+    Records repeated verbatim are stored once, also when a copy comes in a
+    later micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = batch.dropDuplicates(["topic", "partition", "offset"])
@@ -96,8 +111,8 @@ def ingest(messages: DataFrame, trips_path: str, rejected_path: str, checkpoint:
             rejected = c.filter(F.col("reject_reason").isNotNull()).select(
                 "partition", "offset", "timestamp", "value", "reject_reason",
                 F.to_date("timestamp").alias("publish_date"))
-            write_batch_partitions(valid, trips_path, batch_id, "trip_date")
-            write_batch_partitions(rejected, rejected_path, batch_id, "publish_date")
+            for rows, path, date in ((valid, trips_path, "trip_date"), (rejected, rejected_path, "publish_date")):
+                write_batch_partitions(not_stored_before(rows, path, batch_id, date), path, batch_id, date)
         finally:
             c.unpersist()
 
@@ -201,7 +216,8 @@ def ride_documents_stream(spark: SparkSession, root: str, out: str | None = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = batch.dropDuplicates(["topic", "partition", "offset"])
-        v = valid_trip_stream(recs)
+        v = valid_trip_stream(recs).withColumn("start_date", F.to_date("start_time"))
+        v = not_stored_before(v, path, batch_id, "start_date").drop("start_date")
         docs = ride_documents(v, vehicles, profiles, DOC_VEHICLE, DOC_DRIVER, DOC_CUSTOMER)
         docs = docs.select("partition", "offset", "trip_id", "start_time", "end_time", "start_lat", "start_lon",
                            "end_lat", "end_lon", "status", "vehicle", "driver", "customer",
