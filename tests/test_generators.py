@@ -1,10 +1,13 @@
 """Generated tables: exact sizes, formats, repeatability and distributions."""
 
+import os
 import re
 
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tripflow.functions.vin import vin_is_valid
+from tripflow.plans import generated
 from tripflow.sources import generate as G
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -114,3 +117,21 @@ def test_avoid_ids_keeps_rows(spark):
     assert out.count() == 100
     assert out.join(clash, "vehicle_id").count() == 0
     assert out.select("vehicle_id").distinct().count() == 100
+
+
+def test_type_and_gender_by_row(spark):
+    kind, gender = F.when(F.col("id") % 2 == 0, "driver").otherwise("customer"), F.when(F.col("id") % 3 == 0, "M")
+    rows = G.gen_users(spark, 600, kind, gender, seed=2).collect()
+    assert [r.user_type for r in rows] == ["driver", "customer"] * 300
+    assert len({r.user_id for r in rows}) == 600
+    for i, r in enumerate(rows):
+        assert (r.vehicle_id is None) == (r.customer_loyalty_status is not None) == (r.user_type == "customer")
+        assert (r.first_name in G.MALE_FIRST_NAMES) == (i % 3 == 0)
+
+
+def test_registered_generators_take_their_size(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    assert generated.generate_vehicles(spark, root, n=7).count() == 7
+    assert generated.generate_users(spark, root, n=5, as_of="2025-02-01T00:00:00").agg(F.max("created_at")).first()[0].year == 2025
+    linked = generated.link_trips(spark, root, n_customers=2, n_drivers=3, n_vehicles=1)
+    assert linked.agg(*(F.count_distinct(c) for c in ("customer_id", "driver_id", "vehicle_id"))).first() == (2, 3, 1)

@@ -75,3 +75,24 @@ def test_ride_documents_stream_one_row_per_valid_record(spark, case):
     keys = [(r.partition, r.offset) for r in docs.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys)) and set(keys) == valid
     assert docs.filter(F.col("vehicle").isNotNull()).count() > 0
+
+
+def test_live_categories_match_exact_closed_windows(spark, case):
+    root, trips, latest = case
+    newest = {}
+    for v in rules.read(root, "vehicles"):
+        if v["vehicle_id"] not in newest or v["received_at"] > newest[v["vehicle_id"]]["received_at"]:
+            newest[v["vehicle_id"]] = v
+    exact = {}
+    for t in trips:
+        category = newest.get(t["vehicle_id"], {}).get("vehicle_category")
+        figure = exact.setdefault((floor(t["start_time"], 60), category), [0, 0, set()])
+        figure[0] += 1
+        figure[1] += (t["end_time"] - t["start_time"]) // dt.timedelta(minutes=1)
+        figure[2] |= {t["vehicle_id"]} - {None}
+    rows = jobs.live_vehicle_category_stream(spark, root).collect()
+    got = {(r.window_start, r.vehicle_category): (r.trips, r.total_minutes, r.distinct_vehicles) for r in rows}
+    assert len(got) == len(rows)
+    closed = {k: (n, m, len(v)) for k, (n, m, v) in exact.items() if k[0] + dt.timedelta(hours=1) <= latest - LATENESS}
+    assert closed and {k: got.get(k) for k in closed} == closed
+    assert set(got) <= set(exact)

@@ -90,6 +90,13 @@ def test_validate_user_profiles(spark, root):
     assert got == want
 
 
+def test_quarantine_keeps_whole_profiles(spark, root, tmp_dir):
+    found = users.validate_user_profiles(spark, root, out=f"{tmp_dir}/failing")
+    stored = spark.read.parquet(f"{tmp_dir}/failing")
+    assert stored.columns == [*spark.read.parquet(f"{root}/user_profiles.parquet").columns, "issues"]
+    assert stored.count() == found.select("user_id", "received_at").distinct().count()
+
+
 def test_latest_profiles_keep_newest(spark, root):
     latest = {}
     for r in versions(read(root, "user_profiles")):

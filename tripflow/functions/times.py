@@ -34,11 +34,6 @@ def ntz_from_us(us: Column) -> Column:
     return F.timestamp_micros(us).cast("timestamp_ntz")
 
 
-def as_naive(ts: Column) -> Column:
-    """An instant as a naive UTC date-time."""
-    return ts.cast("timestamp_ntz")
-
-
 def duration_us(start: Column, end: Column) -> Column:
     return epoch_us(end) - epoch_us(start)
 
@@ -55,11 +50,6 @@ def duration_within(start: Column, end: Column, min_minutes: int, max_minutes: i
     return F.coalesce(ok, F.lit(False))
 
 
-def floor_to(ts: Column, step_us: int) -> Column:
-    """Naive timestamp rounded down to a multiple of ``step_us`` since midnight UTC."""
-    return ntz_from_us(F.floor(epoch_us(ts) / F.lit(step_us)) * F.lit(step_us))
-
-
 def iso_text(ts: Column) -> Column:
     """``datetime.isoformat`` text: six fraction digits, none when the fraction is zero."""
     full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

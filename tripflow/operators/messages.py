@@ -187,6 +187,17 @@ def encode_messages(trips: DataFrame, format: str = "json") -> DataFrame:
     return trips.select("trip_id", F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
 
 
+def encode_records(records: DataFrame, key: str | None = None) -> DataFrame:
+    """Turn rows of any table into messages: ``key`` and ``value``, a JSON object of all columns.
+
+    Nulls are kept as JSON nulls. ``key`` names the column that holds the
+    message keys; without it messages have none.
+    """
+    keys = F.col(key).cast("string") if key else F.lit(None)
+    body = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return records.select(keys.cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
+
+
 def normalize_bodies(messages: DataFrame) -> DataFrame:
     """Rewrite legacy bodies as JSON objects with the same fields, values and order.
 

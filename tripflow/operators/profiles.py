@@ -121,12 +121,8 @@ def change_log(profiles: DataFrame) -> DataFrame:
             .filter("changed").drop("changed"))
 
 
-PROFILE_ISSUES = ["unknown_type", "bad_created_at", "bad_rating", "missing_email", "missing_driver_field",
-                  "missing_customer_field", "bad_tier"]
-
-
-def profile_issues(profiles: DataFrame) -> DataFrame:
-    """One row per (user_id, received_at, issue) for versions breaking the schema rules."""
+def failing_profiles(profiles: DataFrame) -> DataFrame:
+    """Whole profile versions that break schema rules, with the array ``issues``."""
     versions = first_per_key(profiles, ["user_id", "received_at"], [F.lit(1)])
     t = normalized_type(F.col("user_type"))
     is_driver, is_customer = t == "driver", t == "customer"
@@ -150,7 +146,7 @@ def profile_issues(profiles: DataFrame) -> DataFrame:
         & ~F.col("customer_loyalty_status").isin(*LOYALTY_TIERS),
     }
     flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
-    return (versions.select("user_id", "received_at", F.explode(F.array_compact(flagged)).alias("issue")))
+    return versions.withColumn("issues", F.array_compact(flagged)).filter(F.size("issues") > 0)
 
 
 def shared_emails(profiles: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATUS_ORDER = {"started": 0, "completed": 1}
-
 
 def status_events(trips: DataFrame) -> DataFrame:
     """Two events per trip: (trip_id, started, start_time) and (trip_id, completed, end_time)."""

@@ -65,8 +65,13 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_user_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Schema problems per profile version, written to a quarantine table and read back."""
-    return _stored(spark, P.profile_issues(_profiles(spark, root)), out, "profile_quarantine")
+    """Schema problems per profile version.
+
+    Failing versions are written whole, with their issues, to a quarantine
+    table, from which they can be mended and loaded again.
+    """
+    failing = _stored(spark, P.failing_profiles(_profiles(spark, root)), out, "profile_quarantine")
+    return failing.select("user_id", "received_at", F.explode("issues").alias("issue"))
 
 
 def profile_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Unbounded feed of generated trips from Spark's rate source.
+"""Unbounded feeds of generated trips from Spark's rate sources.
 
 Row ``value`` of the ``rate-micro-batch`` source becomes trip number
 ``value`` (ids and draws keyed by it) starting at the source's
@@ -29,6 +29,13 @@ def gen_trip_stream(spark: SparkSession, rows_per_batch: int, seed: int = 0, sta
     return trip_columns(rate, seed, F.col("value"), F.col("timestamp").cast("timestamp_ntz"), bbox)
 
 
+def gen_live_trips(spark: SparkSession, trips_per_second: int, seed: int = 0,
+                   bbox=(-90.0, 90.0, -180.0, 180.0)) -> DataFrame:
+    """Streaming DataFrame of trips that start as the clock runs, spread over each second."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", trips_per_second).load()
+    return trip_columns(rate, seed, F.col("value"), F.col("timestamp").cast("timestamp_ntz"), bbox)
+
+
 def run_feed(feed: DataFrame, path: str, checkpoint: str, batches: int = 1) -> None:
     """Append ``batches`` micro-batches of the feed to ``path`` (resumes from ``checkpoint``)."""
     for _ in range(batches):

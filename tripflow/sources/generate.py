@@ -40,11 +40,6 @@ USER_NAME_WORDS = ["blue", "swift", "quiet", "lucky", "north", "river", "stone",
 EMAIL_DOMAINS = ["example.com", "example.org", "example.net", "mail.example", "post.example"]
 MODEL_YEARS = (2008, 2026)
 
-USER_COLUMNS = ["user_id", "first_name", "last_name", "user_name", "phone_number", "user_rating", "created_at",
-                "is_active", "user_type", "user_schema_version", "email", "driver_license_number",
-                "driver_rating_count", "years_of_experience", "vehicle_id", "customer_loyalty_status",
-                "total_rides", "average_fare_amount"]
-
 
 def _as_of_us(as_of: str | dt.datetime) -> int:
     t = dt.datetime.fromisoformat(str(as_of)) if not isinstance(as_of, dt.datetime) else as_of
@@ -90,7 +85,7 @@ def _rating(seed: int, tag: str, key: Column) -> Column:
     return F.floor(F.lit(35.0) + F.lit(15.0) * b + F.lit(0.5)) / F.lit(10.0)
 
 
-def gen_users(spark: SparkSession, n: int, user_type: str | None = "customer", gender: str | None = None,
+def gen_users(spark: SparkSession, n: int, user_type: str | Column | None = "customer", gender: str | Column | None = None,
               seed: int = 0, as_of: str = "2026-03-01T00:00:00", n_vehicles: int | None = None,
               partitions: int | None = None) -> DataFrame:
     """``n`` users of ``user_type``: base columns, plus driver or customer columns.
@@ -99,13 +94,15 @@ def gen_users(spark: SparkSession, n: int, user_type: str | None = "customer", g
     created_at lies from 1 January of ``as_of``'s year up to ``as_of``.
     Types other than driver and customer leave email and subtype columns null.
     Driver ``i`` has vehicle ``i % n_vehicles`` (default: ``n``).
+    ``user_type`` and ``gender`` may also be expressions over the row number ``id``.
     """
     i = F.col("id")
-    t = user_type
+    t = "any" if isinstance(user_type, Column) else user_type
+    kind = F.lit(user_type).cast("string")
     end_us = _as_of_us(as_of)
     start_us = _as_of_us(dt.datetime(dt.datetime.fromisoformat(str(as_of)).year, 1, 1))
-    first = choice(seed, "first_male", i, MALE_FIRST_NAMES) if gender == "M" else \
-        choice(seed, "first_female", i, FEMALE_FIRST_NAMES)
+    first = F.when(F.lit(gender) == "M", choice(seed, f"first_male:{t}", i, MALE_FIRST_NAMES)) \
+        .otherwise(choice(seed, f"first_female:{t}", i, FEMALE_FIRST_NAMES))
     base = spark.range(0, n, 1, partitions).select(
         "id",
         user_id(seed, t, i).alias("user_id"),
@@ -119,19 +116,19 @@ def gen_users(spark: SparkSession, n: int, user_type: str | None = "customer", g
         ntz_from_us(F.lit(start_us) + F.floor(uniform(seed, f"created:{t}", i) * F.lit(end_us - start_us))
                     .cast("bigint")).alias("created_at"),
         (uniform(seed, f"active:{t}", i) < 0.5).alias("is_active"),
-        F.lit(t).cast("string").alias("user_type"),
+        kind.alias("user_type"),
         F.lit("v1.0").alias("user_schema_version"),
     )
-    is_driver, is_customer = t == "driver", t == "customer"
+    is_driver, is_customer = kind == "driver", kind == "customer"
     email = F.format_string("%s.%s@%s", "first_name", "last_name", choice(seed, f"domain:{t}", i, EMAIL_DOMAINS))
     nv = n_vehicles or n
 
-    def only(flag: bool, c: Column, typ: str) -> Column:
-        return c.cast(typ) if flag else F.lit(None).cast(typ)
+    def only(flag: Column, c: Column, typ: str) -> Column:
+        return F.when(flag, c.cast(typ))
 
     out = base.select(
         *[c for c in base.columns if c != "id"],
-        only(is_driver or is_customer, email, "string").alias("email"),
+        only(is_driver | is_customer, email, "string").alias("email"),
         only(is_driver, pattern(seed, "license", i, "LLL-DDDD"), "string").alias("driver_license_number"),
         only(is_driver, randint(seed, "rating_count", i, 10, 500), "int").alias("driver_rating_count"),
         only(is_driver, randint(seed, "experience", i, 1, 20), "int").alias("years_of_experience"),

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.schemas import MESSAGE_SCHEMA, TOPIC
 
@@ -90,6 +91,20 @@ def publish_messages(messages: DataFrame, transport, topic: str = TOPIC) -> None
     transport.publish(messages, topic)
 
 
+def publish_stream(messages: DataFrame, transport, checkpoint: str, topic: str = TOPIC, **trigger) -> StreamingQuery:
+    """Start sending a stream of messages to ``topic`` and return the running query.
+
+    ``trigger`` holds the trigger's arguments; by default all that is there
+    is sent and the query ends. A micro-batch cut off by a failure is sent
+    again as a whole, so every message arrives at least once.
+    """
+    def send(batch: DataFrame, _: int) -> None:
+        transport.publish(batch, topic)
+
+    return (messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
+            .trigger(**trigger or {"availableNow": True}).start())
+
+
 def read_messages(spark: SparkSession, transport, topic: str = TOPIC, streaming: bool = False) -> DataFrame:
     """Read ``topic`` as a batch or streaming DataFrame of records."""
     return transport.read(spark, topic, streaming)

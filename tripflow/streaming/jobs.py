@@ -22,7 +22,7 @@ from tripflow.functions.times import epoch_us
 from tripflow.operators.conform import MAX_MINUTES, conform_messages
 from tripflow.operators.dedupe import dedupe_stream
 from tripflow.operators.documents import ride_documents
-from tripflow.operators.metrics import trip_metrics, with_trip_measures
+from tripflow.operators.metrics import trip_metrics, with_minutes
 from tripflow.operators.vehicles import latest_registrations
 from tripflow.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
 from tripflow.session import ensure_utc, job_dir
@@ -176,18 +176,20 @@ def live_active_trips_stream(spark: SparkSession, root: str, out: str | None = N
 
 
 def live_vehicle_categories(messages: DataFrame, vehicles: DataFrame, window: str = "1 hour") -> DataFrame:
-    """Per window and vehicle category: trips, minutes, approximate distinct vehicles.
+    """Per window and vehicle category: trips, minutes, distinct vehicles.
 
-    Stream-static left join to the latest registrations; unknown vehicles
-    form the null category.
+    Trips are combined per window and vehicle first, so the busiest vehicle
+    reaches the join to the latest registrations as one row per window.
+    Unknown vehicles form the null category.
     """
-    t = with_trip_measures(live_trips(messages))
-    cat = latest_registrations(vehicles).select(F.col("vehicle_id").alias("_vid"), "vehicle_category")
-    j = t.join(cat, t["vehicle_id"] == cat["_vid"], "left")
-    g = j.groupBy(F.window("start_ts", window).alias("w"), "vehicle_category").agg(
-        F.count(F.lit(1)).alias("trips"),
+    per = with_minutes(live_trips(messages)).groupBy(F.window("start_ts", window).alias("w"), "vehicle_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("minutes").alias("minutes"))
+    cat = latest_registrations(vehicles, ["vehicle_category"]).select(F.col("vehicle_id").alias("_vid"), "vehicle_category")
+    j = per.join(cat, per["vehicle_id"] == cat["_vid"], "left")
+    g = j.groupBy(F.window("w", window).alias("w"), "vehicle_category").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
         F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.approx_count_distinct("vehicle_id", 0.02).alias("distinct_vehicles"),
+        F.count("vehicle_id").alias("distinct_vehicles"),
     )
     return g.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                     F.col("w.end").cast("timestamp_ntz").alias("window_end"),
