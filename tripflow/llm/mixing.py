@@ -3,8 +3,9 @@
 A classifier learned from a table of labelled documents gives every document a
 probability for each domain. Nonnegative rates (how often a document is used)
 are then fitted so that the expected tokens of each domain match a target:
-least squares by projected gradient steps, each of which is one aggregation.
-Rates start at 1, so documents change no more than the targets ask for.
+least squares by Newton steps, each of which is one aggregation. Rates are held
+near 1, so documents change no more than the targets ask for, and documents of
+a domain that is not wanted are left out whatever the domain's size.
 """
 
 from __future__ import annotations
@@ -119,34 +120,58 @@ def domain_posteriors(docs: DataFrame, model: DomainClassifier, id: str = "doc_i
 
 
 def fit_rates(posteriors: DataFrame, domains: list[str], shares: dict[str, float], total: float | None = None,
-              hold: float = 0.005, max_steps: int = 40, tolerance: float = 1e-3) -> Column:
+              hold: float = 0.005, tolerance: float = 1e-3) -> Column:
     """Rates, as an expression over ``posteriors``, whose expected domain tokens match the shares.
 
     total: tokens wanted; by default so many that the largest domain with a
-    share keeps its own. Domains without a share get 0. ``hold`` draws rates
-    back to 1, so that where the classifier is unsure of a domain its target is
-    missed rather than clear documents dropped for it.
+    share keeps its own. Documents likeliest in a domain without a share get 0
+    and count for no other domain. ``hold`` draws the other rates back to 1, so
+    that where the classifier is unsure of a domain its target is missed rather
+    than clear documents dropped for it. Gaps are weighed and the fit is ended
+    by each domain's own tokens, so a rare domain is fitted like a common one.
     """
-    k, weight = len(domains), F.col("n_tokens").cast("double")
-    each = [F.element_at("posteriors", i + 1) for i in range(k)]
-    first = posteriors.agg(*(F.sum(weight * p) for p in each), *(F.sum(weight * each[i] * each[j]) for i in range(k) for j in range(k))).first()
-    if first[0] is None or not sum(first[:k]):
-        return F.lit(1.0)
-    now, gram = np.array(first[:k]), np.array(first[k:]).reshape(k, k)
     share = np.array([shares.get(d, 0.0) for d in domains])
     if not share.sum():
         raise ValueError(f"no target for any of the domains {domains}")
-    share = share / share.sum()
-    largest = int(np.argmax(np.where(share > 0, now, -1)))
+    wanted = np.flatnonzero(share)
+    share, k, weight = share[wanted] / share.sum(), len(wanted), F.col("n_tokens").cast("double")
+    each = [F.element_at("posteriors", int(i) + 1) for i in wanted]
+    left_out = F.array_max(F.array(*each)) < F.array_max("posteriors")
+
+    def rates(pull: np.ndarray) -> Column:
+        return F.when(left_out, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - sum(p * float(g) for p, g in zip(each, pull))))
+
+    def sums(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Of squared rates, of each domain's tokens, and of products of probabilities where a rate can still change."""
+        used, free = weight * F.col("rate"), F.when(F.col("rate") > 0, weight)
+        row = posteriors.select("n_tokens", "posteriors", rates(pull).alias("rate")).agg(
+            F.sum(used * F.col("rate")), *(F.sum(used * p) for p in each), *(F.sum(free * p * q) for p in each for q in each)).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[0], found[1:k + 1], found[k + 1:].reshape(k, k)
+
+    pull = np.zeros(k)
+    squares, now, gram = sums(pull)
+    if not now.sum():
+        return rates(pull)
+    own, largest = np.maximum(now, 1e-9 * now.sum()), int(np.argmax(now))
     target = share * (total or now[largest] / share[largest])
-    step, rate, was = (1 - hold) / float(np.linalg.eigvalsh(gram)[-1]), F.lit(1.0), None
-    for _ in range(max_steps):
-        if was is not None and np.abs(now - was).max() <= tolerance * target.sum():
-            break
-        along = step * (now - target)
-        rate = F.greatest(F.lit(0.0), rate * (1 - hold) + hold - sum(p * float(g) for p, g in zip(each, along)))
-        was, now = now, np.array(posteriors.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(weight * F.col("rate") * p) for p in each)).first())
-    return rate
+    # The rates are those of the least squares' dual, which is convex and has one unknown for each domain.
+    cost = squares / 2
+    while True:
+        slope = target - now + hold * own * pull
+        if (np.abs(slope) <= tolerance * own).all():
+            return rates(pull)
+        along, step = -np.linalg.solve(gram + np.diag(hold * own), slope), 1.0
+        while True:
+            there = pull + step * along
+            squares, now, gram = sums(there)
+            lower = squares / 2 + target @ there + hold / 2 * own @ there**2
+            if lower <= cost + 1e-4 * step * (slope @ along):
+                break
+            if step < 1e-6:  # nothing left to gain but rounding
+                return rates(pull)
+            step /= 2
+        pull, cost = there, lower
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[str, float], total: float | None = None,
