@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm.rows import no_documents, odd_documents, random_documents
-from tripflow.llm.contamination import benchmark_overlaps, drop_contaminated
+from tripflow.llm.contamination import BenchmarkBlock, OverlapRules, benchmark_overlaps, drop_contaminated
 from tripflow.llm.repetition import keep_unrepetitive, longest_repeats, repetition_report
 from tripflow.llm.simhash import keep_one_per_group, near_duplicate_groups, near_links
 from tripflow.llm.groups import smallest_reachable
@@ -128,3 +128,18 @@ def test_benchmark_leaks(spark):
     assert found == {(1, 7, 2, 30, 30), (2, 7, 3, 29, 26)}
     assert {d.doc_id for d in drop_contaminated(docs, bench).collect()} == {3, 4, 5, 6}
     assert benchmark_overlaps(odd_documents(spark), bench).count() == benchmark_overlaps(docs, bench.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [10, 13, 15, 16, 18])
+def test_short_items_with_any_substituted_words_are_found(n):
+    item = [b"q%d" % i for i in range(n)]
+    block = BenchmarkBlock([(7, item)], OverlapRules())
+    changed = list(itertools.combinations(range(n), n // 5))
+    texts = [b"x y " + b" ".join(b"other" if i in c else w for i, w in enumerate(item)) + b" z" for c in changed]
+    assert [c for c, hits in zip(changed, block.overlaps(texts)) if len(hits) != 1] == []
+
+
+def test_all_overlaps_along_an_alignment_are_found():
+    item = [b"q%d" % i for i in range(60)]
+    text = b" ".join(b"other" if 20 <= i < 40 else w for i, w in enumerate(item))
+    assert BenchmarkBlock([(7, item)], OverlapRules()).overlaps([text]) == [{(7, 0, 20, 20), (7, 40, 20, 20)}]

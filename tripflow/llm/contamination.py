@@ -3,7 +3,7 @@
 A seed is a fixed mask over consecutive words; positions it leaves out may
 differ. Hashes of the benchmark's words under each mask are held by every
 task in sorted arrays, and hashes of the documents' words are looked up in
-them. Around each hit the passage is compared word by word along its
+them. Where one hits, the passage is compared word by word along its whole
 alignment, so exact passages and passages with substituted words are found,
 and chance hits are dropped.
 
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.texts import keep_rows, utf8
 
-#: 1: the word must be equal; 0: it may differ.
-MASKS = ("11101011", "11011101", "10111011")
+#: 1: the word must be equal; 0: it may differ. Together they leave a seed in passages
+#: with a fifth of their words substituted, neighbouring ones included.
+MASKS = ("11101011", "11011101", "10111011", "1100001111", "1111011", "1110100011")
 BLOCK_WORDS = 1_000_000
 # Lower-cases ASCII letters and turns ASCII punctuation into spaces.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -81,7 +82,7 @@ class BenchmarkBlock:
     def overlaps(self, texts: list[bytes]) -> list[set[tuple[int, int, int, int]]]:
         """For each text: (item id, first word, words, equal words) of every overlap."""
         get, words = self.words.get, [_fold(t) for t in texts]
-        gap = [0] * len(MASKS[0])  # unknown words, so that no seed spans two texts
+        gap = [0] * max(map(len, MASKS))  # unknown words, so that no seed spans two texts
         codes = np.array([c for ws in words for c in [*[get(w, 0) for w in ws], *gap]], np.uint64)
         starts = np.r_[0, np.cumsum([len(ws) + len(gap) for ws in words])]
         found: list[set] = [set() for _ in texts]
@@ -91,30 +92,42 @@ class BenchmarkBlock:
             here = np.flatnonzero(near[seeds >> np.uint64(44)] & (seeds > 0))
             low, high = np.searchsorted(key, seeds[here], "left"), np.searchsorted(key, seeds[here], "right")
             for p, a, b in zip(here[high > low], low[high > low], high[high > low]):
-                aligned.update(zip(item[a:b].tolist(), (p - at[a:b]).tolist(), [p] * int(b - a)))
-        for item, shift, p in sorted(aligned):
-            doc = int(np.searchsorted(starts, p, "right")) - 1
-            hit = self._verify(item, codes, shift, int(p), int(starts[doc]), int(starts[doc + 1]) - len(gap))
-            if hit:
-                found[doc].add((self.ids[item], hit[0] - int(starts[doc]), hit[1], hit[2]))
+                doc = int(np.searchsorted(starts, p, "right")) - 1
+                aligned.update(zip(item[a:b].tolist(), (p - at[a:b]).tolist(), [doc] * int(b - a)))
+        for item, shift, doc in sorted(aligned):
+            for first, n, equal in self._verify(item, codes, shift, int(starts[doc]), int(starts[doc + 1]) - len(gap)):
+                found[doc].add((self.ids[item], first - int(starts[doc]), n, equal))
         return found
 
-    def _verify(self, item: int, codes: np.ndarray, shift: int, p: int, start: int, end: int) -> tuple[int, int, int] | None:
-        """Longest run around the hit with enough equal words, if it is long enough."""
+    def _verify(self, item: int, codes: np.ndarray, shift: int, start: int, end: int) -> list[tuple[int, int, int]]:
+        """First word, words and equal words of the overlaps along an alignment, longest first."""
         passage = self.items[item]
         first, last = max(shift, start), min(shift + len(passage), end)
         equal = passage[first - shift:last - shift] == codes[first:last]
-        # Each end goes outward as long as the words up to it are equal often enough.
-        share, hit = self.rules.share, p - first
-        right = np.arange(1, len(equal) - hit + 1)
-        reach = np.flatnonzero((np.cumsum(equal[hit:]) >= share * right) & equal[hit:])
-        stop = hit + int(reach[-1]) + 1
-        back = equal[:hit][::-1]
-        reach = np.flatnonzero((np.cumsum(back) >= share * np.arange(1, hit + 1)) & back)
-        begin = hit - (int(reach[-1]) + 1 if len(reach) else 0)
-        if stop - begin < min(self.rules.words, len(passage)):
-            return None
-        return first + begin, stop - begin, int(equal[begin:stop].sum())
+        need, out, parts = min(self.rules.words, len(passage)), [], [(0, len(equal))]
+        while parts:
+            low, high = parts.pop()
+            begin, stop = _longest_run(equal[low:high], self.rules.share)
+            if stop - begin >= need:
+                out.append((first + low + begin, stop - begin, int(equal[low + begin:low + stop].sum())))
+                parts += [(low, low + begin), (low + stop, high)]
+        # A whole item counts even if words at its ends are substituted.
+        if not out and len(equal) == len(passage) and equal.mean() >= self.rules.share:
+            out.append((first, len(equal), int(equal.sum())))
+        return out
+
+
+def _longest_run(equal: np.ndarray, share: float) -> tuple[int, int]:
+    """Start and end of the longest run that has at least ``share`` equal words and an equal one at both ends."""
+    if not equal.any():
+        return 0, 0
+    # A run has enough equal words if this sum is no lower after it than before it.
+    sums = np.round(np.r_[0, np.cumsum(equal)] - share * np.arange(len(equal) + 1), 6)
+    begins = np.flatnonzero(equal)
+    highest = np.maximum.accumulate(sums[begins + 1][::-1])[::-1]  # at the ends from here on
+    last = np.searchsorted(-highest, -sums[begins], "right") - 1
+    best = int(np.argmax(begins[last] - begins))
+    return int(begins[best]), int(begins[last[best]]) + 1
 
 
 def benchmark_blocks(benchmark: DataFrame, rules: OverlapRules, id: str, text: str, block_words: int) -> Iterator[BenchmarkBlock]:
