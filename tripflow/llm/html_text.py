@@ -7,6 +7,10 @@ share a path, while menus, buttons and captions are short. The two ratios are
 smoothed over neighbouring blocks and multiplied; paths whose blocks reach a
 share of the page's best are content. A container whose text is mostly content
 is taken whole, so that headings and short paragraphs of an article stay.
+
+Containers named like a sidebar, advert or comments are left out first, but only
+if the ratios find most of the page's content elsewhere: wrappers around an
+article bear such names too.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +37,20 @@ _ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _MARKS = re.compile(r"[.,;:!?。，、；：！？]")
 _SHARE, _ARTICLE, _WINDOW = 0.2, 10.0, np.array([0.25, 0.5, 0.25])
+#: Path, text, characters inside links, and the containers around it that are named like an aside.
+Block = tuple[tuple[str, ...], str, int, tuple["_Named", ...]]
+
+
+@dataclass(eq=False)
+class _Named:
+    """A container named like an aside. plainly: a whole name says so, not a part of one."""
 
+    plainly: bool
+    has_article: bool = False
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Path, text and characters inside links of each block outside menus, forms and the like."""
+
+def blocks(page: str) -> list[Block]:
+    """Each block of text outside menus, forms and the like."""
     out, path, skipped = [], [], 0
     text: list[str] = []
     linked, in_link = 0, False
@@ -44,7 +59,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal text, linked
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         if words:
-            out.append((tuple(tag for tag, _ in path), words, linked))
+            out.append((tuple(tag for tag, _, _ in path), words, linked, tuple(named for _, _, named in path if named)))
         text, linked = [], 0
 
     for m in _TOKEN.finditer(page):
@@ -56,7 +71,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in _INLINE and not (m["attrs"] and not m["end"] and _is_aside(tag, m["attrs"])) and not any(t == tag for t, _ in path[-1:]):
+        if tag in _INLINE and not (m["attrs"] and not m["end"] and _named(tag, m["attrs"])) and not any(t == tag for t, _, _ in path[-1:]):
             in_link = not m["end"] if tag == "a" else in_link
             continue
         if tag == "br":
@@ -67,53 +82,87 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag in _VOID:
             continue
         if m["end"]:
-            if any(t == tag for t, _ in path):
+            if any(t == tag for t, _, _ in path):
                 while True:
-                    t, aside = path.pop()
+                    t, aside, _ = path.pop()
                     skipped -= aside
                     if t == tag:
                         break
             continue
         if path and (path[-1][0] == "p" or path[-1][0] == tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
             skipped -= path.pop()[1]
-        inside = any(t in ("article", "main") for t, _ in path)
-        aside = tag in _ASIDE or tag == "header" and not inside or bool(m["attrs"]) and _is_aside(tag, m["attrs"])
-        path.append((tag, aside))
+        inside = any(t in ("article", "main") for t, _, _ in path)
+        aside = tag in _ASIDE or tag == "header" and not inside
+        if tag in ("article", "main"):
+            for _, _, named in path:
+                if named:
+                    named.has_article = True
+        path.append((tag, aside, _named(tag, m["attrs"]) if m["attrs"] else None))
         skipped += aside
     if not skipped:
         close()
     return out
 
 
-def _is_aside(tag: str, attrs: str) -> bool:
-    return tag not in ("html", "body", "article", "main") and any(_ASIDE_NAME.search("".join(x)) for x in _NAME.findall(attrs))
+def _named(tag: str, attrs: str) -> _Named | None:
+    names = [] if tag in ("html", "body", "article", "main") else ["".join(x) for x in _NAME.findall(attrs)]
+    if not any(map(_ASIDE_NAME.search, names)):
+        return None
+    return _Named(any(_ASIDE_NAME.fullmatch(word) for x in names for word in x.split()))
 
 
-def main_text(page: str) -> str:
-    """The article of a page: its blocks in page order, joined by one space."""
-    found = blocks(page)
-    if not found:
-        return ""
-    paths = {p: i for i, p in enumerate(dict.fromkeys(p for p, _, _ in found))}
-    of = np.array([paths[p] for p, _, _ in found])
-    size = np.array([len(t) for _, t, _ in found], float)
-    plain = np.maximum(size - [n for _, _, n in found], 0)
-    marks = np.array([len(_MARKS.findall(t)) for _, t, _ in found], float)
+def _content_paths(found: list[Block]) -> set[tuple[str, ...]]:
+    """Paths whose blocks reach a share of the page's best score."""
+    paths = {p: i for i, p in enumerate(dict.fromkeys(p for p, *_ in found))}
+    of = np.array([paths[p] for p, *_ in found])
+    size = np.array([len(t) for _, t, *_ in found], float)
+    plain = np.maximum(size - [n for _, _, n, _ in found], 0)
+    marks = np.array([len(_MARKS.findall(t)) for _, t, *_ in found], float)
     number = np.bincount(of)
     by_length, by_marks = np.bincount(of, plain) / number, np.bincount(of, marks) / number
     # Smooth over neighbours in page order, then fuse both ratios.
     smooth = [np.convolve(np.r_[x[of[0]], x[of], x[of[-1]]], _WINDOW, "valid") for x in (by_length, by_marks + 0.1)]
     score = np.bincount(of, smooth[0] * smooth[1]) / number
     score *= [_ARTICLE if "article" in p or "main" in p else 1.0 for p in paths]
-    content = {p for p, i in paths.items() if score[i] >= _SHARE * score.max()}
+    return {p for p, i in paths.items() if score[i] >= _SHARE * score.max()}
+
+
+def _without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside containers that are named like an aside and hold a minor part of the content.
+
+    Comments can outgrow their article, so a container that is plainly named is
+    an aside unless next to nothing is left without it.
+    """
+    if not any(named for *_, named in found):
+        return found
+    content = _content_paths(found)
+    inside: dict[_Named, int] = {}
+    total = 0
+    for path, text, _, around in found:
+        n = len(text) * (path in content)
+        total += n
+        for named in around:
+            inside[named] = inside.get(named, 0) + n
+    asides = {x for x, n in inside.items() if not x.has_article and n <= (0.95 if x.plainly else 0.5) * total}
+    left = [x for x in found if asides.isdisjoint(x[3])]
+    return left if any(x[0] in content for x in left) else found
+
+
+def main_text(page: str) -> str:
+    """The article of a page: its blocks in page order, joined by one space."""
+    found = _without_asides(blocks(page))
+    if not found:
+        return ""
+    content = _content_paths(found)
     totals: dict[tuple[str, ...], list[float]] = {}
-    for (path, _, _), n in zip(found, size):
+    for path, text, *_ in found:
+        n = len(text)
         for k in range(2, len(path) + 1):
             total = totals.setdefault(path[:k], [0, 0])
             total[0] += n
             total[1] += n * (path in content)
     whole = {p for p, (n, own) in totals.items() if own > 0.5 * n and p[-1] not in ("html", "body")}
-    return " ".join(t for p, t, _ in found if p in content or any(p[:k] in whole for k in range(2, len(p) + 1)))
+    return " ".join(t for p, t, *_ in found if p in content or any(p[:k] in whole for k in range(2, len(p) + 1)))
 
 
 def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
