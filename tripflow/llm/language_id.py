@@ -149,7 +149,10 @@ def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "
     # Draw by id alone, so that no texts are sent to be ranked.
     drawn = (known.select("lang", "draw").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
              .where(F.col("n") <= docs_per_language).select("lang", "draw").distinct())
-    rows = known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").orderBy("lang", "draw", "text").collect()
+    # Any number of rows can share a drawn id, so they are counted once more.
+    one_by_one = Window.partitionBy("lang").orderBy("draw", F.xxhash64("text"))
+    rows = (known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").withColumn("n", F.row_number().over(one_by_one))
+            .where(F.col("n") <= docs_per_language).orderBy("lang", "draw", "text").collect())
     languages = sorted({r.lang for r in rows if r.text.split()})
     if not languages:
         return None

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.texts import checkpointed, utf8
@@ -80,8 +80,11 @@ def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id:
     """
     known = labels.select(F.col(id).alias("_id"), F.expr(domain).cast("string").alias("_domain")).where("_domain is not null")
     known = known.select("*", F.xxhash64("_id").alias("_draw")).orderBy("_draw", "_domain").limit(max_docs)
+    # Any number of rows can share an id; each id gives its first row before any gives a second.
+    one_by_one = Window.partitionBy("_id").orderBy(F.xxhash64("_text"), "_domain")
     rows = (docs.where(F.col(text).isNotNull()).select(F.col(id).alias("_id"), F.substring(text, 1, chars_per_doc).alias("_text"))
-            .join(F.broadcast(known), "_id").orderBy("_draw", "_domain").select("_domain", "_text").collect())
+            .join(F.broadcast(known), "_id").withColumn("_n", F.row_number().over(one_by_one)).where(F.col("_n") <= max_docs)
+            .orderBy("_n", "_draw").limit(max_docs).orderBy("_draw", "_domain", "_n").select("_domain", "_text").collect())
     if not rows:
         return None
     domains, found = sorted({r[0] for r in rows}), [_features(r[1]) for r in rows]
