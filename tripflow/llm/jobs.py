@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import contamination, html_text, language_id, mixing, repetition, secrets, simhash, substrings, token_counts, token_planes
+from tripflow.llm import (centroids, contamination, html_text, language_id, merkle, mixing, repetition, secrets, sharding, simhash,
+                          substrings, token_counts, token_planes)
 from tripflow.llm.texts import table
 from tripflow.session import job_dir
 
@@ -75,3 +76,30 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that every document keeps once passages seen earlier are removed."""
     left = substrings.drop_repeated_passages(table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """Store all documents in shards of near equal size, and report each one's place, size and checksum."""
+    stored = sharding.write_shards(table(spark, root, "documents"), job_dir(spark, "shards"), shards)
+    crc = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long")
+    return stored.select("doc_id", sharding.row_bytes("text").alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hashes and proofs of all documents, checked against a copy in which half of them lost their line breaks."""
+    docs = table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    now = merkle.leaf_hash(*[F.col(f) for f in fields[:-1]], copy)
+    proven = merkle.merkle_proofs(docs, fields, carry={"now": now}).withColumn("folded_root", merkle.folded(F.col("now"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of its cluster and a checksum of the centroid."""
+    found = centroids.cluster_vectors(table(spark, root, "embeddings"), k=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
