@@ -156,6 +156,12 @@ def with_location(location: bytes) -> bytes:
     (with_location(b"null"), "missing_field"),
     (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"2025"), "bad_timestamp"),
     (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"2025-01-15T10:00:00.250000+02:00"), None),
+    (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"20250115T080000.250000"), None),
+    (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"20250115T1000+0200"), None),
+    (JSON_BODY.replace(b"2025-01-15T08:00:00.250000", b"2025-01-15T09:00:00 Europe/Paris"), "bad_timestamp"),
+    (with_location(b"[90.00000004,0]"), "bad_location"),
+    (with_location(b"[90.0,-180.00000004]"), "bad_location"),
+    (with_location(b"[90.0,-180.0]"), None),
     (b"\n" + LEGACY_BODY, None),
     (LEGACY_BODY.replace(b"'status'", b"'shared': True, 'status'"), None),
 ])
@@ -168,3 +174,14 @@ def test_legacy_text_is_unchanged_and_may_be_long(spark):
     body = LEGACY_BODY.replace(b"'started'", b"'started (app)', 'note': '" + note.encode() + b"'")
     assert decode_messages(messages(spark, [body])).first().status == "started (app)"
     assert note.encode() in bytes(normalize_bodies(messages(spark, [body])).first()["value"])
+
+
+# Made-up texts that contain what the legacy format's code is made of, or that Python writes with escapes.
+@pytest.mark.parametrize("text", ["a\xa0b", "\\xa0", "Decimal('3')", "(None, True)", "it's \"so\"", "'", "\U000e0001\x00\u2028\n\t", "\\", "\\'\\"])
+def test_legacy_strings_keep_any_text(spark, text):
+    import json as pyjson
+
+    inner = pyjson.loads(LEGACY_BODY).replace("'started'", repr(text))
+    body = messages(spark, [pyjson.dumps(inner).encode()])
+    assert decode_messages(body).first().status == text
+    assert pyjson.loads(bytes(normalize_bodies(body).first()["value"]))["status"] == text

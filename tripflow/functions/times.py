@@ -15,13 +15,23 @@ US_PER_HOUR = 60 * US_PER_MINUTE
 US_PER_DAY = 24 * US_PER_HOUR
 
 
+_FULL = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::\d\d)?)?\z"
+# The same with seconds or some separators left out.
+_SHORT = r"^\d{4}-?\d\d-?\d\d[T ]\d\d:?\d\d(?::?\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+
+
 def parse_iso(text: Column) -> Column:
     """ISO-8601 date-time text to a naive UTC ``timestamp_ntz``; null when it does not parse.
 
     A date alone is not a date-time. A time with a UTC offset is converted to
-    UTC; one without means UTC.
+    UTC; one without means UTC. Seconds and the separators may be left out.
     """
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), text.try_cast("timestamp").cast("timestamp_ntz"))
+    other = text
+    for pattern, filled in ((r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)", "$1-$2-$3T$4:$5"), (r"(T\d\d:\d\d)(?=\d)", "$1:"),
+                            (r"(T\d\d:\d\d)(?![:\d])", "$1:00"), (r"([+-]\d\d)(\d\d)\z", "$1:$2")):
+        other = F.regexp_replace(other, pattern, filled)
+    full = F.when(text.rlike(_FULL), text).when(text.rlike(_SHORT), other)
+    return full.try_cast("timestamp").cast("timestamp_ntz")
 
 
 def epoch_us(ts: Column) -> Column:

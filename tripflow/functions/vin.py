@@ -16,7 +16,7 @@ VIN_VALUES = {
 # Weight of each of the 17 positions in the check sum.
 VIN_WEIGHTS = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
 VIN_ALPHABET = "0123456789ABCDEFGHJKLMNPRSTUVWXYZ"
-VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}$"
+VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}\z"
 
 # translate() maps each VIN character to one digit character of its value.
 _FROM = "".join(VIN_VALUES)

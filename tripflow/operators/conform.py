@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import duration_within, parse_iso
 from tripflow.operators.messages import decoded
-from tripflow.schemas import TRIP_FIELDS
+from tripflow.schemas import COORD, EXACT_COORD, TRIP_FIELDS
 
 MIN_MINUTES = 10
 MAX_MINUTES = 60
@@ -49,10 +49,10 @@ def conform_columns(decoded: dict[str, Column], min_minutes: int = MIN_MINUTES,
         "trip_id": decoded["trip_id"],
         "start_time": start,
         "end_time": end,
-        "start_lat": F.try_element_at(sloc, F.lit(1)),
-        "start_lon": F.try_element_at(sloc, F.lit(2)),
-        "end_lat": F.try_element_at(eloc, F.lit(1)),
-        "end_lon": F.try_element_at(eloc, F.lit(2)),
+        "start_lat": F.try_element_at(sloc, F.lit(1)).try_cast(COORD),
+        "start_lon": F.try_element_at(sloc, F.lit(2)).try_cast(COORD),
+        "end_lat": F.try_element_at(eloc, F.lit(1)).try_cast(COORD),
+        "end_lon": F.try_element_at(eloc, F.lit(2)).try_cast(COORD),
         "status": decoded["status"],
         "customer_id": decoded["customer_id"],
         "driver_id": decoded["driver_id"],
@@ -73,7 +73,7 @@ def conform_messages(messages: DataFrame, keep=("partition", "offset"), min_minu
     """
     keep = list(keep)
     need = keep + (["value"] if "value" not in keep else [])
-    d = decoded(messages.select(*dict.fromkeys(need)), keep=need)
+    d = decoded(messages.select(*dict.fromkeys(need)), keep=need, coord=EXACT_COORD)
     staged = d.select(*need, "body_format", *TRIP_FIELDS, "customer_id", "driver_id", "vehicle_id",
                       parse_iso(F.col("start_time")).alias("_start"), parse_iso(F.col("end_time")).alias("_end"))
     cols = conform_columns({**{c: F.col(c) for c in staged.columns}}, min_minutes, max_minutes,

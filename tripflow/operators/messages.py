@@ -23,42 +23,54 @@ def body_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-# A Python string literal in either quote style, or a run of text outside strings.
+# A decimal number, a Python string literal in either quote style, or a run of other text.
 # Possessive quantifiers keep the match of a long string from using up the stack.
-_LEGACY_TOKEN = r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++)"""
+_LEGACY_TOKEN = r"""(Decimal\('[^']*+'\)|'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:(?!Decimal\(')[^'"])++)"""
+# An escape inside a string literal, or the text up to the next one.
+_LEGACY_PIECE = r"(\\x[0-9a-fA-F]{2}|\\U[0-9a-fA-F]{8}|\\.|[^\\]++)"
+
+
+def _json_string(literal: Column) -> Column:
+    """A Python string literal as a JSON string with the same text."""
+    inner = literal.substr(F.lit(2), F.length(literal) - 2)
+
+    def piece(p: Column) -> Column:
+        return (F.when(~F.startswith(p, F.lit("\\")), F.replace(p, F.lit('"'), F.lit('\\"')))
+                .when(p == "\\'", F.lit("'"))
+                .when(F.startswith(p, F.lit("\\x")), F.concat(F.lit("\\u00"), F.substring(p, 3, 2)))
+                .when(F.startswith(p, F.lit("\\U")), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32"))
+                .otherwise(p))
+
+    escaped = F.array_join(F.transform(F.regexp_extract_all(inner, F.lit(_LEGACY_PIECE), 1), piece), "")
+    plain = F.replace(inner, F.lit('"'), F.lit('\\"'))
+    return F.concat(F.lit('"'), F.when(F.contains(inner, F.lit("\\")), escaped).otherwise(plain), F.lit('"'))
 
 
 def legacy_to_json(text: Column) -> Column:
     """Legacy text as strict JSON with the original number digits kept.
 
-    The text is split into string literals and the code between them.
-    Single-quoted literals become JSON strings (inner double quotes escaped,
-    escaped single quotes unescaped); double-quoted ones are already JSON.
-    Only the code between strings is rewritten: tuples to arrays, ``None``,
-    ``True`` and ``False`` to JSON, spaces around separators dropped.
+    The text is split into numbers, string literals and the code between
+    them. Strings keep their text whatever it looks like; Python's escapes
+    become those of JSON. Only the code is rewritten: tuples to arrays,
+    ``None``, ``True`` and ``False`` to JSON, spaces around separators dropped.
     """
-    s = F.regexp_replace(text, r"Decimal\('([^']*)'\)", "$1")
-    tokens = F.regexp_extract_all(s, F.lit(_LEGACY_TOKEN), 1)
-
     def convert(t: Column) -> Column:
-        inner = t.substr(F.lit(2), F.length(t) - 2)
-        single = F.concat(F.lit('"'), F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), '"', r'\\"'),
-                          F.lit('"'))
         code = F.translate(t, "()", "[]")
         code = F.regexp_replace(code, r"\bNone\b", "null")
         code = F.regexp_replace(code, r"\bTrue\b", "true")
         code = F.regexp_replace(code, r"\bFalse\b", "false")
         code = F.regexp_replace(code, r"\s*([:,\[\]{}])\s*", "$1")
-        return F.when(F.startswith(t, F.lit("'")), single).when(F.startswith(t, F.lit('"')), t).otherwise(code)
+        return (F.when(F.startswith(t, F.lit("'")) | F.startswith(t, F.lit('"')), _json_string(t))
+                .when(F.startswith(t, F.lit("Decimal('")), F.regexp_extract(t, "'(.*)'", 1)).otherwise(code))
 
-    return F.array_join(F.transform(tokens, convert), "")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_LEGACY_TOKEN), 1), convert), "")
 
 
 DECODED_FIELDS = ["body_format"] + TRIP_FIELDS + PARTY_FIELDS
 
 
-def decoded(messages: DataFrame, keep=None) -> DataFrame:
-    """Add ``body_format`` and the decoded trip fields to ``messages``.
+def decoded(messages: DataFrame, keep=None, coord: T.DecimalType = COORD) -> DataFrame:
+    """Add ``body_format`` and the decoded trip fields to ``messages``; numbers of locations are of type ``coord``.
 
     Three stages: the body is parsed once into a struct, the two locations
     once into arrays, then fields are read from those columns, so each record
@@ -84,7 +96,7 @@ def decoded(messages: DataFrame, keep=None) -> DataFrame:
     def nums(loc: Column) -> Column:
         # Anything but a list of numbers is present, yet holds no numbers.
         listed = F.when(~F.contains(loc, F.lit('"')), F.from_json(loc, "array<string>"))
-        return F.when(loc.isNotNull(), F.coalesce(F.transform(listed, lambda x: x.try_cast(COORD)), F.array().cast(T.ArrayType(COORD))))
+        return F.when(loc.isNotNull(), F.coalesce(F.transform(listed, lambda x: x.try_cast(coord)), F.array().cast(T.ArrayType(coord))))
 
     # Locations are parsed behind a second generator for the same reason.
     stage2 = stage1.select(

@@ -52,7 +52,7 @@ def vehicle_issues(vehicles: DataFrame) -> DataFrame:
     make = F.col("vehicle_make")
     checks = {
         "bad_vin": ~vin_is_valid(F.col("vehicle_identification_number")),
-        "bad_model_year": ~F.coalesce(F.col("vehicle_model_year").rlike(r"^MY[0-9]{4}$"), F.lit(False)),
+        "bad_model_year": ~F.coalesce(F.col("vehicle_model_year").rlike(r"^MY[0-9]{4}\z"), F.lit(False)),
         "missing_category": F.col("vehicle_category").isNull() | (F.trim("vehicle_category") == ""),
         "untidy_make": make.isNotNull() & (make != F.trim(make)),
     }

@@ -12,6 +12,8 @@ TRIP_FIELDS = ["trip_id", "start_time", "end_time", "start_location", "end_locat
 PARTY_FIELDS = ["customer_id", "driver_id", "vehicle_id"]
 
 COORD = T.DecimalType(10, 7)
+# Coordinates as given, to tell 90.00000004 from 90 before they are stored.
+EXACT_COORD = T.DecimalType(18, 15)
 
 # Records of the topic as Spark's Kafka source returns them.
 MESSAGE_SCHEMA = T.StructType([
