@@ -33,6 +33,7 @@ LEVELS = 8
 DIGEST = 32
 #: Stands for the rank of a tree's root, which has no siblings in the tree.
 TOP = -1
+PROOF = "array<struct<left:string,right:string>>"
 
 
 def hashed(text: Column) -> Column:
@@ -167,7 +168,7 @@ def _served(blocks: DataFrame, above: DataFrame) -> DataFrame:
     a = above.select(F.col("tree").alias("_tree"), F.col("rank").alias("_rank"), "proof", "about")
     at = F.when(F.col("blocks") == 1, F.lit(TOP)).otherwise(F.col("block"))
     joined = blocks.join(a, F.col("tree").eqNullSafe(F.col("_tree")) & (at == F.col("_rank"))).drop("_tree", "_rank")
-    return joined.mapInArrow(run, f"tree string, rank long, row {kind}, about {about}, hash string, proof array<struct<left:string,right:string>>")
+    return joined.mapInArrow(run, f"tree string, rank long, row {kind}, about {about}, hash string, proof {PROOF}")
 
 
 def _all_served(forest: list[DataFrame], above: DataFrame) -> DataFrame:
@@ -208,8 +209,7 @@ def merkle_proofs(rows: DataFrame, fields: list[str], id: str = "doc_id", source
     subroots.repartitionByRange("tree").sortWithinPartitions("tree").select(F.lit("").alias("all"), F.col("root").alias("hash"), one).write.parquet(f"{path}/sources")
     last = _forest(with_ranks(spark.read.parquet(f"{path}/sources"), "all").withColumnRenamed("all", "tree"), f"{path}/source-blocks", levels)
     root = last[-1].select("root").head()
-    start = spark.range(1).select(F.lit("").alias("tree"), F.lit(TOP).cast("long").alias("rank"), F.array().cast("array<struct<left:string,right:string>>").alias("proof"),
-                                  F.struct(F.lit(root and root[0]).cast("string").alias("root")).alias("about"))
+    start = spark.createDataFrame([("", TOP, [], (root and root[0],))], f"tree string, rank long, proof {PROOF}, about struct<root:string>")
     of_sources = _all_served(last, start).select(F.col("row.source").alias("tree"), F.lit(TOP).cast("long").alias("rank"), "proof",
                                                  F.struct("row.subroot", "about.root").alias("about"))
     return _all_served(forest, of_sources).select(
