@@ -51,6 +51,14 @@ TRIP_SCHEMA = T.StructType([
 
 TRIP_HISTORY_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType())])
 
+CLOSING_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("ended_at", T.TimestampNTZType()),
+    T.StructField("fare_amount", T.DecimalType(7, 2)),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 VEHICLE_COLUMNS = ["vehicle_id", "vehicle_identification_number", "vehicle_license_plate", "vehicle_make",
                    "vehicle_model", "vehicle_category", "vehicle_model_year"]
 
