@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import parse_iso
 from tripflow.operators.dedupe import first_per_key, latest_received
-from tripflow.schemas import LOYALTY_TIERS, PROFILE_COLUMNS
+from tripflow.schemas import CUSTOMER_COLUMNS, DRIVER_COLUMNS, LOYALTY_TIERS, PROFILE_COLUMNS, USER_COLUMNS
 
 
 def normalized_type(c: Column) -> Column:
@@ -157,3 +157,19 @@ def shared_emails(profiles: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("user_id")).alias("user_ids"),
     )
     return grouped.filter(F.col("users") >= 2)
+
+
+def user_documents(profiles: DataFrame) -> DataFrame:
+    """Messages with the latest profile of every user: the id as key, a JSON object as value.
+
+    Drivers and customers carry the fields of their kind, others the common
+    ones; missing values are written as null.
+    """
+    def document(*more: str) -> Column:
+        return F.to_json(F.struct(*USER_COLUMNS, *more), {"ignoreNullFields": "false"})
+
+    kind = normalized_type(F.col("user_type"))
+    body = (F.when(kind == "driver", document(*DRIVER_COLUMNS))
+            .when(kind == "customer", document("email", *CUSTOMER_COLUMNS)).otherwise(document()))
+    latest = latest_received(profiles, "user_id")
+    return latest.select(F.encode("user_id", "UTF-8").alias("key"), F.encode(body, "UTF-8").alias("value"))

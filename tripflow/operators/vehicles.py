@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.vin import vin_is_valid
 from tripflow.operators.dedupe import first_per_key, latest_received
+from tripflow.operators.messages import encode_records
 from tripflow.schemas import VEHICLE_COLUMNS
 
 
@@ -67,3 +68,8 @@ def fleet_cube(vehicles: DataFrame) -> DataFrame:
     cube = latest.cube("vehicle_make", "vehicle_category", "vehicle_model_year").agg(
         F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("vehicles"))
     return cube.select("grouping", "vehicle_make", "vehicle_category", "vehicle_model_year", "vehicles")
+
+
+def vehicle_documents(vehicles: DataFrame) -> DataFrame:
+    """Messages with the current registration of every vehicle: the id as key, a JSON object as value."""
+    return encode_records(latest_registrations(vehicles).select(*VEHICLE_COLUMNS), key="vehicle_id")

@@ -1,4 +1,4 @@
-"""The generated trip feed, paced like the landed trips."""
+"""Trip feeds: generated ones paced like the landed trips, and landed trips sent once more."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.conform import conform_messages
+from tripflow.plans.common import clean_history
+from tripflow.schemas import TRIP_COLUMNS
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 from tripflow.sources.feed import gen_trip_stream, run_feed
+from tripflow.sources.replay import replay_trips
+from tripflow.sources.topic import FolderTransport, read_messages
 
 
 def generate_trip_feed(spark: SparkSession, root: str, seed: int = 42, batches: int = 2,
@@ -33,3 +38,16 @@ def generate_trip_feed(spark: SparkSession, root: str, seed: int = 42, batches:
     feed = gen_trip_stream(spark, per_batch, seed, start_ms, 3_600_000)
     run_feed(feed, path, ck, batches)
     return spark.read.parquet(path)
+
+
+def replay_trips_as_live_feed(spark: SparkSession, root: str, as_of: str = "2026-04-01T00:00:00", speed: float | None = None,
+                              out: str | None = None, transport=None) -> DataFrame:
+    """Send the clean landed trips to the topic as if the first started at ``as_of``, and read them back.
+
+    ``speed`` is how many times faster than the clock they are sent; without it
+    they are not held back.
+    """
+    base = out or job_dir(spark, "replay")
+    transport = transport or FolderTransport(os.path.join(base, "topics"))
+    replay_trips(clean_history(spark, root).select(*TRIP_COLUMNS), transport, base, as_of, speed)
+    return conform_messages(read_messages(spark, transport), keep=("offset",)).select(*TRIP_COLUMNS)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import profiles as P
 from tripflow.operators import vehicles as V
+from tripflow.operators.masking import mask_profiles
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
+from tripflow.sources.topic import FolderTransport
 
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +112,17 @@ def validate_vehicles(spark: SparkSession, root: str) -> DataFrame:
 def fleet_mix_cube(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle counts over all combinations of make, category and model year."""
     return V.fleet_cube(_vehicles(spark, root))
+
+
+def mask_user_profiles(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
+    """Store a copy of all profiles without personal data; pass a secret ``seed`` for copies that leave the team."""
+    return _stored(spark, mask_profiles(_profiles(spark, root), seed), out, "masked_profiles")
+
+
+def publish_profile_documents(spark: SparkSession, root: str, transport=None) -> DataFrame:
+    """Publish the current record of every user and vehicle to the topic of its table and read both back."""
+    transport = transport or FolderTransport(job_dir(spark, "topics"))
+    for topic, documents in ((tables.USER_PROFILES, P.user_documents(_profiles(spark, root))), (tables.VEHICLES, V.vehicle_documents(_vehicles(spark, root)))):
+        transport.publish(documents, topic)
+    read = [transport.read(spark, t).select("topic", F.col("key").cast("string").alias("id"), "value") for t in (tables.USER_PROFILES, tables.VEHICLES)]
+    return read[0].unionByName(read[1])

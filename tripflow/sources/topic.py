@@ -8,12 +8,13 @@ timestamp, key, value)``:
   (``kafka.max.block.ms``) and a failed send fails the task, so no record
   is silently lost.
 * ``FolderTransport`` -- one Parquet folder per topic in shared storage, for
-  clusters without a broker and for tests.  Each publish appends files; the
-  batch id and row position give a stable ``offset``.
+  clusters without a broker and for tests.  Each publish has a numbered folder
+  of its own; the number and the row position give a stable ``offset``.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -31,7 +32,8 @@ class KafkaTransport:
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
+    def publish(self, messages: DataFrame, topic: str, batch: str | None = None) -> None:
+        """Send messages; ``batch`` is ignored, so one sent again after a failure arrives again."""
         (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap_servers)
          .option("kafka.max.block.ms", str(MAX_BLOCK_MS))
@@ -52,38 +54,44 @@ class FolderTransport:
     def path(self, topic: str) -> str:
         return f"{self.root.rstrip('/')}/{topic}"
 
-    def _last_batch(self, spark: SparkSession, topic: str) -> int:
+    def _batches(self, spark: SparkSession, topic: str) -> dict[str, int]:
+        """Numbers of all publishes by name, from the names of their folders alone."""
         try:
-            last = self.read(spark, topic).agg(F.max("offset")).first()[0]
+            files = self._reader(spark).parquet(self.path(topic)).inputFiles()
         except AnalysisException:  # nothing published yet
-            last = None
-        return -1 if last is None else last >> 33
+            return {}
+        names = {f.rsplit("/", 2)[1].partition("-") for f in files}
+        return {name or number: int(number) for number, _, name in names if number.isdigit()}
 
-    def publish(self, messages: DataFrame, topic: str, partitions: int | None = None) -> None:
+    def publish(self, messages: DataFrame, topic: str, partitions: int | None = None, batch: str | None = None) -> None:
         """Append messages as records of ``topic``.
 
-        Offsets are ``batch * 2^33 + position in the Spark partition``, where
-        ``batch`` is one more than the topic's last, so they are unique and
-        ordered per partition without a global sort. One publisher at a time.
+        Offsets are ``number * 2^33 + position in the Spark partition``, where
+        ``number`` is one more than that of the last publish, so they are unique
+        and ordered per partition without a global sort. A publish named
+        ``batch`` takes the place of an earlier one of that name, so a batch cut
+        off by a failure can be sent again. One publisher at a time.
         """
-        batch = self._last_batch(messages.sparkSession, topic) + 1
+        sent = self._batches(messages.sparkSession, topic)
+        number = sent.get(batch, max(sent.values(), default=-1) + 1)
         df = messages.select("key", "value")
         if partitions:
             df = df.repartition(partitions)
         out = df.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            (F.lit(batch) * F.lit(1 << 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
+            (F.lit(number) * F.lit(1 << 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
             "key", "value",
         )
-        out.write.mode("append").parquet(self.path(topic))
+        out.write.mode("overwrite").parquet(f"{self.path(topic)}/{number:010d}" + (f"-{batch}" if batch else ""))
+
+    def _reader(self, spark: SparkSession, streaming: bool = False):
+        return (spark.readStream if streaming else spark.read).schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
 
     def read(self, spark: SparkSession, topic: str, streaming: bool = False) -> DataFrame:
-        if streaming:
-            return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path(topic))
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic))
+        return self._reader(spark, streaming).parquet(self.path(topic))
 
 
 def publish_messages(messages: DataFrame, transport, topic: str = TOPIC) -> None:
@@ -91,15 +99,20 @@ def publish_messages(messages: DataFrame, transport, topic: str = TOPIC) -> None
     transport.publish(messages, topic)
 
 
+def batch_name(checkpoint: str, number: int) -> str:
+    """Name of a micro-batch, the same after a restart from its checkpoint."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}.{number}"
+
+
 def publish_stream(messages: DataFrame, transport, checkpoint: str, topic: str = TOPIC, **trigger) -> StreamingQuery:
     """Start sending a stream of messages to ``topic`` and return the running query.
 
     ``trigger`` holds the trigger's arguments; by default all that is there
     is sent and the query ends. A micro-batch cut off by a failure is sent
-    again as a whole, so every message arrives at least once.
+    again as a whole: a folder then holds every message once, Kafka at least once.
     """
-    def send(batch: DataFrame, _: int) -> None:
-        transport.publish(batch, topic)
+    def send(batch: DataFrame, number: int) -> None:
+        transport.publish(batch, topic, batch=batch_name(checkpoint, number))
 
     return (messages.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)
             .trigger(**trigger or {"availableNow": True}).start())
