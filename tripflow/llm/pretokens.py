@@ -21,6 +21,7 @@ _OTHER = re.compile(rf"[^\t\n\r -~{_LETTERS}]")
 # others by the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_NAMES[ord(" ")])
 
 
 class PreTokens:
@@ -42,6 +43,7 @@ class PreTokens:
         if made["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         special = [t["content"] for t in made["added_tokens"]]
+        self.added = frozenset(special)
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def __call__(self, text: str) -> list[str]:
@@ -57,9 +59,13 @@ class PreTokens:
 
     def piece_ids(self, piece: str) -> list[int]:
         """Ids of one piece, straight from the library's model."""
-        if self.special and self.special.fullmatch(piece):
+        if piece in self.added:
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [t.id for t in self.model.tokenize(piece.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_NAMES))]
+        if piece.isascii() and piece.isprintable():
+            named = piece.replace(" ", _SPACE)
+        else:
+            named = piece.encode("utf-8", "replace").decode("latin-1").translate(_BYTE_NAMES)
+        return [t.id for t in self.model.tokenize(named)]
 
 
 @lru_cache(maxsize=4)
