@@ -3,9 +3,9 @@
 A classifier learned from a table of labelled documents gives every document a
 probability for each domain. Nonnegative rates (how often a document is used)
 are then fitted so that the expected tokens of each domain match a target:
-least squares by Newton steps, each of which is one aggregation. Rates are held
-near 1, so documents change no more than the targets ask for, and documents of
-a domain that is not wanted are left out whatever the domain's size.
+least squares by projected gradient steps, each of which is one aggregation. A
+document of a domain that is to keep or gain tokens is used at least once, and
+documents of a domain that is not wanted are left out whatever its size.
 """
 
 from __future__ import annotations
@@ -71,23 +71,30 @@ def _telling_features(found: list[set[str]], label: np.ndarray, n_domains: int)
 
 
 def train_domain_classifier(docs: DataFrame, labels: DataFrame, domain: str, id: str = "doc_id", text: str = "text",
-                            max_docs: int = 3_000, chars_per_doc: int = 10_000, steps: int = 200) -> DomainClassifier | None:
+                            max_docs: int = 3_000, steps: int = 200) -> DomainClassifier | None:
     """Learn domains from the documents that ``labels`` covers.
 
     ``domain`` is a SQL expression over ``labels``. At most ``max_docs`` documents
-    are used, those whose ids hash lowest, and ``chars_per_doc`` characters of
-    each. Rows without a text or domain are left out; None if none is left.
+    are used, those whose ids hash lowest, with their whole texts; only what a
+    text holds is brought together. Rows without a text or domain are left out;
+    None if none is left.
     """
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(_features(t)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["domain", "features"])
+
     known = labels.select(F.col(id).alias("_id"), F.expr(domain).cast("string").alias("_domain")).where("_domain is not null")
     known = known.select("*", F.xxhash64("_id").alias("_draw")).orderBy("_draw", "_domain").limit(max_docs)
     # Any number of rows can share an id; each id gives its first row before any gives a second.
     one_by_one = Window.partitionBy("_id").orderBy(F.xxhash64("_text"), "_domain")
-    rows = (docs.where(F.col(text).isNotNull()).select(F.col(id).alias("_id"), F.substring(text, 1, chars_per_doc).alias("_text"))
+    rows = (docs.where(F.col(text).isNotNull()).select(F.col(id).alias("_id"), F.col(text).cast("string").alias("_text"))
             .join(F.broadcast(known), "_id").withColumn("_n", F.row_number().over(one_by_one)).where(F.col("_n") <= max_docs)
-            .orderBy("_n", "_draw").limit(max_docs).orderBy("_draw", "_domain", "_n").select("_domain", "_text").collect())
+            .orderBy("_n", "_draw").limit(max_docs).orderBy("_draw", "_domain", "_n").select("_domain", "_text")
+            .mapInArrow(read, "domain string, features array<string>").collect())
     if not rows:
         return None
-    domains, found = sorted({r[0] for r in rows}), [_features(r[1]) for r in rows]
+    domains, found = sorted({r[0] for r in rows}), [set(r[1]) for r in rows]
     label = np.array([domains.index(r[0]) for r in rows])
     features = _telling_features(found, label, len(domains))
     at = [sorted(features[f] for f in x if f in features) for x in found]
@@ -123,58 +130,48 @@ def domain_posteriors(docs: DataFrame, model: DomainClassifier, id: str = "doc_i
 
 
 def fit_rates(posteriors: DataFrame, domains: list[str], shares: dict[str, float], total: float | None = None,
-              hold: float = 0.005, tolerance: float = 1e-3) -> Column:
+              tolerance: float = 1e-3) -> Column:
     """Rates, as an expression over ``posteriors``, whose expected domain tokens match the shares.
 
     total: tokens wanted; by default so many that the largest domain with a
     share keeps its own. Documents likeliest in a domain without a share get 0
-    and count for no other domain. ``hold`` draws the other rates back to 1, so
-    that where the classifier is unsure of a domain its target is missed rather
-    than clear documents dropped for it. Gaps are weighed and the fit is ended
-    by each domain's own tokens, so a rare domain is fitted like a common one.
+    and count for no other domain; those likeliest in one that has too few
+    tokens, or just enough, get 1 at least. Where the classifier is unsure of a
+    domain, its target may be missed rather than such documents dropped for it.
+
+    Each step moves the rates against the gaps of all domains, in proportion to
+    a document's probabilities and scaled by the domain's own tokens, so a rare
+    domain is fitted like a common one; then rates below their least are put
+    back to it. The fit ends when all gaps are closed or stay as they are.
     """
     share = np.array([shares.get(d, 0.0) for d in domains])
     if not share.sum():
         raise ValueError(f"no target for any of the domains {domains}")
     wanted = np.flatnonzero(share)
-    share, k, weight = share[wanted] / share.sum(), len(wanted), F.col("n_tokens").cast("double")
+    share, weight = share[wanted] / share.sum(), F.col("n_tokens").cast("double")
     each = [F.element_at("posteriors", int(i) + 1) for i in wanted]
     left_out = F.array_max(F.array(*each)) < F.array_max("posteriors")
 
-    def rates(pull: np.ndarray) -> Column:
-        return F.when(left_out, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - sum(p * float(g) for p, g in zip(each, pull))))
-
-    def sums(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Of squared rates, of each domain's tokens, and of products of probabilities where a rate can still change."""
-        used, free = weight * F.col("rate"), F.when(F.col("rate") > 0, weight)
-        row = posteriors.select("n_tokens", "posteriors", rates(pull).alias("rate")).agg(
-            F.sum(used * F.col("rate")), *(F.sum(used * p) for p in each), *(F.sum(free * p * q) for p in each for q in each)).first()
-        found = np.array([x or 0.0 for x in row])
-        return found[0], found[1:k + 1], found[k + 1:].reshape(k, k)
-
-    pull = np.zeros(k)
-    squares, now, gram = sums(pull)
-    if not now.sum():
-        return rates(pull)
-    own, largest = np.maximum(now, 1e-9 * now.sum()), int(np.argmax(now))
-    target = share * (total or now[largest] / share[largest])
-    # The rates are those of the least squares' dual, which is convex and has one unknown for each domain.
-    cost = squares / 2
-    while True:
-        slope = target - now + hold * own * pull
-        if (np.abs(slope) <= tolerance * own).all():
-            return rates(pull)
-        along, step = -np.linalg.solve(gram + np.diag(hold * own), slope), 1.0
-        while True:
-            there = pull + step * along
-            squares, now, gram = sums(there)
-            lower = squares / 2 + target @ there + hold / 2 * own @ there**2
-            if lower <= cost + 1e-4 * step * (slope @ along):
-                break
-            if step < 1e-6:  # nothing left to gain but rounding
-                return rates(pull)
-            step /= 2
-        pull, cost = there, lower
+    def tokens(rate: Column) -> np.ndarray:
+        row = posteriors.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(weight * F.col("rate") * p) for p in each)).first()
+        return np.array([x or 0.0 for x in row])
+
+    own = now = tokens(F.when(left_out, 0.0).otherwise(1.0))
+    largest = int(np.argmax(own))
+    target = share * (total or own[largest] / share[largest])
+    lasting = [p for p, has, wants in zip(each, own, target) if wants >= has * (1 - tolerance)]
+    least = F.when(F.greatest(F.lit(0.0), F.lit(0.0), *lasting) == F.array_max("posteriors"), 1.0).otherwise(0.0)
+    pull, scale = np.zeros(len(wanted)), np.maximum(own, 1e-9 * own.sum())
+
+    def rates() -> Column:
+        return F.when(left_out, 0.0).otherwise(F.greatest(least, 1 - sum(p * float(g) for p, g in zip(each, pull))))
+
+    while own.sum() and (np.abs(now - target) > tolerance * scale).any():
+        pull += (now - target) / scale
+        before, now = now, tokens(rates())
+        if (np.abs(now - before) <= 0.1 * tolerance * scale).all():
+            break
+    return rates()
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[str, float], total: float | None = None,
@@ -182,20 +179,19 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[s
     """How often to use every document: id, n_tokens, domain, probability, rate, copies.
 
     domain and probability are the likeliest domain's. ``copies`` makes a rate
-    whole: rates within 0.05 of a whole number are rounded, other fractions are
-    drawn by a hash of the id, and rates of 0.5 or more give at least one copy. Without labelled documents every rate is 1 and the
-    domain null. Null and empty texts have no tokens and the posteriors of a
+    whole: its fraction is drawn by a hash of the id, but no copy is added for
+    less than 0.05. Without labelled documents every rate is 1 and the domain null. Null and empty texts have no tokens and the posteriors of a
     text without features. Every row counts and comes back, repeated or not.
     """
     model = train_domain_classifier(docs, labels, domain, id, text)
     if model is None:
-        return docs.select(id, F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")).cast("long").alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
+        return docs.select(id, F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")).cast("long").alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
                            F.lit(None).cast("double").alias("probability"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     posteriors = domain_posteriors(docs, model, id, text).transform(checkpointed)
     draw = F.pmod(F.xxhash64(F.lit("copies"), id), F.lit(1_000_000)) / 1_000_000
     best = F.array_max("posteriors")
     rate = F.col("rate")
-    drawn = F.when(F.abs(rate - F.round(rate)) <= 0.05, F.round(rate)).otherwise(F.greatest(F.floor(rate + draw), (rate >= 0.5).cast("long")))
+    drawn = F.when((rate >= 1) & (rate - F.floor(rate) <= 0.05), F.floor(rate)).otherwise(F.floor(rate + draw))
     return (posteriors.withColumn("rate", fit_rates(posteriors, model.domains, shares, total))
             .select(id, "n_tokens", F.element_at(F.array(*map(F.lit, model.domains)), F.array_position("posteriors", best).cast("int")).alias("domain"),
                     best.alias("probability"), "rate", drawn.cast("int").alias("copies")))
@@ -208,6 +204,6 @@ def mix_to_shares(docs: DataFrame, labels: DataFrame, domain: str, shares: dict[
     Repeated rows with one id share the most copies that any of them has; rows
     without an id stay once.
     """
-    rates = mixing_rates(docs, labels, domain, shares, total, id, text).groupBy(F.col(id).alias("_mix_id")).agg(F.max("copies").alias("_copies"))
-    often = docs.join(rates, docs[id] == rates["_mix_id"], "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return often.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(often[c] for c in docs.columns))
+    rates = mixing_rates(docs, labels, domain, shares, total, id, text).groupBy(F.col(id).alias("id")).agg(F.max("copies").alias("copies"))
+    often = docs.select(F.struct("*").alias("row")).join(rates, F.col(f"row.{id}") == F.col("id"), "left")
+    return often.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
