@@ -8,8 +8,8 @@ smoothed over neighbouring blocks and multiplied; paths whose blocks reach a
 share of the page's best are content. A container whose text is mostly content
 is taken whole, so that headings and short paragraphs of an article stay.
 
-Containers named like a sidebar, advert or comments are left out first, but only
-if the ratios find most of the page's content elsewhere: wrappers around an
+Forms and containers named like a sidebar, advert or comments are left out first,
+but only if the ratios find most of the page's content elsewhere: wrappers around an
 article bear such names too.
 """
 
@@ -26,15 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-                    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
+                    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*)(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
 #: Tags inside a line of text; they neither end a block nor belong to its path.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Parts that are never the article.
-_ASIDE = set("nav footer aside form head button select dialog menu".split())
-_ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|"
-                         r"sidebar|menu|nav\w*|breadcrumbs?|footer|related|recommend\w*|share|sharing|social|login|signup)(?:$|[\s_-])", re.I)
-_NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ASIDE = set("nav footer aside head button select dialog menu".split())
+_ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert(?:s|isements?|ising|orial)?|sponsor(?:s|ed)?|banner|promo(?:s|tions?)?|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|"
+                         r"sidebar|menu|nav(?:s|bar|igation|menu)?|breadcrumbs?|footer|related|recommend(?:ed|ations?)|share|sharing|social|login|signup)(?:$|[\s_-])", re.I)
+_NAME = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _MARKS = re.compile(r"[.,;:!?。，、；：！？]")
 _SHARE, _ARTICLE, _WINDOW = 0.2, 10.0, np.array([0.25, 0.5, 0.25])
 #: Path, text, characters inside links, and the containers around it that are named like an aside.
@@ -43,7 +43,7 @@ Block = tuple[tuple[str, ...], str, int, tuple["_Named", ...]]
 
 @dataclass(eq=False)
 class _Named:
-    """A container named like an aside. plainly: a whole name says so, not a part of one."""
+    """A container named like an aside, or a form. plainly: a whole name says so, not a part of one."""
 
     plainly: bool
     has_article: bool = False
@@ -57,7 +57,7 @@ def blocks(page: str) -> list[Block]:
 
     def close():
         nonlocal text, linked
-        words = " ".join(html.unescape("".join(text)).split()) if text else ""
+        words = " ".join("".join(text).split()) if text else ""
         if words:
             out.append((tuple(tag for tag, _, _ in path), words, linked, tuple(named for _, _, named in path if named)))
         text, linked = [], 0
@@ -65,7 +65,8 @@ def blocks(page: str) -> list[Block]:
     for m in _TOKEN.finditer(page):
         if m["text"] is not None:
             if not skipped:
-                text.append(m["text"])
+                # Piece by piece, since markup ends a character reference.
+                text.append(html.unescape(m["text"]))
                 linked += in_link * len(m["text"])
             continue
         tag = (m["tag"] or "").lower()
@@ -97,7 +98,7 @@ def blocks(page: str) -> list[Block]:
             for _, _, named in path:
                 if named:
                     named.has_article = True
-        path.append((tag, aside, _named(tag, m["attrs"]) if m["attrs"] else None))
+        path.append((tag, aside, _named(tag, m["attrs"])))
         skipped += aside
     if not skipped:
         close()
@@ -105,6 +106,8 @@ def blocks(page: str) -> list[Block]:
 
 
 def _named(tag: str, attrs: str) -> _Named | None:
+    if tag == "form":  # some sites wrap the whole page in one
+        return _Named(True)
     names = [] if tag in ("html", "body", "article", "main") else ["".join(x) for x in _NAME.findall(attrs)]
     if not any(map(_ASIDE_NAME.search, names)):
         return None
