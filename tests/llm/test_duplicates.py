@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -59,6 +60,26 @@ def test_repetition_measures(spark, make):
     assert keep_unrepetitive(docs).columns == docs.columns
 
 
+def test_what_only_the_method_rejects(spark):
+    """A paragraph said twice in a long text, and many short passages said twice."""
+    def words(prefix, n):
+        return " ".join(f"{prefix}{i}" for i in range(n))
+
+    texts = [words("a", 900), words("a", 900) + " " + words("a", 60), words("a", 400) + " " + words("a", 40),
+             " ".join(words(f"p{i}x", 9) + " " + words(f"own{i}x", 24) + " " + words(f"p{i}x", 9) for i in range(9))]
+    got = repetition_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in got] == [(False, True), (False, False), (False, True), (False, False)]
+    assert [(r.n_passage_words, r.longest_passage) for r in got] == [(0, 0), (120, 60), (80, 40), (162, 9)]
+
+
+def test_memory_for_one_word_said_over_and_over():
+    tracemalloc.start()
+    assert longest_repeats(np.full(500_000, 7, np.uint64), np.array([500_000]))[0] == 499_999
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 500_000
+
+
 def simhash_of(text):
     w = (text or "").encode().lower().split()
     h = [xxhash.xxh64_intdigest(b" ".join(w[i:i + 3]), 42) for i in range(max(1, len(w) - 2))] if w else []

@@ -23,22 +23,47 @@ _SYMBOLS = b"#*$%&|<>"
 _NOT_IN_WORDS = SPACES + bytes(range(0x80, 0xC0))  # white space, and all but the first byte of a character
 
 
-
 @dataclass(frozen=True)
 class RepetitionRules:
     """Limits of a document that is kept.
 
     min_words: fewest words. max_repeated_windows: largest share of words in
     three-word windows that occur twice. passage: fewest words of a repeated
-    passage that counts. max_covered: largest share of words in such passages.
-    max_passage: most words in one of them.
+    passage that counts: about a sentence. max_covered: largest share of words
+    in such passages. Short texts with one line said twice reach a quarter.
+    max_passage: most words in one of them: a paragraph said twice is copied or
+    generated text, however long the rest is.
     """
 
     min_words: int = 50
     max_repeated_windows: float = 0.5
     passage: int = 8
-    max_covered: float = 0.4
-    max_passage: int = 200
+    max_covered: float = 0.3
+    max_passage: int = 50
+
+
+def _common_prefixes(key: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """How many keys from ``a`` and from ``b`` on are equal, for pairs of places; ``most`` is a bound.
+
+    Stretches are compared by polynomial sums of 64 bits, so memory does not
+    grow with the length of the repeats.
+    """
+    power = np.full(len(key), 0x9E3779B97F4A7C15, np.uint64)
+    power[:1] = 1
+    np.cumprod(power, out=power)
+    sums = np.zeros(len(key) + 1, np.uint64)
+    np.multiply(key, power, out=sums[1:])
+    np.cumsum(sums[1:], out=sums[1:])
+    found = np.zeros(len(a), np.int32)
+    for k in range(0, len(a), 1 << 18):
+        first, last = np.minimum(a[k:k + (1 << 18)], b[k:k + (1 << 18)]), np.maximum(a[k:k + (1 << 18)], b[k:k + (1 << 18)])
+        shift, room, common = power[last - first], len(key) - last, found[k:k + (1 << 18)]
+        for bit in reversed(range(most.bit_length())):
+            longer = common + np.int32(1 << bit)
+            at = np.minimum(longer, room)
+            equal = (sums[first + at] - sums[first]) * shift == sums[last + at] - sums[last]
+            np.copyto(common, longer, where=equal & (longer <= room))
+    return found
 
 
 def longest_repeats(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -48,21 +73,20 @@ def longest_repeats(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """
     n = len(words)
     if not n:
-        return np.zeros(0, np.int64)
-    doc = np.repeat(np.arange(len(lengths)), lengths)
+        return np.zeros(0, np.int32)
     # A word of one document never equals a word of another, so no match crosses an end.
-    key = words ^ (doc.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    order = np.argsort(key, kind="stable")
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
+    key = words ^ np.repeat((np.arange(len(lengths), dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), lengths)
+    order = np.argsort(key, kind="stable").astype(np.int32)
+    rank = np.full(n + 1, -1, np.int32)
 
     def ranked(slots: np.ndarray, differs: np.ndarray) -> np.ndarray:
         """Slot of the first suffix that equals each one so far; differs: from the one before."""
-        return slots[np.maximum.accumulate(np.where(differs, np.arange(len(slots)), 0))]
+        return slots[np.maximum.accumulate(np.where(differs, np.arange(len(slots), dtype=np.int32), np.int32(0)))]
 
-    slots = np.arange(n)
-    rank[order] = ranked(slots, np.r_[True, key[order][1:] != key[order][:-1]])
-    levels, step = [rank.copy()], 1
+    slots = np.arange(n, dtype=np.int32)
+    rank[order] = ranked(slots, np.r_[True, key[order[1:]] != key[order[:-1]]])
+    near = np.flatnonzero(rank[order[1:]] == rank[order[:-1]])
+    step = 1
     while True:
         head = rank[order[slots]]
         same = np.r_[head[1:] == head[:-1], False]
@@ -70,21 +94,17 @@ def longest_repeats(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if not len(slots):
             break
         own = order[slots]
-        first, then = rank[own], rank[np.minimum(own + step, n)]
-        by = np.lexsort((then, first))
-        order[slots] = own[by]
-        first, then = first[by], then[by]
-        rank[own[by]] = ranked(slots, np.r_[True, (first[1:] != first[:-1]) | (then[1:] != then[:-1])])
-        levels.append(rank.copy())
+        # Both ranks in one number: the rank so far, then that of what follows.
+        both = rank[own].astype(np.int64) * (n + 1) + rank[np.minimum(own + step, n)] + 1
+        by = np.argsort(both, kind="stable")
+        own, both = own[by], both[by]
+        del by
+        order[slots] = own
+        rank[own] = ranked(slots, np.r_[True, both[1:] != both[:-1]])
         step *= 2
-    a, b = order[:-1], order[1:]
-    near = np.flatnonzero(levels[0][a] == levels[0][b])
-    a, b = a[near], b[near]
-    common = np.zeros(len(a), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        x, y = np.minimum(a + common, n), np.minimum(b + common, n)
-        common += np.where((levels[k][x] == levels[k][y]) & (x < n) & (y < n), 1 << k, 0)
-    longest = np.zeros(n, np.int64)
+    a, b = order[near], order[near + 1]
+    common = _common_prefixes(key, a, b, 2 * step)
+    longest = np.zeros(n, np.int32)
     np.maximum.at(longest, a, common)
     np.maximum.at(longest, b, common)
     return longest
