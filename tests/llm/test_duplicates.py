@@ -151,6 +151,39 @@ def test_benchmark_leaks(spark):
     assert benchmark_overlaps(odd_documents(spark), bench).count() == benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_items_of_few_words_count_as_a_line_of_their_own():
+    block = BenchmarkBlock([(1, [b"what", b"is", b"it"]), (2, [b"yes"]), (3, [])], OverlapRules())
+    assert block.overlaps([b"one two\nWhat is it?\nyes, it is", b"what is it then", b"", b"\nYES.\n"]) == [{(1, 2, 3, 3)}, set(), set(), {(2, 0, 1, 1)}]
+
+
+def test_shared_passages_are_found_like_by_brute_force():
+    """Random texts over few words: a document is found exactly if it holds 13 words or more that begin and end alike
+    in an item and are equal in four of five places, or a whole item with as many equal words."""
+    r = random.Random(8)
+    items = [(i, [b"w%d" % r.randrange(40) for _ in range(r.randint(8, 40))]) for i in range(12)]
+    texts = []
+    for _ in range(150):
+        words = [b"w%d" % r.randrange(40) for _ in range(r.randint(0, 30))]
+        _, item = r.choice(items)
+        first = r.randrange(len(item))
+        words += [w if r.random() < 0.9 else b"other" for w in item[first:first + r.randint(5, 25)]] + [b"end"] * r.randint(0, 3)
+        texts.append(words)
+
+    def leaks(words, item):
+        need = min(13, len(item))
+        for shift in range(1 - len(item), len(words)):
+            equal = [item[k - shift] == words[k] for k in range(max(0, shift), min(len(words), shift + len(item)))]
+            for a in range(len(equal)):
+                for b in range(a + need, len(equal) + 1):
+                    if 5 * sum(equal[a:b]) >= 4 * (b - a) and (equal[a] and equal[b - 1] or b - a == len(item)):
+                        return True
+        return False
+
+    found = [{i for i, *_ in hits} for hits in BenchmarkBlock(items, OverlapRules()).overlaps([b" ".join(t) for t in texts])]
+    want = [{i for i, item in items if leaks(t, item)} for t in texts]
+    assert sum(map(len, want)) > 30 and found == want
+
+
 @pytest.mark.parametrize("n", [10, 13, 15, 16, 18])
 def test_short_items_with_any_substituted_words_are_found(n):
     item = [b"q%d" % i for i in range(n)]

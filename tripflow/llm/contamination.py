@@ -35,7 +35,8 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else
 class OverlapRules:
     """An overlap counts if it spans ``words`` words, or a whole shorter item,
     and at least ``share`` of them are equal. Items of fewer than ``shortest``
-    words are too short to tell a leak from chance and are left out."""
+    words are met by chance inside other text, so they count only, word for
+    word, as a line of their own."""
 
     words: int = 13
     share: float = 0.8
@@ -65,11 +66,16 @@ class BenchmarkBlock:
     """Items of a benchmark, ready for look-ups. items: (id, folded words)."""
 
     def __init__(self, items: list[tuple[int, list[bytes]]], rules: OverlapRules):
+        self.lines: dict[tuple[bytes, ...], list[int]] = {}
+        for i, ws in items:
+            if 0 < len(ws) < rules.shortest:
+                self.lines.setdefault(tuple(ws), []).append(i)
+        items = [(i, ws) for i, ws in items if len(ws) >= rules.shortest]
         self.rules, self.ids = rules, [i for i, _ in items]
         self.words = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in items for w in ws), 1)}
         self.items = [np.array([self.words[w] for w in ws], np.uint64) for _, ws in items]
         self.tables = []
-        for mask in MASKS:
+        for mask in MASKS if items else ():
             seeds = [_seeds(x, mask) for x in self.items]
             key = np.concatenate(seeds)
             item = np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])
@@ -81,11 +87,13 @@ class BenchmarkBlock:
 
     def overlaps(self, texts: list[bytes]) -> list[set[tuple[int, int, int, int]]]:
         """For each text: (item id, first word, words, equal words) of every overlap."""
+        found = [self._short_items(t) if self.lines else set() for t in texts]
+        if not self.items:
+            return found
         get, words = self.words.get, [_fold(t) for t in texts]
         gap = [0] * max(map(len, MASKS))  # unknown words, so that no seed spans two texts
         codes = np.array([c for ws in words for c in [*[get(w, 0) for w in ws], *gap]], np.uint64)
         starts = np.r_[0, np.cumsum([len(ws) + len(gap) for ws in words])]
-        found: list[set] = [set() for _ in texts]
         aligned = set()
         for mask, near, key, item, at in self.tables:
             seeds = _seeds(codes, mask)
@@ -99,6 +107,15 @@ class BenchmarkBlock:
                 found[doc].add((self.ids[item], first - int(starts[doc]), n, equal))
         return found
 
+    def _short_items(self, text: bytes) -> set[tuple[int, int, int, int]]:
+        """Lines of a text that are a short item."""
+        out, first = set(), 0
+        for line in text.split(b"\n"):
+            words = tuple(_fold(line))
+            out.update((i, first, len(words), len(words)) for i in self.lines.get(words, ()))
+            first += len(words)
+        return out
+
     def _verify(self, item: int, codes: np.ndarray, shift: int, start: int, end: int) -> list[tuple[int, int, int]]:
         """First word, words and equal words of the overlaps along an alignment, longest first."""
         passage = self.items[item]
@@ -134,8 +151,6 @@ def benchmark_blocks(benchmark: DataFrame, rules: OverlapRules, id: str, text: s
     held, size = [], 0
     for row in benchmark.select(F.col(id).cast("long"), utf8(text)).toLocalIterator():
         words = _fold(bytes(row[1]))
-        if len(words) < rules.shortest:
-            continue
         if held and size + len(words) > block_words:
             yield BenchmarkBlock(held, rules)
             held, size = [], 0

@@ -24,7 +24,9 @@ from tripflow.llm.texts import utf8
 UNKNOWN = "und"
 #: Longer words are read in pieces of this many bytes.
 WORD_BYTES = 32
-_LETTER = re.compile(r"[^\W\d_]")
+_LATIN_LETTER = re.compile(r"[A-Za-z]")
+#: Groups in which a language's documents are ranked first, so that no task sees them all.
+_DRAWS = 64
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -135,33 +137,51 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").split()
 
 
+def _has_letter(text: str) -> bool:
+    return bool(_LATIN_LETTER.search(text)) or any(map(str.isalpha, text))
+
+
+def _first_by_language(rows: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows of each language by ``order``, which begins with ``draw``."""
+    for group in (["lang", F.pmod("draw", F.lit(_DRAWS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+    return rows
+
+
 def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
-                          docs_per_language: int = 400, chars_per_doc: int = 3000, steps: int = 500,
-                          size: int = 16) -> ByteTagger | None:
+                          docs_per_language: int = 400, steps: int = 500, size: int = 16) -> ByteTagger | None:
     """Fit the network on at most ``docs_per_language`` documents of each language.
 
-    The sample takes the documents whose ids hash lowest, and up to
-    ``chars_per_doc`` characters of each; every language weighs the same.
-    Rows with a null id, text or language are left out; None if no word is left.
+    The sample takes the documents whose ids hash lowest, with their whole
+    texts; only their distinct words and how often they occur are brought
+    together. Every language weighs the same. Rows with a null id, text or
+    language are left out; None if no word is left.
     """
     known = (labelled.where(F.col(id).isNotNull() & F.col(text).isNotNull() & F.col(lang).isNotNull())
-             .select(F.col(lang).cast("string").alias("lang"), F.substring(text, 1, chars_per_doc).alias("text"), F.xxhash64(id).alias("draw")))
+             .select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"), F.xxhash64(id).alias("draw")))
     # Draw by id alone, so that no texts are sent to be ranked.
-    drawn = (known.select("lang", "draw").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-             .where(F.col("n") <= docs_per_language).select("lang", "draw").distinct())
+    drawn = _first_by_language(known.select("lang", "draw"), docs_per_language, "draw").distinct()
     # Any number of rows can share a drawn id, so they are counted once more.
-    one_by_one = Window.partitionBy("lang").orderBy("draw", F.xxhash64("text"))
-    rows = (known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").withColumn("n", F.row_number().over(one_by_one))
-            .where(F.col("n") <= docs_per_language).orderBy("lang", "draw", "text").collect())
-    languages = sorted({r.lang for r in rows if r.text.split()})
+    sample = _first_by_language(known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").withColumn("by_text", F.xxhash64("text")), docs_per_language, "draw", "by_text")
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                parts = [w[i:i + WORD_BYTES] for w in _words(t) for i in range(0, len(w), WORD_BYTES)]
+                yield pa.RecordBatch.from_arrays([pa.array([k] * len(parts), pa.string()), pa.array(parts, pa.binary())], ["lang", "part"])
+
+    counted = sample.select("lang", "text").mapInArrow(split, "lang string, part binary").groupBy("lang", "part").count().orderBy("lang", "part").collect()
+    languages = sorted({r.lang for r in counted})
     if not languages:
         return None
-    words = {k: [w[:WORD_BYTES] for r in rows if r.lang == k for w in _words(r.text)] for k in languages}
-    rng, most = np.random.default_rng(7), min(60_000, max(map(len, words.values())))
+    words = {k: np.array([bytes(r.part) for r in counted if r.lang == k], object) for k in languages}
+    often = {k: np.array([r["count"] for r in counted if r.lang == k]) for k in languages}
+    rng, most = np.random.default_rng(7), min(60_000, max(n.sum() for n in often.values()))
     by_length: dict[int, list[tuple[bytes, int]]] = {}
     for label, k in enumerate(languages):
-        for i in rng.integers(0, len(words[k]), most):
-            by_length.setdefault(len(words[k][i]), []).append((words[k][i], label))
+        for w in rng.choice(words[k], most, p=often[k] / often[k].sum()):
+            by_length.setdefault(len(w), []).append((w, label))
     made = {n: (np.frombuffer(b"".join(w for w, _ in x), np.uint8).reshape(-1, n), np.array([k for _, k in x])) for n, x in by_length.items()}
     tagger = ByteTagger.new(languages, size)
     if len(languages) > 1:
@@ -192,7 +212,7 @@ def identify_language(docs: DataFrame, tagger: ByteTagger | None, id: str = "doc
         seen, scores = _Scores(), np.zeros((0, len(tagger.languages) + 1 if tagger else 1), np.float32)
         for rows in batches:
             texts = [x.decode("utf-8", "replace") for x in rows.column(rows.num_columns - 1).to_pylist()]
-            known = np.array([bool(tagger and _LETTER.search(x)) for x in texts], bool)
+            known = np.array([bool(tagger and _has_letter(x)) for x in texts], bool)
             pred, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
                 if len(seen) > 1_000_000:
