@@ -1,8 +1,10 @@
 """Current tables fed by streams equal records combined one by one, however the rows arrive."""
 
 import datetime as dt
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from tests import topic_rules as rules
 from tests.conftest import data_dir
 from tripflow.schemas import CLOSING_SCHEMA, MESSAGE_SCHEMA
 from tripflow.streaming import current
+from tripflow.streaming.jobs import late_drops
 
 DAY = dt.timedelta(days=1)
 
@@ -72,6 +75,36 @@ def test_tables_from_the_stored_streams(spark, scale):
     assert {tuple(r) for r in got} == overdue(root)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_hotspots_are_the_busiest_cells(spark, scale):
+    root = os.path.join(data_dir(), scale)
+    counted, seen = defaultdict(Counter), set()
+    for published, t in valid(root):
+        if t["trip_id"] not in seen and t["start_time"] <= published:
+            seen.add(t["trip_id"])
+            counted[t["start_time"].replace(minute=0, second=0, microsecond=0)][tuple(math.floor(x * 10) for x in t["start"])] += 1
+    got = defaultdict(dict)
+    for r in current.live_pickup_hotspots_stream(spark, root).collect():
+        assert r.window_end - r.window_start == dt.timedelta(hours=1)
+        got[r.window_start][r.cell_lat, r.cell_lon] = (r["rank"], r.pickups)
+    assert set(got) == set(counted)
+    for hour, cells in got.items():
+        assert sorted(rank for rank, _ in cells.values()) == list(range(1, min(10, len(counted[hour])) + 1))
+        assert {c: n for c, (_, n) in cells.items()} == {c: counted[hour][c] for c in cells}
+        assert max([n for c, n in counted[hour].items() if c not in cells], default=0) <= min(n for _, n in cells.values())
+
+
+def test_late_drops(spark):
+    """The latest start of earlier minutes decides, also that of the day before."""
+    def at(day, hour, minute):
+        return dt.datetime(2026, 3, day, hour, minute)
+
+    rows = [(at(1, 9, 0), at(1, 9, 0)), (at(1, 8, 30), at(1, 9, 0)), (at(1, 8, 49), at(1, 9, 1)), (at(1, 8, 50), at(1, 9, 1)), (at(1, 23, 50), at(1, 23, 55)),
+            (at(1, 23, 30), at(2, 0, 5)), (at(1, 23, 45), at(2, 0, 5)), (at(2, 0, 6), at(2, 0, 6)), (at(1, 23, 55), at(2, 0, 7))]
+    offered = spark.createDataFrame(rows, "start_time timestamp_ntz, run timestamp")
+    assert sorted(map(tuple, late_drops(offered).collect())) == [(dt.date(2026, 3, 1), 5, 1), (dt.date(2026, 3, 2), 4, 2)]
+
+
 def test_any_order_and_restarts(spark, tmp_dir):
     """Rows come shuffled, in seven files with a run for each, some of them twice; the table is stored whole on the way."""
     root, r = os.path.join(data_dir(), "sf0.001"), random.Random(5)

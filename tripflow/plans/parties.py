@@ -16,9 +16,10 @@ from tripflow.operators import profiles as P
 from tripflow.operators.dedupe import first_per_key
 from tripflow.operators.metrics import (TIER_INPUTS, customer_metrics, driver_metrics, rank_within, trips_per_key,
                                         vehicle_metrics)
+from tripflow.operators.reach import parties_in_ranges, renew_summaries
 from tripflow.operators.vehicles import latest_registrations
 from tripflow.plans.common import clean_history
-from tripflow.session import ensure_utc
+from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
 
 
@@ -168,3 +169,14 @@ def trip_fare_metrics(spark: SparkSession, root: str) -> DataFrame:
     total = F.sum("fares").cast("decimal(17,2)")
     return (per.join(tiers, "customer_id", "left").groupBy("tier")
             .agg(F.sum("trips").alias("trips"), total.alias("total_fare"), (total.cast("double") / F.sum("trips")).alias("mean_fare")))
+
+
+def active_parties_by_range(spark: SparkSession, root: str, days: tuple[int, ...] = (1, 7, 28), out: str | None = None) -> DataFrame:
+    """Renew the daily summaries in ``out`` and estimate the distinct parties of the last ``days`` days of every day with trips."""
+    ensure_utc(spark)
+    path = out or job_dir(spark, "daily_parties")
+    landed = tables.trip_history(spark, root).select("trip_id", "start_time", "end_time", "customer_id", "driver_id", "vehicle_id", "ingested_at")
+    renew_summaries(landed, path)
+    summaries = spark.read.parquet(path)
+    ranges = summaries.select(F.col("day").alias("end_day"), F.explode(F.array(*map(F.lit, days))).alias("days"))
+    return parties_in_ranges(summaries, ranges)

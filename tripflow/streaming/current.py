@@ -17,8 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.geo import grid_cell
 from tripflow.functions.times import epoch_us
 from tripflow.operators.conform import conform_messages
+from tripflow.operators.metrics import rank_within
 from tripflow.schemas import CLOSING_SCHEMA, PARTY_FIELDS
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
@@ -36,15 +38,17 @@ def current_rows(spark: SparkSession, path: str, combine: Combine) -> DataFrame:
     return combine(stored.where(F.col("since_batch") == newest).drop("since_batch", "batch"))
 
 
-def keep_current(facts: DataFrame, combine: Combine, path: str, checkpoint: str | None = None, whole_every: int = WHOLE_EVERY) -> DataFrame:
+def keep_current(facts: DataFrame, combine: Combine, path: str, checkpoint: str | None = None, whole_every: int = WHOLE_EVERY,
+                 condense: Combine | None = None) -> DataFrame:
     """Add all that the stream ``facts`` offers to the table ``path`` and return its current rows.
 
-    ``combine`` reduces rows to one for each key, with the columns of
-    ``facts``. A later run with the same ``path`` goes on where this one stopped.
+    ``combine`` reduces rows to one for each key, with the same columns.
+    ``condense`` first turns the rows of a batch into such rows, where they are
+    not. A later run with the same ``path`` goes on where this one stopped.
     """
     def store(batch: DataFrame, number: int) -> None:
         since = number - number % whole_every
-        rows = combine(batch)
+        rows = condense(batch) if condense else combine(batch)
         if number and number == since:
             before = batch.sparkSession.read.parquet(f"{path}/since_batch={number - whole_every}").drop("batch")
             rows = combine(rows.unionByName(before))
@@ -149,3 +153,39 @@ def overdue_trips(messages: DataFrame, closings: DataFrame, path: str, grace: st
 def overdue_trip_alerts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rides not reported ended half an hour after their scheduled end."""
     return overdue_trips(message_stream(spark, root), closing_stream(spark, root), out or os.path.join(job_dir(spark, "overdue"), "table"))
+
+
+#: 2 ** 12 registers for the trips of a cell and hour; up to some hundred trips are counted exactly.
+SKETCH_BITS = 12
+_CELL = ["window_start", "cell_lat", "cell_lon"]
+
+
+def sketch_pickups(trips: DataFrame) -> DataFrame:
+    """A sketch of the trip ids of each hour and pickup cell."""
+    return trips.groupBy(*_CELL).agg(F.hll_sketch_agg("trip_id", SKETCH_BITS).alias("trips"))
+
+
+def unite_pickups(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy(*_CELL).agg(F.hll_union_agg("trips").alias("trips"))
+
+
+def live_hotspots(messages: DataFrame, path: str, cell_deg: float = 0.1, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup cells of each hour, kept in ``path``.
+
+    Sketches of trip ids count a trip once however often and late it is sent,
+    without keeping the ids. Trips that claim to start after their publication
+    are left out.
+    """
+    trips = conform_messages(messages, keep=("timestamp",)).where("reject_reason is null")
+    trips = trips.where(epoch_us(F.col("start_time")) <= epoch_us(F.col("timestamp")))
+    cells = trips.select("trip_id", F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("window_start"),
+                         grid_cell(F.col("start_lat"), cell_deg).alias("cell_lat"), grid_cell(F.col("start_lon"), cell_deg).alias("cell_lon"))
+    held = keep_current(cells, unite_pickups, path, condense=sketch_pickups)
+    counted = held.select(*_CELL, F.hll_sketch_estimate("trips").alias("pickups"))
+    busiest = rank_within(counted, ["window_start"], [F.desc("pickups"), F.col("cell_lat"), F.col("cell_lon")], k)
+    return busiest.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "cell_lat", "cell_lon", "pickups", "rank")
+
+
+def live_pickup_hotspots_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Where most trips of each hour begin, kept current from the topic."""
+    return live_hotspots(message_stream(spark, root), out or os.path.join(job_dir(spark, "hotspots"), "table"))

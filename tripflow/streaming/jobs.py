@@ -11,10 +11,9 @@ every open window.  They still reach the stored trips table.
 
 from __future__ import annotations
 
-import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -232,49 +231,35 @@ def ride_documents_stream(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(path).drop("start_date", "ingest_batch")
 
 
-def replay_by_day(spark: SparkSession, messages: DataFrame, base: str, job=None,
-                  files_per_day: int = 1) -> DataFrame:
-    """Replay a topic dump one publish day per micro-batch through a live job.
+def offered_trips(messages: DataFrame, trigger: str = "1 minute") -> DataFrame:
+    """Start of every trip that the live jobs are offered, and the trigger that takes it up (its publish time, rounded down)."""
+    trips = valid_trip_stream(messages.dropDuplicates(["topic", "partition", "offset"]))
+    trips = trips.filter(epoch_us(F.col("start_time")) <= epoch_us(F.col("timestamp")) + F.lit(FUTURE_TOLERANCE_US))
+    return trips.select("start_time", F.window("timestamp", trigger)["start"].alias("run"))
 
-    Days are appended in order, each as ``files_per_day`` files, so the file
-    source (oldest files first, ``maxFilesPerTrigger = files_per_day``)
-    hands the job one day per micro-batch and the watermark advances from
-    day to day as in a live run.  Returns, per day, the records read and
-    those the watermark dropped.  The day list has one entry per calendar
-    day, so it is small.
+
+def late_drops(offered: DataFrame, lateness: str = WATERMARK) -> DataFrame:
+    """Per publish day, the trips offered and those that came too late for the watermark.
+
+    A trip is dropped if it starts more than ``lateness`` before the latest
+    start that earlier triggers have seen. Only the latest start of each trigger
+    is compared with those before it: inside its day, and day by day.
     """
-    job = job or live_trip_volume
-    src, out, ck = (os.path.join(base, d) for d in ("replay", "table", "checkpoint"))
-    days = [r[0] for r in messages.select(F.to_date("timestamp").alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        messages.filter(F.to_date("timestamp") == F.lit(d)).repartition(files_per_day).write.mode("append") \
-            .parquet(os.path.join(src, f"publish_day={d}"))
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_day) \
-        .parquet(os.path.join(src, "*"))
-    # Progress is kept for a limited number of batches; there is one a day, and one without rows at the end.
-    kept = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(kept)
-    spark.conf.set(kept, str(max(int(before), 2 * len(days) + 10)))
-    try:
-        q = _run(job(stream), out, ck)
-    finally:
-        spark.conf.set(kept, before)
-    report = []
-    for prog in q.recentProgress:
-        p = json.loads(prog.json) if hasattr(prog, "json") else prog
-        rows = int(p.get("numInputRows", 0))
-        if rows == 0:
-            continue
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        report.append((days[len(report)], int(p["batchId"]), rows, dropped))
-    return spark.createDataFrame(report, "publish_day date, batch_id long, input_rows long, dropped_by_watermark long")
+    day = F.to_date("run").alias("publish_day")
+    runs = offered.groupBy(day, "run").agg(F.max("start_time").alias("latest"))
+    days = runs.groupBy("publish_day").agg(F.max("latest").alias("latest"))
+    # One row for each calendar day.
+    earlier_days = F.max("latest").over(Window.orderBy("publish_day").rowsBetween(Window.unboundedPreceding, -1))
+    earlier_runs = F.max("latest").over(Window.partitionBy("publish_day").orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    seen = (runs.withColumn("today", earlier_runs).join(days.select("publish_day", earlier_days.alias("before")), "publish_day")
+            .select("run", F.greatest("today", "before").alias("seen")))
+    late = F.col("start_time") < F.col("seen") - F.expr(f"INTERVAL {lateness}")
+    return offered.join(seen, "run").groupBy(day).agg(F.count("*").alias("offered"), F.count_if(late).alias("dropped"))
 
 
 def stream_late_drop_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Messages the live volume job drops as too late for its watermark, per publish day.
-
-    The topic dump is replayed in publish order, one day per trigger, so the
-    watermark advances as it would in the live job.
-    """
+    """Trips that the live jobs drop as too late for their watermark, per publish day."""
     ensure_utc(spark)
-    return replay_by_day(spark, tables.ride_messages(spark, root), out or job_dir(spark, "late_drops"))
+    path = out or job_dir(spark, "offered_trips")
+    offered_trips(tables.ride_messages(spark, root)).write.mode("overwrite").parquet(path)
+    return late_drops(spark.read.parquet(path))
