@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tripflow.plans.marts import MARTS, build_marts
+from tripflow.plans.marts import MARTS, build_marts, refresh_marts
 from tripflow.sources import tables
 
 SINCE = "2026-02-20T00:00:00"
@@ -69,10 +69,28 @@ def test_refresh_follows_vehicles_registered_anew(spark, tmp_dir):
     assert contents(spark, inc) == contents(spark, full)
 
 
+def test_refresh_reads_new_records_only(spark, tmp_dir):
+    """The topic grows between two refreshes, and the bodies of records read before turn to garbage."""
+    source, root = os.path.join(data_dir(), "sf0.001"), f"{tmp_dir}/root"
+    cut = "offset < (partition + 3) * 20 + (SELECT min(offset) FROM m)"
+    spark.read.parquet(f"{source}/ride_messages.parquet").createOrReplaceTempView("m")
+    early, late = spark.sql(f"SELECT * FROM m WHERE {cut}"), spark.sql(f"SELECT * FROM m WHERE NOT ({cut})")
+    assert early.count() and late.count()
+    for name in ("trip_history", "vehicles", "user_profiles"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    early.write.parquet(f"{root}/ride_messages.parquet")
+    steps, full = f"{tmp_dir}/steps", f"{tmp_dir}/full"
+    refresh_marts(spark, root, steps)
+    late.unionByName(early.withColumn("value", F.lit(b"garbage"))).write.mode("overwrite").parquet(f"{root}/ride_messages.parquet")
+    assert refresh_marts(spark, root, steps) and refresh_marts(spark, root, steps) == []
+    refresh_marts(spark, source, full)
+    assert contents(spark, steps) == contents(spark, full)
+
+
 def test_marts_hold_trips_known_only_from_the_topic(spark, tmp_dir):
     root = os.path.join(data_dir(), "sf0.001")
     both, landed = os.path.join(tmp_dir, "both"), os.path.join(tmp_dir, "landed")
-    build_marts(spark, root, both)
+    refresh_marts(spark, root, both)
     build_marts(spark, root, landed, history=tables.trip_history(spark, root))
     trips = [spark.read.parquet(os.path.join(p, "trip_volume_5m")).agg(F.sum("trips")).first()[0] for p in (both, landed)]
     assert trips[0] > trips[1]

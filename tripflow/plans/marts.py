@@ -4,6 +4,10 @@ Marts are Parquet tables partitioned by date and written with dynamic
 partition overwrite, so a refresh replaces exactly the dates it recomputes
 and is safe to repeat.  A trip touches every date from its start to its
 end (a trip crossing midnight is under way on both days).
+
+Beside the marts lies what they are made of: ``landings``, every valid topic
+record and landed trip by trip date, and ``marks``, how far each source has
+been read.  A refresh decodes only the records after the marks.
 """
 
 from __future__ import annotations
@@ -12,16 +16,15 @@ import os
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import duration_within
 from tripflow.operators import metrics as M
 from tripflow.operators import profiles as P
-from tripflow.operators.conform import MAX_MINUTES, MIN_MINUTES
-from tripflow.operators.dedupe import clean_trips
+from tripflow.operators.conform import MAX_MINUTES, MIN_MINUTES, conform_messages
+from tripflow.operators.dedupe import clean_trips, earliest_delivery
 from tripflow.operators.vehicles import latest_registrations
-from tripflow.plans.common import topic_trips
 from tripflow.schemas import TRIP_COLUMNS
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
@@ -33,52 +36,80 @@ def _dates(rows: DataFrame) -> DataFrame:
     return counted.select(F.explode(F.array(F.to_date("start_time"), F.to_date("end_time"))).alias("mart_date"))
 
 
-def touched_dates(landings: DataFrame, vehicles: DataFrame, since: str | None) -> DataFrame:
-    """Distinct trip dates whose marts can change after ``since``.
+def touched_dates(landings: DataFrame, vehicles: DataFrame, new: Column | None, registered: Column | None) -> DataFrame:
+    """Distinct trip dates whose marts can change through ``new`` landings and vehicles ``registered`` anew.
 
     A new row touches the dates of its trip and, because it may supersede an
     earlier landing of the same trip, the dates of every row of that trip. A
     vehicle registered anew may have changed its category, which touches the
-    dates of all its trips. ``since=None`` touches every date.
+    dates of all its trips. Without conditions every date is touched.
     """
-    if since is None:
+    if new is None or registered is None:
         return _dates(landings).distinct()
-    after = F.lit(since).cast("timestamp")
-    trips = landings.filter(F.col("ingested_at") >= after).select("trip_id").distinct()
-    registered = vehicles.filter(F.col("received_at") >= after).select("vehicle_id").distinct()
+    trips = landings.filter(new).select("trip_id").distinct()
+    again = vehicles.filter(registered).select("vehicle_id").distinct()
     return (_dates(landings.join(trips, "trip_id", "left_semi"))
-            .unionByName(_dates(landings.join(registered, "vehicle_id", "left_semi"))).distinct())
+            .unionByName(_dates(landings.join(again, "vehicle_id", "left_semi"))).distinct())
+
+
+def read_marks(spark: SparkSession, out: str) -> dict[tuple[str, int], int]:
+    """How far each source and topic partition has been read; empty before the first build."""
+    marks = tables.stored_or_none(spark, f"{out}/marks")
+    return {} if marks is None else {(r.source, r.part): r.until for r in marks.groupBy("source", "part").agg(F.max("until").alias("until")).collect()}
+
 
+def _beyond(marks: dict, source: str, part: Column, value: Column) -> Column:
+    """Rows of a source after its marks; rows of a part without a mark are all new."""
+    known = {p: until for (s, p), until in marks.items() if s == source}
+    after = [(part == p) & (value > until) for p, until in known.items()]
+    return reduce(Column.__or__, after, ~part.isin(list(known)) if known else F.lit(True))
 
-def landed_and_live(spark: SparkSession, root: str) -> DataFrame:
-    """Landed trips and valid topic trips as one table of landings; a topic trip lands when published."""
-    live = topic_trips(spark, root).select(*TRIP_COLUMNS, F.col("timestamp").alias("ingested_at"))
-    return tables.trip_history(spark, root).select(*TRIP_COLUMNS, "ingested_at").unionByName(live)
+
+def new_landings(spark: SparkSession, root: str, marks: dict) -> DataFrame:
+    """Valid topic records and landed trips after ``marks``, one table; a topic trip lands when published."""
+    messages = tables.ride_messages(spark, root).where(_beyond(marks, "topic", F.col("partition"), F.col("offset")))
+    live = conform_messages(messages, keep=("partition", "offset", "timestamp")).where("reject_reason is null")
+    live = live.select(*TRIP_COLUMNS, F.col("timestamp").alias("ingested_at"), "partition", "offset")
+    until = marks.get(("history", 0))
+    landed = tables.trip_history(spark, root).select(*TRIP_COLUMNS, "ingested_at")
+    if until is not None:
+        landed = landed.where(F.col("ingested_at") > F.timestamp_micros(F.lit(until)))
+    return landed.unionByName(live, allowMissingColumns=True)
+
+
+def one_landing(landings: DataFrame) -> DataFrame:
+    """Clean trips from landings: the first message of a trip counts, and of it and the landed rows the latest."""
+    live = landings.where("offset is not null").withColumn("timestamp", F.col("ingested_at"))
+    first = earliest_delivery(live).select(*TRIP_COLUMNS, "ingested_at")
+    return clean_trips(landings.where("offset is null").select(*TRIP_COLUMNS, "ingested_at").unionByName(first))
 
 
 def build_marts(spark: SparkSession, root: str, out: str, since: str | None = None,
-                history: DataFrame | None = None, vehicles: DataFrame | None = None) -> list:
+                history: DataFrame | None = None, vehicles: DataFrame | None = None,
+                new: Column | None = None, registered: Column | None = None, resolve=clean_trips) -> list:
     """Recompute the date-partitioned marts for the dates touched since ``since``.
 
-    ``history`` defaults to the stored landed trips and those of the topic,
-    ``vehicles`` to the stored registrations. Returns the touched dates. The
-    marts of tiers and drivers have no date and are rebuilt whole: tiers from
-    the stored daily counts of each customer, drivers from their latest profiles.
+    ``history`` defaults to the stored landed trips, ``vehicles`` to the stored
+    registrations; ``new`` and ``registered`` tell their new rows, by default
+    those from ``since`` on, and ``resolve`` makes clean trips of landings.
+    Returns the touched dates. The marts of tiers and drivers have no date and
+    are rebuilt whole: tiers from the stored daily counts of each customer,
+    drivers from their latest profiles.
     """
     ensure_utc(spark)
-    history = landed_and_live(spark, root) if history is None else history
+    history = tables.trip_history(spark, root) if history is None else history
     vehicles = tables.vehicles(spark, root) if vehicles is None else vehicles
-    # Read by the search for dates and by the marts; decoding the topic twice costs more.
-    history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    if since is not None:
+        new, registered = (F.col(c) >= F.lit(since).cast("timestamp") for c in ("ingested_at", "received_at"))
     # One row per calendar day at most, so the list is small whatever the data size.
-    dates = sorted(r["mart_date"] for r in touched_dates(history, vehicles, since).collect())
+    dates = sorted(r["mart_date"] for r in touched_dates(history, vehicles, new, registered).collect())
     start_d, end_d = F.to_date("start_time"), F.to_date("end_time")
     on_touched = start_d.isin(dates) | end_d.isin(dates)
     # All landings of the trips that any landing puts on a touched date.
-    landings = history if since is None else history.join(history.filter(on_touched).select("trip_id").distinct(), "trip_id", "left_semi")
+    landings = history if new is None else history.join(history.filter(on_touched).select("trip_id").distinct(), "trip_id", "left_semi")
     # Reused by every mart below.  The dedupe is deterministic, so a lost
     # cached block is recomputed to the same rows.
-    trips = clean_trips(landings).filter(on_touched).persist(StorageLevel.MEMORY_AND_DISK)
+    trips = resolve(landings).filter(on_touched).persist(StorageLevel.MEMORY_AND_DISK)
     # Trips under way on a touched date may have started the day before.
     by_start = trips.filter(start_d.isin(dates))
 
@@ -94,7 +125,6 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
     daily = by_start.filter("customer_id is not null").groupBy(F.col("customer_id").alias("user_id"), start_d.alias("day")).agg(F.count("*").alias("trips"))
     store(daily, "day", "customer_daily")
     trips.unpersist()
-    history.unpersist()
 
     profiles = tables.user_profiles(spark, root)
     per_customer = spark.read.parquet(os.path.join(out, "customer_daily")).groupBy("user_id").agg(F.sum("trips").alias("trips"))
@@ -107,17 +137,42 @@ def build_marts(spark: SparkSession, root: str, out: str, since: str | None = No
 MARTS = ["trip_volume_5m", "active_trips", "vehicle_categories", "hotspots", "driver_daily", "customer_daily"]
 
 
-def refresh_dashboard_marts(spark: SparkSession, root: str, since: str = "2026-02-20T00:00:00",
-                            out: str | None = None) -> DataFrame:
-    """Bring the marts under ``out`` up to date with what arrived since ``since``.
+def refresh_marts(spark: SparkSession, root: str, out: str) -> list:
+    """Read what arrived since the last refresh, bring the marts up to date and return the dates they changed on.
+
+    The marks are stored last, so a refresh that was cut off is done again.
+    """
+    ensure_utc(spark)
+    marks, path = read_marks(spark, out), f"{out}/landings"
+    number = marks.get(("refresh", 0), -1) + 1
+    arrived = new_landings(spark, root, marks).withColumn("trip_date", F.to_date("start_time")).withColumn("ingest_batch", F.lit(number))
+    tables.write_table(arrived, path, ["trip_date", "ingest_batch"], mode="overwrite", dynamic_overwrite=True)
+    landings, vehicles = spark.read.parquet(path), tables.vehicles(spark, root)
+    registered = _beyond(marks, "vehicles", F.lit(0), F.unix_micros("received_at"))
+    dates = build_marts(spark, root, out, history=landings, vehicles=vehicles, resolve=one_landing,
+                        new=F.col("ingest_batch") == number if marks else None, registered=registered if marks else None)
+
+    def mark(source: str, rows: DataFrame, part: Column, until: Column) -> DataFrame:
+        return rows.groupBy(part.cast("int").alias("part")).agg(F.max(until).cast("long").alias("until")).select(F.lit(source).alias("source"), "part", "until")
+
+    own, none = landings.where(F.col("ingest_batch") == number), F.lit(0)
+    read = [mark("topic", own.where("offset is not null"), F.col("partition"), F.col("offset")), mark("history", own.where("offset is null"), none, F.unix_micros("ingested_at")),
+            mark("vehicles", vehicles, none, F.unix_micros("received_at")), mark("refresh", spark.range(1), none, F.lit(number))]
+    reduce(DataFrame.unionByName, read).coalesce(1).write.mode("append").parquet(f"{out}/marks")
+    return dates
+
+
+MARTS = ["trip_volume_5m", "active_trips", "vehicle_categories", "hotspots", "driver_daily", "customer_daily"]
+
+
+def refresh_dashboard_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the marts under ``out`` up to date with what arrived since their last refresh.
 
     Marts that do not exist yet are built in full. Returns one row per mart
     and date: the rows it holds after the refresh.
     """
     path = out or job_dir(spark, "marts")
-    # The drivers are written last, so they are there only after a whole build.
-    built = tables.stored_or_none(spark, os.path.join(path, "drivers")) is not None
-    build_marts(spark, root, path, since if built else None)
+    refresh_marts(spark, root, path)
     parts = [spark.read.parquet(os.path.join(path, m)).groupBy("mart_date").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(m).alias("mart"), "mart_date", "rows") for m in MARTS]
     return reduce(DataFrame.unionByName, parts)
