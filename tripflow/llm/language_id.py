@@ -25,21 +25,27 @@ UNKNOWN = "und"
 #: Longer words are read in pieces of this many bytes.
 WORD_BYTES = 32
 _LATIN_LETTER = re.compile(r"[A-Za-z]")
-#: Groups in which a language's documents are ranked first, so that no task sees them all.
-_DRAWS = 64
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _product(h: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """h @ u, in pieces too small for numpy to start threads, which cost more than they help beside other tasks."""
+    out = np.empty((len(h), u.shape[1]), np.result_type(h, u))
+    for k in range(0, len(h), 256):
+        np.matmul(h[k:k + 256], u, out=out[k:k + 256])
+    return out
+
+
 def _scan(x: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
     """States after each byte. x: bytes, a row per word; w: what each byte adds to
     the update gate, the reset gate and the candidate; u: what the state adds."""
     size = u.shape[0]
     h, states, steps = np.zeros((len(x), size), np.float32), [], []
     for t in range(x.shape[1]):
-        a, b = w[x[:, t]], h @ u
+        a, b = w[x[:, t]], _product(h, u)
         gates = _sigmoid(a[:, :2 * size] + b[:, :2 * size])
         z, r = gates[:, :size], gates[:, size:]
         n = np.tanh(a[:, 2 * size:] + r * b[:, 2 * size:])
@@ -142,11 +148,9 @@ def _has_letter(text: str) -> bool:
 
 
 def _first_by_language(rows: DataFrame, n: int, *order: str) -> DataFrame:
-    """The first ``n`` rows of each language by ``order``, which begins with ``draw``."""
-    for group in (["lang", F.pmod("draw", F.lit(_DRAWS))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
-    return rows
+    """The first ``n`` rows of each language by ``order``."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
 def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -160,8 +164,12 @@ def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "
     """
     known = (labelled.where(F.col(id).isNotNull() & F.col(text).isNotNull() & F.col(lang).isNotNull())
              .select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"), F.xxhash64(id).alias("draw")))
-    # Draw by id alone, so that no texts are sent to be ranked.
-    drawn = _first_by_language(known.select("lang", "draw"), docs_per_language, "draw").distinct()
+    # Draw by id alone, so that no texts are sent to be ranked. Hashes are even, so four
+    # times the wanted number lie below a threshold, and only these are ranked.
+    ids = known.select("lang", "draw")
+    share = ids.groupBy("lang").agg((4.0 * docs_per_language / F.approx_count_distinct("draw")).alias("share"))
+    low = ids.join(share, "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("share")).select("lang", "draw")
+    drawn = _first_by_language(low, docs_per_language, "draw").distinct()
     # Any number of rows can share a drawn id, so they are counted once more.
     sample = _first_by_language(known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").withColumn("by_text", F.xxhash64("text")), docs_per_language, "draw", "by_text")
 
