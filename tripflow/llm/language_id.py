@@ -165,10 +165,11 @@ def train_language_tagger(labelled: DataFrame, id: str = "doc_id", text: str = "
     known = (labelled.where(F.col(id).isNotNull() & F.col(text).isNotNull() & F.col(lang).isNotNull())
              .select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"), F.xxhash64(id).alias("draw")))
     # Draw by id alone, so that no texts are sent to be ranked. Hashes are even, so four
-    # times the wanted number lie below a threshold, and only these are ranked.
+    # times the wanted number lie below a threshold, and only these are ranked. The
+    # network has an output for each language, so there are few.
     ids = known.select("lang", "draw")
     share = ids.groupBy("lang").agg((4.0 * docs_per_language / F.approx_count_distinct("draw")).alias("share"))
-    low = ids.join(share, "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("share")).select("lang", "draw")
+    low = ids.join(F.broadcast(share), "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("share")).select("lang", "draw")
     drawn = _first_by_language(low, docs_per_language, "draw").distinct()
     # Any number of rows can share a drawn id, so they are counted once more.
     sample = _first_by_language(known.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").withColumn("by_text", F.xxhash64("text")), docs_per_language, "draw", "by_text")
