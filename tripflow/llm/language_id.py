@@ -206,6 +206,10 @@ class _Scores(dict):
         return n
 
 
+#: Words and their scores under the network last used, for all tasks of a Python process.
+_labelled: dict[int, tuple[_Scores, np.ndarray]] = {}
+
+
 def identify_language(docs: DataFrame, tagger: ByteTagger | None, id: str = "doc_id", text: str = "text",
                       extra: dict[str, Column] | None = None) -> DataFrame:
     """Language of every whole text: id, the ``extra`` columns, lang_pred, score.
@@ -218,7 +222,8 @@ def identify_language(docs: DataFrame, tagger: ByteTagger | None, id: str = "doc
     chosen = docs.select(F.col(id), *(c.alias(k) for k, c in (extra or {}).items()), utf8(text).alias("_utf8"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, scores = _Scores(), np.zeros((0, len(tagger.languages) + 1 if tagger else 1), np.float32)
+        network = hash((*tagger.languages, *(w.tobytes() for w in tagger.weights))) if tagger else 0
+        seen, scores = _labelled.get(network) or (_Scores(), np.zeros((0, len(tagger.languages) + 1 if tagger else 1), np.float32))
         for rows in batches:
             texts = [x.decode("utf-8", "replace") for x in rows.column(rows.num_columns - 1).to_pylist()]
             known = np.array([bool(tagger and _has_letter(x)) for x in texts], bool)
@@ -233,6 +238,8 @@ def identify_language(docs: DataFrame, tagger: ByteTagger | None, id: str = "doc
                         at.append(np.fromiter(map(seen.__getitem__, words), np.int64, len(words)))
                 new = list(seen)[len(scores):]
                 scores = np.concatenate([scores, tagger.word_scores(new)]) if new else scores
+                _labelled.clear()
+                _labelled[network] = seen, scores
                 pooled = np.array([scores[x].sum(0, dtype=np.float64) for x in at])
                 p = np.exp(pooled[:, :-1] / pooled[:, -1:])
                 p /= p.sum(1, keepdims=True)
