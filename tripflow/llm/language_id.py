@@ -3,7 +3,7 @@
 The network reads the UTF-8 bytes of a word in both directions, gives every
 byte position a distribution over languages, and a document's probabilities
 pool those of all its positions. The state starts anew at white space, so a
-word's positions are labelled alike wherever it stands, and a task labels
+word's positions are labelled alike wherever it stands, and a process labels
 each distinct word once. Training is plain numpy: backpropagation through
 time with Adam, on a bounded sample of labelled documents.
 """
