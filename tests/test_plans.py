@@ -6,7 +6,9 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tripflow.plans import parties, topic, users
+from tripflow.plans import lakehouse, parties, topic, users
+from tripflow.plans.common import topic_trips, valid_topic_records
+from tripflow.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +42,14 @@ def test_raw_bodies_are_not_shuffled(spark, root, job):
     lines = plan(job(spark, root)).splitlines()
     first_shuffle = max(i for i, x in enumerate(lines) if "Exchange" in x)
     assert not re.search(r"\bvalue#", lines[first_shuffle + 1])
+
+
+@pytest.mark.parametrize("trips", [lakehouse.known_trips, lambda spark, root: topic.merge_trips(tables.trip_history(spark, root), topic_trips(spark, root))],
+                         ids=["known_trips", "merge_trips"])
+def test_trips_of_topic_and_history_decode_the_topic_once(spark, root, trips):
+    assert sum("FileScan" in x and "ride_messages" in x for x in plan(trips(spark, root)).splitlines()) == 1
+
+
+def test_filter_on_validity_does_not_parse_again(spark, root):
+    filters = [x for x in plan(valid_topic_records(spark, root)).splitlines() if re.search(r"\bFilter\b", x)]
+    assert filters and not any("RLIKE" in x or "_bodies" in x for x in filters)

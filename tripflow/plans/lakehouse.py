@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.dedupe import dedupe_trips, latest_received
-from tripflow.plans.common import topic_trips
+from tripflow.operators.dedupe import first_per_key, latest_received
+from tripflow.plans.common import valid_topic_records
 from tripflow.schemas import CUSTOMER_COLUMNS, DRIVER_COLUMNS, TRIP_COLUMNS, USER_COLUMNS, VEHICLE_COLUMNS
 from tripflow.session import ensure_utc, job_dir
 from tripflow.sources import tables
@@ -25,10 +25,12 @@ def known_trips(spark: SparkSession, root: str) -> DataFrame:
     ``updated_at`` is when that row was published or landed, ``partition`` and
     ``offset`` tell the message and are null for landed trips.
     """
-    live = topic_trips(spark, root).select(*TRIP_COLUMNS, F.col("timestamp").alias("updated_at"), "partition", "offset")
-    landed = dedupe_trips(tables.trip_history(spark, root)).withColumnRenamed("ingested_at", "updated_at")
-    older = landed.join(live.select("trip_id"), "trip_id", "left_anti")
-    return live.unionByName(older, allowMissingColumns=True).withColumn("trip_date", F.to_date("start_time"))
+    live = valid_topic_records(spark, root).select(*TRIP_COLUMNS, F.col("timestamp").alias("updated_at"), "partition", "offset")
+    landed = tables.trip_history(spark, root).withColumnRenamed("ingested_at", "updated_at")
+    # Chosen among both in one pass: a join of the two would decode the topic twice.
+    rows = live.unionByName(landed, allowMissingColumns=True)
+    trips = first_per_key(rows, ["trip_id"], first_message_else_last_landing(), ["updated_at", "partition", "offset"])
+    return trips.withColumn("trip_date", F.to_date("start_time"))
 
 
 def first_message_else_last_landing() -> list[Column]:
