@@ -50,12 +50,16 @@ class Failing(FolderTransport):
             raise OSError("connection lost")
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_paced_feed_goes_on_after_a_stop(spark, tmp_dir, after):
-    trips = spark.range(12).select(
+def every_thirty_seconds(spark, count):
+    return spark.range(count).select(
         F.col("id").cast("string").alias("trip_id"), F.timestamp_seconds(1_000_000 + F.col("id") * 30).cast("timestamp_ntz").alias("start_time"),
         F.timestamp_seconds(1_001_000 + F.col("id") * 30).cast("timestamp_ntz").alias("end_time"), *[F.lit(1.5).cast("decimal(10,7)").alias(c) for c in TRIP_COLUMNS[3:7]],
         F.lit("started").alias("status"), *[F.lit(None).cast("string").alias(c) for c in TRIP_COLUMNS[8:]])
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_paced_feed_goes_on_after_a_stop(spark, tmp_dir, after):
+    trips = every_thirty_seconds(spark, 12)
     transport = Failing(f"{tmp_dir}/topics")
     transport.after = after
     waits = []
@@ -79,6 +83,30 @@ def test_paced_feed_goes_on_after_a_stop(spark, tmp_dir, after):
     assert len(sent) == 3 and (sent[2] - sent[1]).total_seconds() > 4 and max(waits) > 0
 
 
+class Watched(Failing):
+    """Keeps the plans of what it sends."""
+
+    def publish(self, messages, topic, partitions=None, batch=None):
+        self.plans = [*getattr(self, "plans", []), messages._jdf.queryExecution().executedPlan().toString()]
+        super().publish(messages, topic, partitions, batch)
+
+
+def test_a_step_reads_only_its_trips_and_keeps_the_first_shift(spark, tmp_dir):
+    trips, transport = every_thirty_seconds(spark, 8), Watched(f"{tmp_dir}/topics")
+    with pytest.raises(Exception, match="connection lost"):
+        replay_trips(trips, transport, tmp_dir, START.isoformat(), speed=120, tick_seconds=1)
+    replay_trips(trips, transport, tmp_dir, "2030-01-01T00:00:00", speed=120, tick_seconds=1)
+    assert len(transport.plans) == 3 and all("GreaterThanOrEqual(starts_us" in p and "LessThan(starts_us" in p for p in transport.plans)
+    got = conform_messages(read_messages(spark, transport), keep=("offset",)).orderBy("offset").collect()
+    assert [(r.trip_id, r.start_time) for r in got] == [(str(i), START + dt.timedelta(seconds=30 * i)) for i in range(8)]
+
+
+def test_nothing_is_sent_without_trips(spark, tmp_dir):
+    transport = Watched(f"{tmp_dir}/topics")
+    replay_trips(every_thirty_seconds(spark, 0), transport, tmp_dir, START.isoformat())
+    assert not hasattr(transport, "plans")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_documents_hold_the_current_records(spark, scale):
     root = os.path.join(data_dir(), scale)

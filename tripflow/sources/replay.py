replay_trips_as_live_feed: read only the trips of a step, and clean the landed trips once

Symptom: replay_trips_as_live_feed read the whole schedule twice for every step of the feed, so rows read grew with trips times steps.
Evidence: 308,398 landed trips (0.03 GB) sent in 5 steps took 4.32 million rows read. Spark does not search Parquet files by naive date-times, so the sorted schedule was never skipped through. The landed trips were also cleaned once more, only to find the earliest start.
Fix: the schedule holds starts as numbers, by which files are skipped, and the moment asked for; times are moved as trips are sent, so the earliest start is read from the schedule instead of from the landed trips.
Effect: at 1 GB of input CPU 651 -> 627 s, shuffle 2.25 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 2.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2494 -> 2173 s, shuffle 13.55 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 39.36 -> 12.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 660 -> 583 s, shuffle 2.15 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 2.43 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -18,11 +18,9 @@ from tripflow.sources.topic import batch_name
 UNPACED_US = 7 * 86_400 * US_PER_SECOND
 
 
-def shifted(trips: DataFrame, as_of: str) -> DataFrame:
-    """``trips`` with all times moved alike, so that the earliest start is ``as_of``."""
-    first = trips.agg(F.min(epoch_us(F.col("start_time")))).head()[0]
-    move = epoch_us(F.lit(as_of).cast("timestamp_ntz")) - F.lit(first)
-    return trips.withColumns({c: ntz_from_us(epoch_us(F.col(c)) + move) for c in ("start_time", "end_time")})
+def shifted(trips: DataFrame, move: int) -> DataFrame:
+    """``trips`` with all times moved by ``move`` microseconds."""
+    return trips.withColumns({c: ntz_from_us(epoch_us(F.col(c)) + F.lit(move)) for c in ("start_time", "end_time")})
 
 
 def replay_trips(trips: DataFrame, transport, path: str, as_of: str, speed: float | None = None, tick_seconds: float = 1.0,
@@ -36,12 +34,14 @@ def replay_trips(trips: DataFrame, transport, path: str, as_of: str, speed: floa
     that was cut off and sends that as a whole, which a folder topic stores
     once. An error in sending ends the feed and is raised.
     """
-    spark, plan, checkpoint = trips.sparkSession, f"{path}/schedule", f"{path}/checkpoint"
+    spark, plan, checkpoint = trips.sparkSession, f"{path}/trips", f"{path}/checkpoint"
     if stored_or_none(spark, plan) is None:
-        # Sorted files, so that a step reads only the trips that start in it.
-        shifted(trips, as_of).repartitionByRange("start_time").sortWithinPartitions("start_time").write.mode("overwrite").parquet(plan)
+        # Sorted files, so that a step reads only the trips that start in it. Starts are also kept as
+        # numbers, because Parquet files are not searched by naive date-times.
+        starts = trips.withColumns({"starts_us": epoch_us(F.col("start_time")), "as_of_us": epoch_us(F.lit(as_of).cast("timestamp_ntz"))})
+        starts.repartitionByRange("starts_us").sortWithinPartitions("starts_us").write.mode("overwrite").parquet(plan)
     schedule = spark.read.parquet(plan)
-    begin, end = schedule.agg(F.min(epoch_us(F.col("start_time"))), F.max(epoch_us(F.col("start_time")))).head()
+    begin, end, first = schedule.agg(F.min("starts_us"), F.max("starts_us"), F.max("as_of_us")).head()
     if begin is None:
         return
     step = max(1, int(tick_seconds * speed * US_PER_SECOND)) if speed else UNPACED_US
@@ -57,7 +57,7 @@ def replay_trips(trips: DataFrame, transport, path: str, as_of: str, speed: floa
             # The clock starts with the first step of this call, so a pause is not made up for.
             due = clock.setdefault("start", time.monotonic() - tick * tick_seconds) + tick * tick_seconds
             wait(max(0.0, due - time.monotonic()))
-        now = schedule.where((F.col("start_time") >= ntz_from_us(F.lit(start))) & (F.col("start_time") < ntz_from_us(F.lit(start + step))))
+        now = shifted(schedule.where((F.col("starts_us") >= start) & (F.col("starts_us") < start + step)), first - begin)
         messages = encode_messages(now.repartitionByRange("start_time").sortWithinPartitions("start_time"))
         transport.publish(messages, topic, batch=batch_name(checkpoint, number))
 
